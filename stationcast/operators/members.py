@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.columns import array_literal, quoted, with_sql
+from stationcast.functions.columns import aggregate, array_literal, quoted, with_sql
 from stationcast.functions.lookback import feature_names
 from stationcast.models.attribution import shapley_contributions
 from stationcast.models.forest import Forest
@@ -118,6 +118,13 @@ class Members:
             "predicted[place] AS predicted",
         )
 
+    def held_out_features(self, daily: DataFrame) -> DataFrame:
+        """The rows of the feature matrix that these members were tested on."""
+        key = self.panel.key
+        tested = aggregate(self.fits, [key], {"last_training_day": "max(date_sub(last_day, size(actual)))"})
+        days = with_features(by_series(daily, self.panel), self.panel).join(tested, key)
+        return days.where("day > last_training_day").drop("last_training_day")
+
     def forecast(self, daily: DataFrame, weights: DataFrame, horizon: int) -> DataFrame:
         """Every member's and the ensemble's forecast. The ensemble's feeds all tree members' later features."""
         panel, names = self.panel, feature_names(self.panel)

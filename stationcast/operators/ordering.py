@@ -70,10 +70,10 @@ def ample_share(wanted: int, total: int) -> float:
     return min(1.0, (wanted + 10 * math.sqrt(wanted) + 100) / max(total, 1))
 
 
-def random_sample(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:
+def random_sample(rows: DataFrame, row_key: Sequence[str], size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if fewer: the same ones however the input is ordered or divided."""
-    ticket = F.expr(lot(seed, row_id))
-    return rows.where(ticket < ample_share(size, rows.count())).orderBy(ticket, quoted(row_id)).limit(size)
+    ticket = F.expr(lot(seed, *row_key))
+    return rows.where(ticket < ample_share(size, rows.count())).orderBy(ticket, *map(quoted, row_key)).limit(size)
 
 
 def commonest(rows: DataFrame, column: str):

@@ -1,4 +1,8 @@
-"""One boosted model for all locations together, fitted across the cluster by MLlib."""
+"""One boosted model for all locations together, fitted across the cluster.
+
+One-split trees take a single pass over the data. Deeper trees are a little more accurate, but are
+left to MLlib, which reads the data once for each level of each tree.
+"""
 
 from __future__ import annotations
 
@@ -7,72 +11,78 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.columns import literal, quoted
 from stationcast.functions.lookback import feature_names
 from stationcast.operators.encoding import encode, fit_dictionaries
+from stationcast.operators.stumps import fit_stumps, stump_prediction
 from stationcast.session import task_count
-from stationcast.settings import ForecastSettings, Panel
+from stationcast.settings import Panel, PooledSettings
 from stationcast.sources import files, store
 
-# MLlib has no missing values. This stand-in lies below every measurement, so one split isolates it.
+# Stands in for a missing feature. It lies below every measurement, so one split isolates it.
 MISSING = -1e6
+# Every task of a fit has a fixed cost, so each gets at least about this many rows.
 ROWS_PER_TASK = 25_000
 
 
 def _learning_rows(days: DataFrame, codes: DataFrame, panel: Panel) -> DataFrame:
-    """Trees learn the ``change`` from the latest known value, which means the same in every climate."""
-    names = [*feature_names(panel), f"{panel.key}_encoded"]
-    values = ", ".join(f"coalesce(double({quoted(name)}), {literal(MISSING)})" for name in names)
-    latest = F.col(quoted(f"{panel.target}_lag_{min(panel.lags)}"))
-    return encode(days, codes, [panel.key]).select(
-        quoted(panel.key),
-        "day",
-        F.col(quoted(panel.target)).alias("actual"),
-        latest.alias("latest"),
-        (F.col(quoted(panel.target)) - latest).alias("change"),
-        array_to_vector(F.expr(f"array({values})")).alias("features"),
+    """The target and all levels are taken relative to their latest lag, so they mean the same in every climate."""
+    inputs = {name: quoted(name) for name in [panel.target, *feature_names(panel), f"{panel.key}_encoded"]}
+    newest, *older = sorted(panel.lags)
+    for name in panel.variables:
+        for suffix in ["", *(f"_lag_{lag}" for lag in older), *(f"_roll_mean_{width}" for width in panel.windows)]:
+            inputs[name + suffix] += f" - {quoted(f'{name}_lag_{newest}')}"
+    label = inputs.pop(panel.target)
+    features = ", ".join(f"coalesce(double({value}), {literal(MISSING)})" for value in inputs.values())
+    return encode(days, codes, [panel.key]).selectExpr(
+        quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", f"{label} AS label", f"array({features}) AS features",
+        f"{quoted(f'{panel.target}_lag_{newest}')} AS latest",
     )
 
 
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))
+
+
 @dataclass(frozen=True)
 class PooledModel:
-    trees: GBTRegressionModel
-    codes: DataFrame
-    panel: Panel
-
-    @classmethod
-    def fit(cls, training: DataFrame, settings: ForecastSettings, folder: str) -> PooledModel:
-        """Fit a non-empty feature matrix, and save the model with its location codes in a folder."""
-        spark, panel, options = training.sparkSession, settings.panel.within(training.columns), settings.pooled
-        codes = fit_dictionaries(training, [panel.key])
-        # Boosting runs a job per tree level, so tasks are kept few; a fixed layout makes reruns agree.
-        tasks = min(task_count(spark), math.ceil(training.count() / ROWS_PER_TASK))
-        order = [quoted(panel.key), "day"]
-        rows = _learning_rows(training, codes, panel).repartition(tasks, *order).sortWithinPartitions(*order)
-        trees = GBTRegressor(
-            labelCol="change",
-            maxIter=options.rounds,
-            # MLlib fits each tree to twice the residual.
-            stepSize=options.learning_rate / 2,
-            maxDepth=options.max_depth,
-            minInstancesPerNode=options.min_leaf_rows,
-            seed=settings.seed,
-        ).fit(rows)
+    """The model saved in a folder, together with its ``location_codes``."""
 
-        # The codes name the model's folder and are written last, so the two always belong together.
-        name = files.unique_name("trees")
-        trees.save(f"{folder}/{name}")
-        return cls(trees, store.save(codes.withColumn("model_folder", F.lit(name)), folder, "location_codes"), panel)
+    folder: str
+    panel: Panel
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, panel: Panel) -> PooledModel:
-        codes = store.load(spark, folder, "location_codes")
-        return cls(GBTRegressionModel.load(f"{folder}/{codes.first().model_folder}"), codes, panel)
+    def fit(self, training: DataFrame, settings: PooledSettings, seed: int) -> None:
+        """Fit a non-empty feature matrix and save the result."""
+        row_key = [self.panel.key, "day"]
+        codes = fit_dictionaries(training, [self.panel.key])
+        rows = _learning_rows(training, codes, self.panel)
+        tasks = min(task_count(training.sparkSession), math.ceil(training.count() / ROWS_PER_TASK))
+        name = files.unique_name("stumps" if settings.max_depth == 1 else "mllib")
+        if settings.max_depth == 1:
+            fit_stumps(rows.coalesce(tasks), row_key, settings, seed).coalesce(1).write.parquet(f"{self.folder}/{name}")
+        else:
+            # MLlib's choice of bins depends on the rows' layout, and it fits each tree to twice the residual.
+            laid_out = rows.repartition(tasks, *map(quoted, row_key)).sortWithinPartitions(*map(quoted, row_key))
+            GBTRegressor(
+                maxIter=settings.rounds,
+                stepSize=settings.learning_rate / 2,
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf_rows,
+                seed=seed,
+            ).fit(_as_vectors(laid_out)).save(f"{self.folder}/{name}")
+        # The codes name their trees and are written last, so a stop can't leave a mismatched pair.
+        store.save(codes.withColumn("trees", F.lit(name)), self.folder, "location_codes")
 
     def predictions(self, days: DataFrame) -> DataFrame:
         """Predict rows of a feature matrix, also at locations that the model has never seen."""
-        predicted = self.trees.transform(_learning_rows(days, self.codes, self.panel))
+        codes = store.load(days.sparkSession, self.folder, "location_codes")
+        name, rows = codes.first().trees, _learning_rows(days, codes, self.panel)
+        if name.startswith("stumps"):
+            trees = days.sparkSession.read.parquet(f"{self.folder}/{name}")
+            predicted = rows.withColumn("prediction", F.expr(stump_prediction(trees)))
+        else:
+            predicted = GBTRegressionModel.load(f"{self.folder}/{name}").transform(_as_vectors(rows))
         return predicted.selectExpr(quoted(self.panel.key), "day", "actual", "latest + prediction AS predicted")

@@ -139,7 +139,8 @@ def pooled_model_holdout(
     days = materialize(daily.with_features(split, panel).where("split IS NOT NULL"))
     if days.isEmpty():
         return days.selectExpr(quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", "double(NULL) AS predicted")
-    model = PooledModel.fit(days.where("split = 'train'"), settings, output_folder(spark, out_dir, "pooled"))
+    model = PooledModel(output_folder(spark, out_dir, "pooled"), panel.within(days.columns))
+    model.fit(days.where("split = 'train'"), settings.pooled, settings.seed)
     return model.predictions(days.where("split = 'test'"))
 
 

@@ -125,7 +125,7 @@ class BoostingSettings:
 class PooledSettings:
     rounds: int = 300
     learning_rate: float = 0.05
-    max_depth: int = 3
+    max_depth: int = 1
     min_leaf_rows: int = 20
 
 
