@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from stationcast.models.forest import Forest, blocks
+from stationcast.models.forest import Forest, blocks, gather
 
-LEAVES_AT_ONCE = 128
+LEAVES_AT_ONCE = 64
 
 
 def _leaf_conditions(forest: Forest, leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,13 +80,13 @@ def shuffle_trials(
     for trial in range(repeats):
         shuffled, change = rng.permuted(x, axis=0), np.zeros(x.shape)
         for level, (row_start, node, before) in enumerate(starts):
-            swapped = row_start + forest.column.take(node)
-            stand_in = shuffled.take(swapped)
+            swapped = row_start + gather(forest.column, node)
+            stand_in = gather(shuffled, swapped)
             for _ in range(level, forest.depth):
-                cell = row_start + forest.column.take(node)
-                value = np.where(cell == swapped, stand_in, x.take(cell))
-                node = forest.left.take(node) + (value > forest.threshold.take(node))
-            change += np.bincount(swapped, forest.value.take(node) - before, x.size).reshape(x.shape)
+                cell = row_start + gather(forest.column, node)
+                value = np.where(cell == swapped, stand_in, gather(x, cell))
+                node = gather(forest.left, node) + (value > gather(forest.threshold, node))
+            change += np.bincount(swapped, gather(forest.value, node) - before, x.size).reshape(x.shape)
         rmse = np.sqrt(np.mean((error[:, None] + change) ** 2, axis=0))
         increase[:, trial] = np.where(change.any(axis=0), rmse - baseline, 0.0)
     return baseline, increase

@@ -12,6 +12,9 @@ LEAF = -1
 # Rows are worked on in blocks of about this many array cells, which stay in the processor's cache.
 BLOCK_CELLS = 1 << 15
 
+# A saved forest is these arrays, one after the other, with these little-endian types.
+SAVED_ARRAYS = {"value": "<f8", "cover": "<i4", "feature": "<i2"}
+
 
 class Nodes(NamedTuple):
     """Nodes of one or more trees, level by level, with siblings next to each other."""
@@ -30,6 +33,11 @@ def blocks(count: int, cells_each: int, cells: int = BLOCK_CELLS) -> Iterator[sl
     return (slice(start, start + step) for start in range(0, count, step))
 
 
+def gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``take`` for places that are known to be valid; without its bounds check it is twice as fast."""
+    return values.take(places, axis, mode="wrap")
+
+
 class Forest:
     """Binary trees whose leaves add up to the prediction.
 
@@ -63,6 +71,15 @@ class Forest:
         value = np.where(nodes.feature == LEAF, nodes.output, nodes.threshold)
         return cls(nodes.feature[order], value[order], nodes.cover[order])
 
+    def to_bytes(self) -> bytes:
+        return b"".join(getattr(self, name).astype(kind).tobytes() for name, kind in SAVED_ARRAYS.items())
+
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> Forest:
+        nodes = len(saved) // np.dtype(list(SAVED_ARRAYS.items())).itemsize
+        (arrays,) = np.frombuffer(saved, [(name, kind, (nodes,)) for name, kind in SAVED_ARRAYS.items()])
+        return cls(**{name: arrays[name].copy() for name in SAVED_ARRAYS})
+
     def parent(self, node: np.ndarray) -> np.ndarray:
         """The split above each node; the nodes must not be roots."""
         return self.splits[(node - self.tree_count) // 2]
@@ -74,8 +91,8 @@ class Forest:
         node = np.tile(np.arange(self.tree_count), (len(x), 1))
         for _ in range(self.depth):
             yield node
-            goes_right = cells.take(self.column.take(node) + row_start) > self.threshold.take(node)
-            node = self.left.take(node) + goes_right
+            goes_right = gather(cells, gather(self.column, node) + row_start) > gather(self.threshold, node)
+            node = gather(self.left, node) + goes_right
         yield node
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -84,5 +101,5 @@ class Forest:
         for rows in blocks(len(x), self.tree_count):
             for node in self.walk(x[rows]):
                 leaf = node
-            predicted[rows] = self.value.take(leaf).sum(axis=1)
+            predicted[rows] = gather(self.value, leaf).sum(axis=1)
         return predicted

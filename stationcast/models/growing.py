@@ -7,91 +7,102 @@ task, and all nodes of a level are split by the same few array operations.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from stationcast.models.forest import LEAF, Forest, Nodes, blocks
+from stationcast.models.forest import LEAF, Forest, Nodes, blocks, gather
 from stationcast.settings import BoostingSettings, ForestSettings
 
-# Trees of a forest are grown side by side until they hold about this many rows together.
-BATCH_ROWS = 2048
+# Trees are grown side by side until they hold about this many rows together.
+SORTED_BATCH_ROWS = (1 << 11) - 1
+UNSORTED_BATCH_ROWS = 1 << 14
 
 
 class Level(NamedTuple):
-    """Open nodes: their rows, node after node, and where each node's run starts."""
+    """Open nodes: their rows and those rows' targets, node after node, and where each node's run lies."""
 
     rows: np.ndarray
-    node: np.ndarray
+    target: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
 
-# Given the target and a level: each node's feature, threshold and gain (0 if it can't be split).
+# Given all targets and a level: each node's feature, threshold and gain (0 if it can't be split).
 Splitter = Callable[[np.ndarray, Level], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def best_splits(x: np.ndarray, rng: np.random.Generator, min_leaf: int = 1, ridge: float = 0.0) -> Splitter:
     """Try every threshold of every feature and take the one that lowers the squared error most."""
     bits = len(x).bit_length()
-    key_type = np.uint32 if 2 * bits + max(bits, BATCH_ROWS.bit_length()) <= 32 else np.int64
+    key_type = np.uint32 if len(x) <= SORTED_BATCH_ROWS else np.int64
     ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
-    row_keys = (ranks << bits | np.arange(len(x))).astype(key_type)
+    row_keys, row_mask = (ranks << bits | np.arange(len(x))).astype(key_type), key_type((1 << bits) - 1)
+    counting = np.arange(max(len(x), SORTED_BATCH_ROWS) + 1)
+    node_keys = (counting << 2 * bits).astype(key_type)
+    # Both look up a side's row count; a side that is too small spoils the gain.
+    weight = np.maximum(counting, 1) + ridge
+    inverse_weight = np.where(counting >= min_leaf, 1 / weight, -1.0)
+    # A node picks its lots by its own sum, so the trees that grow beside it can't affect its ties.
+    lots = rng.random((1021, x.shape[1]))
 
     def split(y: np.ndarray, level: Level):
-        rows, node, starts, sizes = level
+        rows, target, starts, sizes = level
         # One integer sort of (node, rank, row) orders every node's rows by every feature.
-        keys = row_keys.take(rows, axis=1)
-        keys |= (node << 2 * bits).astype(key_type)
+        keys = gather(row_keys, rows, axis=1)
+        keys |= node_keys[: len(sizes)].repeat(sizes)
         keys.sort(axis=1)
-        ordered = keys & key_type((1 << bits) - 1)
+        ordered = keys & row_mask
         keys >>= bits
-        flat = keys.ravel()
-        # Sums of whole numbers are exact, so equally good splits tie and chance picks among them.
-        whole = np.rint(y * (2**30 / (len(y) * np.abs(y).max()))).astype(np.int32)
-        contrast = whole.take(ordered).cumsum(axis=1, dtype=np.int32)
-
-        totals = np.add.reduceat(whole[rows], starts, dtype=np.int64)
-        left = np.arange(1, len(rows) + 1) - starts[node]
-        right = sizes[node] - left
-        allowed = np.minimum(left, right) >= min_leaf
-        left, right = left + ridge, np.maximum(right, 1) + ridge
-        even_share = (np.cumsum(totals) - totals)[node] + totals[node] * left / (left + right)
-        contrast -= even_share.astype(np.int64).astype(np.int32)
+
+        # A split gains by the square of its contrast: how far its left sum is from an even share.
+        totals = np.add.reduceat(target, starts, dtype=np.int64)
+        left = counting[1 : len(rows) + 1] - starts.repeat(sizes)
+        even_share = (totals / (sizes + 2 * ridge)).repeat(sizes) * weight[left]
+        contrast = gather(y, ordered).cumsum(axis=1, dtype=np.int32)
+        contrast -= (even_share.astype(np.int64) + (totals.cumsum() - totals).repeat(sizes)).astype(np.int32)
         np.abs(contrast, out=contrast)
-        contrast.ravel()[:-1] *= flat[1:] != flat[:-1]
+        contrast.ravel()[:-1] *= keys.ravel()[1:] != keys.ravel()[:-1]
 
-        gains = contrast.max(axis=0) ** 2.0 * (1 / left + 1 / right) * allowed
+        gains = np.maximum.reduce(contrast) ** 2.0 * (inverse_weight[left] + inverse_weight[sizes.repeat(sizes) - left])
         gain = np.maximum.reduceat(gains, starts)
-        winners = np.flatnonzero(gains == gain[node])
-        cut = winners[np.searchsorted(winners, starts)]
-        rivals = contrast[:, cut]
-        feature = (rivals + rng.random(rivals.shape)).argmax(axis=0)
+        (winners,) = (gains == gain.repeat(sizes)).nonzero()
+        cut = winners[winners.searchsorted(starts)]
+        feature = (contrast.T[cut] + lots[totals % len(lots)]).argmax(axis=1)
         threshold = (x[ordered[feature, cut], feature] + x[ordered[feature, cut + 1], feature]) / 2
-        return feature, threshold, gain - totals**2.0 * ridge / ((sizes + ridge) * (sizes + 2 * ridge))
+        if ridge:
+            gain -= totals**2.0 * ridge / ((sizes + ridge) * (sizes + 2 * ridge))
+        return feature, threshold, gain
 
     return split
 
 
 def random_splits(x: np.ndarray, rng: np.random.Generator) -> Splitter:
     """Draw one threshold per feature and take the one that lowers the squared error most."""
-    columns = np.ascontiguousarray(x.T, dtype=np.float32)
+    narrow = x.astype(np.float32)
 
-    def split(y: np.ndarray, level: Level):
-        rows, node, starts, sizes = level
-        values = columns.take(rows, axis=1)
-        low, high = (pick.reduceat(values, starts, axis=1) for pick in (np.minimum, np.maximum))
-        cuts = low + (high - low) * rng.random(low.shape, dtype=np.float32)
-        centred = y[rows] - (np.add.reduceat(y[rows], starts) / sizes)[node]
-        # The real part sums the target left of each cut and the imaginary part counts those rows.
-        goes_left = values <= np.repeat(cuts, sizes, axis=1)
-        left = np.add.reduceat(goes_left * (centred + 1j).astype(np.complex64), starts, axis=1)
-        pairs = left.imag * (sizes - left.imag)
-        gains = np.where(pairs > 0, (left.real**2 + 1e-30) / np.maximum(pairs, 1), 0.0)
-        feature = (gains * (1 + 1e-5 * rng.random(gains.shape))).argmax(axis=0)
-        chosen = feature, np.arange(len(sizes))
-        return feature, cuts[chosen], gains[chosen]
+    def split(_: np.ndarray, level: Level):
+        rows, target, starts, sizes = level
+        centred = (target - (np.add.reduceat(target, starts, dtype=float) / sizes).repeat(sizes)).astype(np.float32)
+        feature, threshold, gain = np.empty(len(sizes), int), np.empty(len(sizes)), np.empty(len(sizes))
+        # Nodes of similar size are padded into one (row, node, feature) block, which reduces quickly.
+        size_classes = np.ceil(1.5 * np.log2(sizes))
+        for size_class in np.unique(size_classes):
+            (nodes,) = (size_classes == size_class).nonzero()
+            size, offset = sizes[nodes], np.arange(sizes[nodes].max())[:, None]
+            places, real = starts[nodes] + np.minimum(offset, size - 1), (offset < size).astype(np.float32)
+            values = gather(narrow, rows[places], axis=0)
+            low, high = values.min(axis=0), values.max(axis=0)
+            draws = rng.random(low.shape, dtype=np.float32)
+            cuts = low + (high - low) * draws
+            goes_left = (values <= cuts).astype(np.float32).transpose(1, 0, 2)
+            count, total = (np.stack([real.T, (real * centred[places]).T], axis=1) @ goes_left).transpose(1, 0, 2)
+            pairs = count * (size[:, None].astype(np.float32) - count)
+            gains = (total**2 + 1) / np.maximum(pairs, 1) * (pairs > 0) * (1 + 1e-4 * draws)
+            chosen = np.arange(len(nodes)), gains.argmax(axis=1)
+            feature[nodes], threshold[nodes], gain[nodes] = chosen[1], cuts[chosen], gains[chosen]
+        return feature, threshold, gain
 
     return split
 
@@ -109,37 +120,75 @@ def isolating_splits(x: np.ndarray, rng: np.random.Generator) -> Splitter:
     return split
 
 
+def _whole_numbers(y: np.ndarray) -> np.ndarray:
+    """Splits are sought on these: their sums are exact, so equally good splits tie and chance decides."""
+    return np.rint(y * (2**30 / (len(y) * np.abs(y).max() + 1e-30))).astype(np.int32)
+
+
 def grow(
-    x: np.ndarray, y: np.ndarray, samples: np.ndarray, splitter: Splitter, max_depth: int | None, ridge: float = 0.0
-) -> Nodes:
-    """Grow one tree on each row of ``samples``, which lists the rows of ``x`` that it learns from."""
-    rows, sizes = samples.ravel(), np.full(len(samples), samples.shape[1])
-    levels = []
+    x: np.ndarray,
+    targets: Sequence[np.ndarray],
+    samples: Sequence[np.ndarray],
+    splitter: Splitter,
+    max_depth: int | None,
+    min_leaf: int = 1,
+    ridge: float = 0.0,
+) -> tuple[Nodes, np.ndarray]:
+    """Grow one tree on each sample of the rows of ``x``; ``targets`` lists those rows' targets by series.
+
+    Also returns the output of the leaf that each row reached, which has a meaning if samples don't overlap.
+    """
+    y, whole = np.concatenate(targets), np.concatenate([_whole_numbers(part) for part in targets])
+    rows, sizes, fitted = np.concatenate(samples), np.array([len(sample) for sample in samples]), np.zeros(len(y))
+    outputs, covers, splits, first_node = [], [], [], 0
     while len(sizes):
-        starts, target = np.cumsum(sizes) - sizes, y[rows]
-        output = np.add.reduceat(target, starts) / (sizes + ridge)
-        feature, threshold, gain = np.full(len(sizes), LEAF), np.zeros(len(sizes)), np.zeros(len(sizes))
-        depth = len(levels)
-        levels.append(Nodes(np.full(len(sizes), depth), feature, threshold, output, sizes, gain))
-        mixed = np.maximum.reduceat(target, starts) > np.minimum.reduceat(target, starts)
-        if depth == max_depth or not mixed.any():
+        starts, target = sizes.cumsum() - sizes, whole[rows]
+        outputs.append(np.add.reduceat(y[rows], starts) / (sizes + ridge))
+        covers.append(sizes)
+        fitted[rows] = outputs[-1].repeat(sizes)
+        if len(covers) - 1 == max_depth:
             break
-
-        rows, sizes = rows[mixed.repeat(sizes)], sizes[mixed]
-        node = np.arange(len(sizes)).repeat(sizes)
-        column, cut, found = splitter(y, Level(rows, node, np.cumsum(sizes) - sizes, sizes))
-        divided = found > 0
-        feature[mixed], threshold[mixed], gain[mixed] = np.where(divided, column, LEAF), cut, found
-        child = 2 * (np.cumsum(divided) - 1)[node] + (x[rows, column[node]] > cut[node])
-        rows, child = rows[divided[node]], child[divided[node]]
+        is_open = (np.maximum.reduceat(target, starts) > np.minimum.reduceat(target, starts)) & (sizes >= 2 * min_leaf)
+        nodes, first_node = first_node + is_open.nonzero()[0], first_node + len(sizes)
+        if not len(nodes):
+            break
+        if len(nodes) < len(sizes):
+            rows, sizes = rows[is_open.repeat(sizes)], sizes[is_open]
+            starts, target = sizes.cumsum() - sizes, whole[rows]
+
+        feature, threshold, gain = splitter(whole, Level(rows, target, starts, sizes))
+        if not (divided := gain > 0).all():
+            rows = rows[divided.repeat(sizes)]
+            nodes, sizes, feature, threshold, gain = (
+                part[divided] for part in (nodes, sizes, feature, threshold, gain)
+            )
+        splits.append((nodes, feature, threshold, gain))
+        child = np.arange(0, 2 * len(sizes), 2).repeat(sizes) + (
+            x[rows, feature.repeat(sizes)] > threshold.repeat(sizes)
+        )
         rows, sizes = rows[child.argsort(kind="stable")], np.bincount(child)
-    return Nodes(*map(np.concatenate, zip(*levels)))
+
+    depth = np.arange(len(covers)).repeat([len(level) for level in covers])
+    tree = Nodes(
+        depth, np.full(len(depth), LEAF), 0.0 * depth, np.concatenate(outputs), np.concatenate(covers), 0.0 * depth
+    )
+    if splits:
+        nodes, *found = map(np.concatenate, zip(*splits))
+        tree.feature[nodes], tree.threshold[nodes], tree.gain[nodes] = found
+    return tree, fitted
+
+
+def _separate(trees: Nodes) -> Iterator[Nodes]:
+    levels, start = [np.flatnonzero(trees.depth == 0)], 0
+    while width := len(levels[-1]):
+        levels.append(levels[-1][trees.feature[start : start + width] != LEAF].repeat(2))
+        start += width
+    root = np.concatenate(levels)
+    return (Nodes(*(part[own] for part in trees)) for own in root == levels[0][:, None])
 
 
 def best_leaves_first(tree: Nodes, max_leaves: int) -> Nodes:
     """Keep the splits that growth by greatest gain makes before it has ``max_leaves`` leaves."""
-    if len(tree.feature) < 2 * max_leaves:
-        return tree
     left = Forest.of([tree]).left
     frontier, made, kept = [(0.0, 0)], [], [0]
     while len(made) < max_leaves - 1:
@@ -155,27 +204,46 @@ def best_leaves_first(tree: Nodes, max_leaves: int) -> Nodes:
 def fit_forest(x: np.ndarray, y: np.ndarray, settings: ForestSettings, seed: int) -> Forest:
     """The mean of many trees: a random forest, or extremely randomised trees."""
     rng, count = np.random.default_rng(seed), len(y)
-    splitter = (random_splits if settings.random_thresholds else best_splits)(x, rng)
+    if settings.random_thresholds:
+        splitter, batch_rows = random_splits(x, rng), UNSORTED_BATCH_ROWS
+    else:
+        splitter, batch_rows = best_splits(x, rng), SORTED_BATCH_ROWS
     parts = []
-    for batch in blocks(settings.trees, count, BATCH_ROWS):
-        shape = len(range(settings.trees)[batch]), count
-        samples = rng.integers(count, size=shape) if settings.bootstrap else np.broadcast_to(np.arange(count), shape)
-        nodes = grow(x, y - y.mean(), samples, splitter, settings.max_depth)
+    for batch in blocks(settings.trees, count, batch_rows):
+        trees = len(range(settings.trees)[batch])
+        samples = rng.integers(count, size=(trees, count)) if settings.bootstrap else [np.arange(count)] * trees
+        nodes, _ = grow(x, [y - y.mean()], samples, splitter, settings.max_depth)
         parts.append(nodes._replace(output=(nodes.output + y.mean()) / settings.trees))
     return Forest.of(parts)
 
 
-def fit_boosting(x: np.ndarray, y: np.ndarray, settings: BoostingSettings, seed: int) -> Forest:
-    """Squared-error gradient boosting from the training mean."""
-    splitter = best_splits(x, np.random.default_rng(seed), settings.min_leaf_rows, settings.ridge)
-    all_rows = np.arange(len(y))[None, :]
-    trees, residual = [grow(x, y, all_rows, splitter, max_depth=0)], y - y.mean()
-    for _ in range(settings.rounds):
-        tree = grow(x, residual, all_rows, splitter, settings.max_depth, settings.ridge)
-        if len(tree.feature) == 1:
+def fit_boosting(
+    series: Sequence[tuple[np.ndarray, np.ndarray]], settings: BoostingSettings, seed: int
+) -> list[Forest]:
+    """Squared-error gradient boosting from the training mean: one model for each pair of ``x`` and ``y``.
+
+    A model's trees must be grown in turn, so the array operations are shared between series instead.
+    Each model is exactly what it would be alone.
+    """
+    x = np.vstack([part for part, _ in series])
+    spans = np.split(np.arange(len(x)), np.cumsum([len(y) for _, y in series])[:-1])
+    limits = settings.min_leaf_rows, settings.ridge
+    splitter = best_splits(x, np.random.default_rng(seed), *limits)
+    means, fitted = grow(x, [y for _, y in series], spans, splitter, max_depth=0)
+    models, residuals = [[mean] for mean in _separate(means)], [y - fitted[span] for (_, y), span in zip(series, spans)]
+    learning = list(range(len(series)))
+    for done in range(settings.rounds):
+        # A series whose root couldn't be split has nothing more to learn.
+        if not (learning := [number for number in learning if len(models[number]) > done]):
             break
-        if settings.max_leaves:
-            tree = best_leaves_first(tree, settings.max_leaves)
-        trees.append(tree._replace(output=tree.output * settings.learning_rate))
-        residual = residual - Forest.of(trees[-1:]).predict(x)
-    return Forest.of(trees)
+        trees, fitted = grow(
+            x, residuals, [spans[number] for number in learning], splitter, settings.max_depth, *limits
+        )
+        for number, tree in zip(learning, _separate(trees)):
+            if settings.max_leaves and len(tree.feature) >= 2 * settings.max_leaves:
+                tree = best_leaves_first(tree, settings.max_leaves)
+                fitted[spans[number]] = Forest.of([tree]).predict(x[spans[number]])
+            if len(tree.feature) > 1:
+                models[number].append(tree._replace(output=tree.output * settings.learning_rate))
+                residuals[number] -= fitted[spans[number]] * settings.learning_rate
+    return [Forest.of(model) for model in models]

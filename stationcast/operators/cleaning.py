@@ -22,7 +22,9 @@ def counted_first_deliveries(rows: DataFrame, panel: Panel) -> DataFrame:
     row_id = quoted(panel.row_id)
     content = [name for name in rows.columns if name != panel.row_id]
     versions = aggregate(rows, content, {panel.row_id: f"min({row_id})", "_repeats": "count(*)"})
-    firsts = first_per_key(versions, [panel.key, panel.time], row_id, {"copies": "sum(_repeats)", "versions": "count(*)"})
+    firsts = first_per_key(
+        versions, [panel.key, panel.time], row_id, {"copies": "sum(_repeats)", "versions": "count(*)"}
+    )
     return firsts.select(*map(quoted, rows.columns), "copies", "versions")
 
 

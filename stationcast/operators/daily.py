@@ -56,8 +56,8 @@ def fill_days(means: DataFrame, panel: Panel) -> DataFrame:
         for name in variables
     }
     gap = {"_gap": f"coalesce(datediff(lead(day) OVER ({series}), day) - 1, 0)"}
-    repeated = with_sql(by_series(means, panel), carried | gap).withColumn("_after", F.expr("explode(sequence(0, _gap))"))
-    return repeated.selectExpr(
+    observed = with_sql(by_series(means, panel), carried | gap)
+    return with_sql(observed, {"_after": "explode(sequence(0, _gap))"}).selectExpr(
         quoted(panel.key),
         "date_add(day, _after) AS day",
         "if(_after = 0, reading_count, 0) AS reading_count",
@@ -162,9 +162,9 @@ def future_features(daily: DataFrame, panel: Panel, horizon: int) -> DataFrame:
     series, target = by_day(panel), quoted(panel.target)
     tail = last_days(daily.where(f"{target} IS NOT NULL"), panel, panel.lookback)
     recent_days = f"OVER ({series} ROWS {max(panel.windows) - 1} PRECEDING)"
-    tail = with_sql(tail, {f"_held_{slot}": f"avg({quoted(name)}) {recent_days}" for slot, name in enumerate(panel.drivers)})
+    held = {f"_held_{slot}": f"avg({quoted(name)}) {recent_days}" for slot, name in enumerate(panel.drivers)}
     extended = with_sql(
-        tail.withColumn("step", F.expr(f"explode(sequence(0, if(days_ago = 0, {horizon}, 0)))")),
+        with_sql(tail, held).withColumn("step", F.expr(f"explode(sequence(0, if(days_ago = 0, {horizon}, 0)))")),
         {
             "day": "date_add(day, step)",
             panel.target: f"if(step = 0, {target}, NULL)",
@@ -172,5 +172,5 @@ def future_features(daily: DataFrame, panel: Panel, horizon: int) -> DataFrame:
         },
     )
     recent = ", ".join(f"lag({target}, {lag}) OVER ({series})" for lag in range(panel.lookback, 0, -1))
-    featured = with_sql(extended, daily_feature_columns(panel) | {"recent": f"array({recent})"})
-    return featured.where("step > 0").select(quoted(panel.key), "step", "day", *map(quoted, feature_names(panel)), "recent")
+    featured = with_sql(extended, daily_feature_columns(panel) | {"recent": f"array({recent})"}).where("step > 0")
+    return featured.select(quoted(panel.key), "step", "day", *map(quoted, feature_names(panel)), "recent")

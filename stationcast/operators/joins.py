@@ -8,7 +8,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StringType, StructType
 
 from stationcast.functions.columns import quoted, quoted_list
 from stationcast.session import broadcast_limit, task_count
@@ -32,6 +32,17 @@ def row_bytes(table: DataFrame) -> str:
     return " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
 
 
+def _fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    if size is None:
+        size = table.selectExpr(f"coalesce(sum({row_bytes(table)}), 0)").first()[0]
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join without hot keys: broadcast if its measured size allows, else shuffled."""
+    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+
+
 def lookup(
     rows: DataFrame,
     facts: DataFrame,
@@ -46,9 +57,7 @@ def lookup(
     shuffled with its hot keys split. ``facts_bytes`` saves the measuring where the size is known.
     ``keys_from`` is a table with the keys of ``rows`` that is cheaper to count them in.
     """
-    if facts_bytes is None:
-        facts_bytes = facts.selectExpr(f"coalesce(sum({row_bytes(facts)}), 0)").first()[0]
-    if facts_bytes <= broadcast_limit(rows.sparkSession):
+    if _fits_broadcast(facts, facts_bytes):
         joined = rows.join(F.broadcast(facts), list(keys), how)
     else:
         joined = _salted_join(rows, facts, keys, how, rows if keys_from is None else keys_from)
@@ -73,7 +82,8 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_hash", key_hash).join(pieces, "_hash", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
 
-    # The salt follows from the row's content, so a retried task sends each row to the same place.
-    spread = salted(rows, f"pmod(xxhash64({quoted_list(rows.columns)}), coalesce(_pieces, 1))")
+    # The salt follows from the row's exact columns, such as its id, so a retried task deals the same way.
+    exact = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
+    spread = salted(rows, f"pmod(xxhash64({quoted_list(exact or rows.columns)}), coalesce(_pieces, 1))")
     copied = salted(facts, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how)

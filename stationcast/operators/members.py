@@ -1,25 +1,20 @@
-"""An ensemble for each location: every member is fitted on that location's training days alone.
-
-One location and member is one unit of work, so a single location uses several cores and a million
-locations use the whole cluster. Fitted models are rows of a table and stay on the executors.
-"""
+"""Using the members that were fitted per location. Their models are rows of a table and stay on the executors."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stationcast.functions.columns import aggregate, array_literal, quoted, with_sql
+from stationcast.functions.columns import aggregate, quoted
 from stationcast.functions.lookback import feature_names
 from stationcast.models.attribution import shapley_contributions
 from stationcast.models.forest import Forest
-from stationcast.models.growing import fit_boosting, fit_forest
 from stationcast.models.rollout import roll_forward
-from stationcast.operators.daily import by_series, with_features, with_split
+from stationcast.operators.daily import by_series, with_features
 from stationcast.operators.model_input import (
     SHUFFLES,
     forecast_seeds,
@@ -27,73 +22,9 @@ from stationcast.operators.model_input import (
     shuffle_series,
     with_feature_array,
 )
-from stationcast.operators.series_models import FIT_ERRORS, SplitSeries, extrapolate, steadied
-from stationcast.operators.tasks import map_group_pairs, map_groups, to_lists, to_matrix
+from stationcast.operators.tasks import map_group_pairs, to_lists, to_matrix
 from stationcast.session import task_count
-from stationcast.settings import ENSEMBLE, SERIES_MODELS, ExplanationSettings, ForecastSettings, ForestSettings, Panel
-
-FITS = """last_day date, actual array<double>, predicted array<double>, reason string, own_forecast array<double>,
-    lowest double, highest double, node_feature array<smallint>, node_value array<double>, node_cover array<int>"""
-TREE_COLUMNS = ("node_feature", "node_value", "node_cover")
-
-# Fits differ greatly in cost, so they are dealt out to several times more tasks than usual.
-TASKS_PER_SLOT = 6
-# A later value midway between two training values lands on a threshold; this keeps noise from deciding its side.
-THRESHOLD_MARGIN = 1e-9
-
-
-def _fit_trees(model: str, series: SplitSeries, settings: ForecastSettings) -> dict:
-    x, y, options = to_matrix(series.rows["features"]), series.actual[series.train], getattr(settings, model)
-    # A driver is missing on all of a location's days or on none, and a constant is never split on.
-    known = steadied(np.nan_to_num(x[series.train]), bits=20).astype(np.float32).astype(np.float64)
-    averages = isinstance(options, ForestSettings)
-    grown = (fit_forest if averages else fit_boosting)(known, steadied(y), options, settings.seed)
-    forest = Forest(grown.feature, grown.value + THRESHOLD_MARGIN * grown.is_split, grown.cover)
-    # An average of training values can leave their range only by rounding.
-    lowest, highest = (y.min(), y.max()) if averages else (-np.inf, np.inf)
-    return {
-        "predicted": forest.predict(x[series.test]).clip(lowest, highest),
-        "lowest": lowest,
-        "highest": highest,
-        **dict(zip(TREE_COLUMNS, (forest.feature, forest.value, forest.cover.astype(np.int32)))),
-    }
-
-
-def _fit_member(rows: pa.Table, settings: ForecastSettings) -> dict:
-    series, model = SplitSeries.of(rows), rows["model"][0].as_py()
-    fit = {"last_day": series.rows["day"][-1].as_py(), "actual": series.actual[series.test]}
-    try:
-        with np.errstate(over="raise", invalid="raise"):
-            if model not in SERIES_MODELS:
-                return fit | _fit_trees(model, series, settings)
-            return fit | {
-                "predicted": extrapolate(model, series.actual[series.train], len(fit["actual"]), settings),
-                "own_forecast": extrapolate(model, series.actual, settings.horizon, settings),
-            }
-    except FIT_ERRORS as error:
-        return fit | {"reason": str(error)}
-
-
-def fit_members(daily: DataFrame, settings: ForecastSettings, keep_trees: bool = True) -> DataFrame:
-    """One row per splittable location and member: its test predictions and model, or why it failed.
-
-    The two baselines are refitted on the whole series at once and keep only their ``own_forecast``.
-    """
-    panel = settings.panel.within(daily.columns)
-    days = with_feature_array(with_features(with_split(daily, panel, settings.test_share), panel), panel)
-    tasks = TASKS_PER_SLOT * task_count(daily.sparkSession)
-    copies = days.selectExpr("*", f"posexplode({array_literal(settings.members)}) AS (task, model)")
-    dealt = with_sql(copies, {"task": f"int(pmod(bigint(hash({quoted(panel.key)})) + task, {tasks}))"})
-
-    def fit(rows: pa.Table) -> dict:
-        fitted = _fit_member(rows, settings)
-        return {name: [value] for name, value in fitted.items() if keep_trees or name not in TREE_COLUMNS}
-
-    return map_groups(dealt.repartitionById(tasks, "task"), ["task", panel.key, "model"], fit, FITS).drop("task")
-
-
-def _forest(fits: pa.Table, row: int = 0) -> Forest:
-    return Forest(*(fits[name][row].values.to_numpy() for name in TREE_COLUMNS))
+from stationcast.settings import ENSEMBLE, ExplanationSettings, Panel
 
 
 @dataclass(frozen=True)
@@ -130,12 +61,11 @@ class Members:
         panel, names = self.panel, feature_names(self.panel)
 
         def roll(fits: pa.Table, seed: pa.Table) -> dict:
-            fits = fits.sort_by("model")
-            members = fits.drop_columns(TREE_COLUMNS).to_pylist()
+            members = fits.sort_by("model").to_pylist()
             shares = dict(seed["weights"][0].as_py())
             weight = np.array([shares[member["model"]] for member in members])
             forecasts = np.array([(member["own_forecast"] or [0.0] * horizon)[:horizon] for member in members])
-            forests = {row: _forest(fits, row) for row in range(len(members)) if fits["node_value"][row].is_valid}
+            forests = {row: Forest.from_bytes(member["trees"]) for row, member in enumerate(members) if member["trees"]}
 
             def blend(x: np.ndarray, step: int) -> np.ndarray:
                 for row, forest in forests.items():
@@ -155,19 +85,23 @@ class Members:
                 ],
             }
 
-        by_model = F.map_from_entries(F.collect_list(F.struct("model", "weight"))).alias("weights")
-        seeds = forecast_seeds(daily, panel, horizon).join(weights.groupBy(quoted(panel.key)).agg(by_model), panel.key)
+        by_model = aggregate(weights, [panel.key], {"weights": "map_from_entries(collect_list(struct(model, weight)))"})
+        seeds = forecast_seeds(daily, panel, horizon).join(by_model, panel.key)
         schema = "model string, weight double, last_day date, forecast array<double>"
         fits = by_series(self.fits.drop("actual", "predicted"), panel)
         return forecast_steps(map_group_pairs(fits, seeds, [panel.key], roll, schema), panel)
 
-    def _with_own_model(self, days: DataFrame, work, schema: str) -> DataFrame:
+    def _with_own_model(self, days: DataFrame, work: Callable[[Forest, pa.Table], dict], schema: str) -> DataFrame:
         key = self.panel.key
-        trees = self.fits.where("reason IS NULL AND own_forecast IS NULL").select(quoted(key), "model", *TREE_COLUMNS)
+        trees = self.fits.where("reason IS NULL AND own_forecast IS NULL").select(quoted(key), "model", "trees")
         rows = with_feature_array(days, self.panel).join(trees.select(quoted(key), "model"), key)
         keys = list(map(quoted, [key, "model"]))
         sides = (side.repartition(task_count(days.sparkSession), *keys) for side in (trees, rows))
-        return map_group_pairs(*sides, [key, "model"], lambda fit, series: work(_forest(fit), series), schema)
+
+        def run(fit: pa.Table, series: pa.Table) -> dict:
+            return work(Forest.from_bytes(fit["trees"][0].as_py()), series)
+
+        return map_group_pairs(*sides, [key, "model"], run, schema)
 
     def contributions(self, days: DataFrame) -> DataFrame:
         """Per row and tree member: its ``features``, their Shapley ``contributions`` and the ``base_value``."""
@@ -184,4 +118,6 @@ class Members:
     def shuffles(self, days: DataFrame, settings: ExplanationSettings) -> DataFrame:
         """Per location, tree member and feature: how much the error on these days grows when it is shuffled."""
         key, names = self.panel.key, feature_names(self.panel)
-        return self._with_own_model(days, lambda forest, rows: shuffle_series(forest, rows, key, names, settings), SHUFFLES)
+        return self._with_own_model(
+            days, lambda forest, rows: shuffle_series(forest, rows, key, names, settings), SHUFFLES
+        )

@@ -49,7 +49,9 @@ def forecast_steps(forecasts: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
-def shuffle_series(forest: Forest, series: pa.Table, key: str, names: Sequence[str], settings: ExplanationSettings) -> dict:
+def shuffle_series(
+    forest: Forest, series: pa.Table, key: str, names: Sequence[str], settings: ExplanationSettings
+) -> dict:
     """The ``SHUFFLES`` columns of one location. Its name seeds the shuffles, so reruns agree."""
     series = series.sort_by("day")
     rng = np.random.default_rng([settings.seed, zlib.crc32(str(series[key][0].as_py()).encode())])

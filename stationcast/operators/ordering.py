@@ -43,7 +43,9 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     sort_keys = [*map(quoted, by), quoted(order)]
     ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     # Range bounds are sampled, so they are fixed on storage before two branches rely on them.
-    ranged = materialize(with_sql(ranged, {"_run": "spark_partition_id()", "_counter": "monotonically_increasing_id()"}))
+    ranged = materialize(
+        with_sql(ranged, {"_run": "spark_partition_id()", "_counter": "monotonically_increasing_id()"})
+    )
     placed = ranged.join(F.broadcast(run_offsets(ranged, by)), [*by, "_run"])
     return with_sql(placed, {"position": "_counter + _offset"}).drop("_run", "_counter", "_offset")
 

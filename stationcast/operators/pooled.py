@@ -35,11 +35,15 @@ def _learning_rows(days: DataFrame, codes: DataFrame, panel: Panel) -> DataFrame
     for name in panel.variables:
         for suffix in ["", *(f"_lag_{lag}" for lag in older), *(f"_roll_mean_{width}" for width in panel.windows)]:
             inputs[name + suffix] += f" - {quoted(f'{name}_lag_{newest}')}"
-    label = inputs.pop(panel.target)
+    label, latest = inputs.pop(panel.target), quoted(f"{panel.target}_lag_{newest}")
     features = ", ".join(f"coalesce(double({value}), {literal(MISSING)})" for value in inputs.values())
     return encode(days, codes, [panel.key]).selectExpr(
-        quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", f"{label} AS label", f"array({features}) AS features",
-        f"{quoted(f'{panel.target}_lag_{newest}')} AS latest",
+        quoted(panel.key),
+        "day",
+        f"{quoted(panel.target)} AS actual",
+        f"{label} AS label",
+        f"array({features}) AS features",
+        f"{latest} AS latest",
     )
 
 

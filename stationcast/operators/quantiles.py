@@ -7,6 +7,7 @@ Rounded sensor values need one pass; continuous ones need two, or three for bill
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -41,15 +42,24 @@ def column_quantiles(
 
     ``extra`` adds weighted values: rows of ``slot``, ``value`` and ``weight``.
     """
-    found = {}
-    if columns:
+    if not columns:
+        return {}
 
-        def values(slots: Collection[int] | None) -> DataFrame:
-            own = stacked(rows, columns, only=slots).withColumn("weight", F.lit(1))
-            return own if extra is None else own.unionByName(extra)
+    def values(slots: Collection[int] | None) -> DataFrame:
+        own = stacked(rows, columns, only=slots).withColumn("weight", F.lit(1))
+        return own if extra is None else own.unionByName(extra)
 
-        found = {row.slot: row.quantiles for row in _narrow_down(values, [], shares).collect()}
-    return {name: found.get(slot, [None] * len(shares)) for slot, name in enumerate(columns)}
+    ranked = _narrow_down(values, [], shares).collect()
+    counts, value_at = {row.slot: row.value_count for row in ranked}, {(row.slot, row.rank): row.low for row in ranked}
+
+    def quantile(slot: int, share: float) -> float | None:
+        if slot not in counts:
+            return None
+        place = share * (counts[slot] - 1)
+        low, high = value_at[slot, math.floor(place)], value_at[slot, math.ceil(place)]
+        return low + (high - low) * (place % 1)
+
+    return {name: [quantile(slot, share) for share in shares] for slot, name in enumerate(columns)}
 
 
 def group_quantiles(rows: DataFrame, key: str, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -62,9 +72,11 @@ def group_quantiles(rows: DataFrame, key: str, columns: Sequence[str], shares: S
     large = materialize(large)
     marked = lookup(named, large, [key])
     crowded = marked.where("row_count IS NOT NULL")
-    found = _narrow_down(
+    ranked = _narrow_down(
         lambda slots: stacked(crowded, columns, [key], slots).withColumn("weight", F.lit(1)), [key], shares
     )
+    found = aggregate(ranked, [key, "slot", "value_count"], {"at": "map_from_entries(collect_list(struct(rank, low)))"})
+    found = with_sql(found, {"quantiles": _interpolated(lambda rank: f"at[{rank}]", "value_count", shares)})
     nothing = f"array_repeat(double(NULL), {len(shares)})"
     stats = ", ".join(
         f"struct(coalesce(max(value_count) FILTER (WHERE slot = {slot}), 0) AS value_count,"
@@ -96,7 +108,7 @@ def _sort_lists(rows: DataFrame, key: str, columns: Sequence[str], shares: Seque
 def _narrow_down(
     values: Callable[[Collection[int] | None], DataFrame], by: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """``value_count`` and ``quantiles`` per group and slot; ``values`` gives the rows of the open slots."""
+    """Per group, slot and wanted ``rank``: its value, in ``low``. ``values`` gives the rows of the open slots."""
     group = [*by, "slot"]
     state = [*group, "value_count", "rank", "low", "high", "inside", "below"]
     summary = {"low": "min(value)", "high": "max(value)", "inside": "sum(weight)"}
@@ -118,16 +130,14 @@ def _narrow_down(
     ranges = keep(buckets.where(holds_rank).select(*map(quoted, state)))
 
     while open_slots := _open_slots(ranges, grouped=bool(by)):
-        wide = ranges.where("low < high")
-        joined = lookup(values(open_slots), wide, group, "inner") if by else values(open_slots).join(F.broadcast(wide), group)
+        rows, wide = values(open_slots), ranges.where("low < high")
+        joined = lookup(rows, wide, group, "inner") if by else rows.join(F.broadcast(wide), group)
         bucket = f"if(inside <= {BUCKETS}, value, floor((value - low) / (high - low) * {BUCKETS}))"
         bucketed = with_sql(joined.where("value BETWEEN low AND high"), {"bucket": bucket})
         buckets = aggregate(bucketed, [*group, "value_count", "rank", "below", "bucket"], summary)
         narrower = with_sql(buckets, {"below": f"below + {counted_before([*group, 'rank'])}"}).where(holds_rank)
         ranges = keep(narrower.select(*map(quoted, state)).unionByName(ranges.where("low = high")))
-
-    ranked = aggregate(ranges, [*group, "value_count"], {"at": "map_from_entries(collect_list(struct(rank, low)))"})
-    return with_sql(ranked, {"quantiles": _interpolated(lambda rank: f"at[{rank}]", "value_count", shares)}).drop("at")
+    return ranges
 
 
 def _open_slots(ranges: DataFrame, grouped: bool) -> set[int]:

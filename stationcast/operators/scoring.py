@@ -30,8 +30,8 @@ def latest_forecasts(forecasts: DataFrame, panel: Panel) -> DataFrame:
 
 def observed_days(rows: DataFrame, panel: Panel) -> DataFrame:
     """The ``actual`` mean of the target on each day that has readings of it; gaps aren't filled."""
-    measured = rows.select(*map(quoted, (panel.key, panel.time, panel.target))).where(f"{quoted(panel.target)} IS NOT NULL")
-    return day_means(measured, panel).selectExpr(quoted(panel.key), "day", f"{quoted(panel.target)} AS actual")
+    key, target = quoted(panel.key), quoted(panel.target)
+    return day_means(rows.where(f"{target} IS NOT NULL"), panel).selectExpr(key, "day", f"{target} AS actual")
 
 
 def against_truth(forecasts: DataFrame, observations: DataFrame, panel: Panel) -> DataFrame:
@@ -98,7 +98,7 @@ def with_ensemble(predictions: DataFrame, key: str, name: str | None = ENSEMBLE)
 
 
 def compare_models(predictions: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
-    """Scores and weights of the members and their ensemble; ``is_best`` marks the lowest MAE, ties going to the first."""
+    """Scores and weights of the members and their ensemble; ``is_best`` marks the first with the lowest MAE."""
     scores = error_scores(with_ensemble(predictions, key), [key, "model"]).withColumnRenamed("days", "test_days")
     order = f"mae NULLS LAST, array_position({array_literal([*members, ENSEMBLE])}, model)"
     is_best = f"row_number() OVER (PARTITION BY {quoted(key)} ORDER BY {order}) = 1"
@@ -130,7 +130,8 @@ def best_against_blend(predictions: DataFrame, key: str) -> DataFrame:
 def blend_on_later_days(predictions: DataFrame, key: str, test_share: float) -> DataFrame:
     """Score the blend on each location's latest scored days, with weights from the days before."""
     place = f"PARTITION BY {quoted(key)}"
-    numbered = with_sql(predictions.where("actual IS NOT NULL"), {"number": f"dense_rank() OVER ({place} ORDER BY day)"})
+    scored = predictions.where("actual IS NOT NULL")
+    numbered = with_sql(scored, {"number": f"dense_rank() OVER ({place} ORDER BY day)"})
     days = f"max(number) OVER ({place})"
     marked = with_sql(numbered, {"held_out": f"number > {days} - {held_out_count(days, test_share)}"})
     members = _with_trust(marked, key, "NOT held_out").where("held_out AND trust IS NOT NULL")

@@ -17,10 +17,13 @@ from stationcast.settings import ARIMA, ForecastSettings, Panel
 
 # What a fit may raise on unusable data. Anything else is a defect and must stop the job.
 FIT_ERRORS = (ValueError, ArithmeticError)
+LARGEST_VALUE = 1e37
 
 
 def steadied(values: np.ndarray, bits: int = 32) -> np.ndarray:
     """Drop the last binary digits, which vary with the order in which a day's readings were summed."""
+    if not (np.abs(values) < LARGEST_VALUE).all():
+        raise ValueError(f"a fit needs values below {LARGEST_VALUE:g}")
     return np.rint(values * 2.0**bits) / 2.0**bits
 
 

@@ -127,4 +127,5 @@ class StoredModels:
             return shuffle_series(forests[models.index(series["model"][0].as_py())], series, key, names, settings)
 
         each_model = F.explode(F.expr(f"cast({array_literal(models)} AS array<string>)"))
-        return map_groups(with_feature_array(days, self.panel).withColumn("model", each_model), [key, "model"], shuffle, SHUFFLES)
+        rows = with_feature_array(days, self.panel).withColumn("model", each_model)
+        return map_groups(rows, [key, "model"], shuffle, SHUFFLES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -19,6 +19,8 @@ Columns = Mapping[str, Any]
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix; nulls become NaN."""
+    # Once it has freed one large block, glibc stops returning each NumPy temporary to the system.
+    np.empty(30 << 20, dtype=np.uint8)
     return pc.list_flatten(lists, recursive=True).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
@@ -35,16 +37,34 @@ def to_ragged_lists(owners: np.ndarray, values: Any, count: int) -> pa.ListArray
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    key_fields = [StructField(name, rows.schema[name].dataType) for name in keys]
+    return StructType(key_fields + StructType.fromDDL(schema).fields)
+
+
+def map_batches(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Turn each batch into records of the keys and ``schema``. They may be large, so each is sent on at once."""
+    result = _with_keys(rows, keys, schema)
+    layout = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist([record], layout) for batch in batches for record in work(batch))
+
+    return rows.mapInArrow(run, result)
+
+
 def _keyed_result(rows: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, Callable]:
-    fields = [StructField(name, rows.schema[name].dataType) for name in keys] + StructType.fromDDL(schema).fields
-    layout = to_arrow_schema(StructType(fields))
+    result = _with_keys(rows, keys, schema)
+    layout = to_arrow_schema(result)
 
     def table(key: tuple[pa.Scalar, ...], columns: Columns) -> pa.Table:
         length = len(next(iter(columns.values()), ()))
         given = {name: pa.repeat(value, length) for name, value in zip(keys, key)} | dict(columns)
         return pa.table({field.name: given.get(field.name, pa.nulls(length, field.type)) for field in layout}, layout)
 
-    return StructType(fields), table
+    return result, table
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

@@ -34,5 +34,6 @@ OUTLIER_FLAGS = f"SELECT row_no, COLUMNS('outlier_iqr') FROM ({flagged('readings
 
 LOCAL_OUTLIERS = f"""
     SELECT row_no, column_name, location_name, value, lower_fence, upper_fence
-    FROM ({sensor_values("readings")}) JOIN ({fences_by("column_name, location_name")}) USING (column_name, location_name)
+    FROM ({sensor_values("readings")})
+    JOIN ({fences_by("column_name, location_name")}) USING (column_name, location_name)
     WHERE {IS_OUTSIDE}"""

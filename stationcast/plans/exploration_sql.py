@@ -5,7 +5,8 @@ from stationcast.schemas import AIR_QUALITY, HISTOGRAM_VARIABLES, MAIN_VARIABLES
 
 LOCATIONS = """
     SELECT location_name, row_number() OVER (ORDER BY location_name) AS position, count(*) AS observation_count,
-        count(*) OVER () AS location_count, row_number() OVER (ORDER BY count(*) DESC, location_name) = 1 AS is_most_observed
+        count(*) OVER () AS location_count,
+        row_number() OVER (ORDER BY count(*) DESC, location_name) = 1 AS is_most_observed
     FROM observations WHERE location_name IS NOT NULL GROUP BY 1"""
 
 _VALUES = "SELECT obs_id, '$' AS variable, $ AS x FROM observations"
@@ -40,12 +41,14 @@ SEASONAL_PROFILE = f"""
     FROM observations GROUP BY 1, 2"""
 
 LATEST = """
-    SELECT *, count(*) OVER (PARTITION BY location_name) AS reading_count FROM observations WHERE location_name IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY location_name) AS reading_count
+    FROM observations WHERE location_name IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY location_name ORDER BY last_updated DESC, obs_id) = 1"""
 
 MAP_MARKERS = f"""
     SELECT location_name, obs_id, country, latitude, longitude, last_updated, temperature_celsius, condition_text,
-        quantile_cont(temperature_celsius, 0.05) OVER () AS q05, quantile_cont(temperature_celsius, 0.95) OVER () AS q95,
+        quantile_cont(temperature_celsius, 0.05) OVER () AS q05,
+        quantile_cont(temperature_celsius, 0.95) OVER () AS q95,
         CASE WHEN temperature_celsius IS NULL THEN NULL WHEN q05 = q95 THEN 0.5
             ELSE greatest(0, least(1, (temperature_celsius - q05) / (q95 - q05))) END AS colour_ratio,
         avg(latitude) OVER () AS centre_latitude, avg(longitude) OVER () AS centre_longitude

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted, with_sql
@@ -12,7 +15,7 @@ from stationcast.operators.windows import with_reading_features
 from stationcast.schemas import MAIN_VARIABLES
 from stationcast.settings import ForecastSettings, Panel
 from stationcast.sources import store
-from stationcast.sources.files import output_folder
+from stationcast.sources.files import materialize, output_folder
 from stationcast.sources.tables import read_table
 
 WEATHER = Panel()
@@ -26,7 +29,7 @@ def calendar_features(spark: SparkSession, data_dir: str, panel: Panel = WEATHER
     return with_sql(read_table(spark, data_dir, "observations"), columns).select(quoted(panel.row_id), *columns)
 
 
-def _features_only(observations: DataFrame, panel: Panel, columns) -> DataFrame:
+def _features_only(observations: DataFrame, panel: Panel, columns: Callable[[Panel, str], dict[str, str]]) -> DataFrame:
     measured = [name for name in observations.columns if name not in (panel.row_id, panel.key, panel.time)]
     return with_reading_features(observations, panel, columns).drop(*measured)
 
@@ -56,7 +59,9 @@ def daily_feature_matrix(spark: SparkSession, data_dir: str, panel: Panel = WEAT
     return daily.feature_matrix(daily_series(spark, data_dir, panel), panel)
 
 
-def custom_panel_features(spark: SparkSession, data_dir: str, table: str = "events", panel: Panel = EVENTS) -> DataFrame:
+def custom_panel_features(
+    spark: SparkSession, data_dir: str, table: str = "events", panel: Panel = EVENTS
+) -> DataFrame:
     """The daily feature matrix of any table, given its key, time and target columns."""
     return daily.feature_matrix(daily.resample(read_table(spark, data_dir, table), panel), panel)
 
@@ -70,8 +75,8 @@ def chronological_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Each location's days as 'train' or, the latest, 'test'; locations that can't be split are recorded."""
-    panel = settings.panel
-    means = daily.day_means(read_table(spark, data_dir, "observations"), panel)
+    panel = replace(settings.panel, drivers=())
+    means = materialize(daily.day_means(read_table(spark, data_dir, "observations"), panel))
     store.save(daily.left_out(means, panel, settings.test_share), output_folder(spark, out_dir, "split"), "left_out")
     split = daily.with_split(daily.fill_days(means, panel), panel, settings.test_share)
     return split.where("split IS NOT NULL").select(quoted(panel.key), "day", quoted(panel.target), "split")

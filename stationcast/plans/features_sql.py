@@ -22,7 +22,8 @@ def rolling(columns: Sequence[str]) -> str:
 
 
 def reading_window(row_id: str) -> str:
-    return f"WINDOW w AS (PARTITION BY location_name, if(location_name IS NULL, {row_id}, 0) ORDER BY last_updated, {row_id})"
+    series = f"location_name, if(location_name IS NULL, {row_id}, 0)"
+    return f"WINDOW w AS (PARTITION BY {series} ORDER BY last_updated, {row_id})"
 
 
 def _waves(name: str, value: str, period: float) -> str:
@@ -70,7 +71,8 @@ def matrix(source: str, columns: Sequence[str] = VARIABLES) -> str:
 
 def split(days: str) -> str:
     return f"""
-        SELECT *, if(row_number() OVER (place ORDER BY day DESC) <= (count(*) OVER place + 4) // 5, 'test', 'train') AS split
+        SELECT *,
+            if(row_number() OVER (place ORDER BY day DESC) <= (count(*) OVER place + 4) // 5, 'test', 'train') AS split
         FROM ({days}) WINDOW place AS (PARTITION BY location_name) QUALIFY count(*) OVER place >= 2"""
 
 
@@ -78,11 +80,13 @@ CALENDAR_FEATURES = f"SELECT obs_id, {READING_CALENDAR} FROM observations"
 LAG_FEATURES = f"""
     SELECT obs_id, location_name, last_updated, {lags(MAIN_VARIABLES)} FROM observations {reading_window("obs_id")}"""
 ROLLING_FEATURES = f"""
-    SELECT obs_id, location_name, last_updated, {rolling(MAIN_VARIABLES)} FROM observations {reading_window("obs_id")}"""
+    SELECT obs_id, location_name, last_updated, {rolling(MAIN_VARIABLES)}
+    FROM observations {reading_window("obs_id")}"""
 
 DAILY_SERIES = filled_days("observations")
 WORLD_SERIES = f"""
-    SELECT * EXCLUDE (location_name) FROM ({filled_days("(SELECT * REPLACE ('' AS location_name) FROM observations)")})"""
+    SELECT * EXCLUDE (location_name)
+    FROM ({filled_days("(SELECT * REPLACE ('' AS location_name) FROM observations)")})"""
 FEATURE_MATRIX = f"SELECT * {matrix('observations')}"
 SPLIT_MATRIX = split(FEATURE_MATRIX)
 SPLIT_DAYS = f"SELECT location_name, day, temperature_celsius, split FROM ({SPLIT_MATRIX})"

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted
 from stationcast.operators import daily, scoring, series_models
-from stationcast.operators.members import Members, fit_members
+from stationcast.operators.fitting import fit_members
+from stationcast.operators.members import Members
 from stationcast.operators.pooled import PooledModel
 from stationcast.operators.uncertainty import with_band
 from stationcast.settings import ARIMA, ENSEMBLE, SEASONAL_TREND, ForecastSettings
@@ -33,13 +34,15 @@ class ForecastRun(NamedTuple):
     forecast: DataFrame
 
 
-def evaluate(series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS, keep_trees: bool = True) -> Evaluation:
+def evaluate(
+    series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS, keep_trees: bool = True
+) -> Evaluation:
     """Fit the members on daily series; store their ``models``, ``test_predictions``, ``scores`` and ``failures``.
 
     Weights come from the days that also score the ensemble, so its scores are a little optimistic.
     """
     panel = settings.panel.within(series.columns)
-    members = Members(store.save(fit_members(series, settings, keep_trees), folder, "models"), panel)
+    members = Members(store.save(fit_members(series, settings, keep_trees), folder, "models", store.LARGE_ROWS), panel)
     predictions, scores, _ = store.save_all(
         folder,
         test_predictions=scoring.with_ensemble(members.predictions(), panel.key),
@@ -56,11 +59,11 @@ def run_forecast(rows: DataFrame, folder: str, settings: ForecastSettings = DEFA
     """
     panel = settings.panel
     series = store.save(daily.resample(rows, panel), folder, "daily_series")
-    members, _, scores = evaluate(series, folder, settings)
-    forecast = members.forecast(series, scores, settings.horizon)
+    members, _, scores = evaluate(daily.by_series(series, panel), folder, settings)
+    columns = map(quoted, [panel.key, "day", "model", "step", "weight", f"forecast_{panel.target}"])
     forecast, _ = store.save_all(
         folder,
-        forecast=forecast.select(quoted(panel.key), "day", "model", "step", "weight", quoted(f"forecast_{panel.target}")),
+        forecast=members.forecast(series, scores, settings.horizon).select(*columns),
         left_out=daily.left_out(series, panel, settings.test_share),
     )
     return ForecastRun(series, scores, forecast)
@@ -94,12 +97,14 @@ def seasonal_trend_forecast(
     return _baseline(SEASONAL_TREND, series_models.seasonal_trend_days, spark, data_dir, out_dir, settings)
 
 
-def _holdout(model: str, spark: SparkSession, data_dir: str, out_dir: str | None, settings: ForecastSettings) -> DataFrame:
+def _holdout(
+    model: str, spark: SparkSession, data_dir: str, out_dir: str | None, settings: ForecastSettings
+) -> DataFrame:
     """One member's predictions of the test days. Its fitted ``models`` are stored for later use."""
     series = _series(spark, data_dir, settings)
     fits = fit_members(series, replace(settings, members=(model,)))
-    members = Members(store.save(fits, output_folder(spark, out_dir, model), "models"), settings.panel.within(series.columns))
-    return members.predictions().drop("model")
+    fits = store.save(fits, output_folder(spark, out_dir, model), "models", store.LARGE_ROWS)
+    return Members(fits, settings.panel.within(series.columns)).predictions().drop("model")
 
 
 def random_forest_holdout(
@@ -138,7 +143,9 @@ def pooled_model_holdout(
     split = daily.with_split(_series(spark, data_dir, settings), panel, settings.test_share)
     days = materialize(daily.with_features(split, panel).where("split IS NOT NULL"))
     if days.isEmpty():
-        return days.selectExpr(quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", "double(NULL) AS predicted")
+        return days.selectExpr(
+            quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", "double(NULL) AS predicted"
+        )
     model = PooledModel(output_folder(spark, out_dir, "pooled"), panel.within(days.columns))
     model.fit(days.where("split = 'train'"), settings.pooled, settings.seed)
     return model.predictions(days.where("split = 'test'"))

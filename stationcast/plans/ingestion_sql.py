@@ -16,7 +16,8 @@ _TEXTS = ", ".join(
 )
 _DECIMAL = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 _BAD_NUMBERS = " OR ".join(
-    f"NOT (regexp_full_match({c}, '{_DECIMAL}') AND ({c} IS NULL OR coalesce(isfinite(try_cast({c} AS DOUBLE)), false)))"
+    f"NOT (regexp_full_match({c}, '{_DECIMAL}')"
+    f" AND ({c} IS NULL OR coalesce(isfinite(try_cast({c} AS DOUBLE)), false)))"
     for c in MEASUREMENTS
 )
 _JUDGED = f"""
@@ -46,5 +47,6 @@ HEADER_CHECK = f"""
         data_lines
     FROM (
         SELECT *, list_distinct(coalesce(names, [])) AS found, {list(FEED_FIELDS)} AS expected
-        FROM (SELECT file_name, count(*) FILTER (line_no > 1 AND line_text != '') AS data_lines FROM dump_lines GROUP BY 1)
+        FROM (SELECT file_name, count(*) FILTER (line_no > 1 AND line_text != '') AS data_lines
+            FROM dump_lines GROUP BY 1)
         LEFT JOIN ({_HEADERS}) USING (file_name))"""

@@ -16,7 +16,9 @@ def _codes(fitted_on: str) -> str:
 
 
 def _z_scores(fitted_on: str) -> str:
-    mean, deviation = (f"(SELECT {figure} FROM {fitted_on})" for figure in ("avg($)", "if(min($) = max($), 1, stddev_pop($))"))
+    mean, deviation = (
+        f"(SELECT {figure} FROM {fitted_on})" for figure in ("avg($)", "if(min($) = max($), 1, stddev_pop($))")
+    )
     return each(f"(own.$ - {mean}) / {deviation} AS $_scaled", POSITION + SENSORS)
 
 
@@ -30,10 +32,12 @@ CATEGORY_CODES = f"SELECT row_no, {_codes('readings')} FROM readings own"
 Z_SCORES = f"SELECT row_no, {_z_scores('readings')} FROM readings own"
 
 TRANSFORMED_NEW_READINGS = f"""
-    {_WITH_CLEANED} SELECT row_no, {_codes("cleaned")}, {_z_scores("cleaned")} FROM (SELECT DISTINCT * FROM new_readings) own"""
+    {_WITH_CLEANED}
+    SELECT row_no, {_codes("cleaned")}, {_z_scores("cleaned")} FROM (SELECT DISTINCT * FROM new_readings) own"""
 
 PROCESSED_READINGS = f"""
-    {_WITH_CLEANED} SELECT *, {features_sql.READING_CALENDAR}, {_codes("cleaned")}, {_z_scores("cleaned")} FROM {_KEPT} own"""
+    {_WITH_CLEANED}
+    SELECT *, {features_sql.READING_CALENDAR}, {_codes("cleaned")}, {_z_scores("cleaned")} FROM {_KEPT} own"""
 
 START_SUMMARIES = f"""
     {_WITH_CLEANED}

@@ -69,7 +69,9 @@ def resolve_reading_times(
         "dropped": "count_if(time_source IS NULL)",
     }
     store.save(aggregate(timed, [], counts), output_folder(spark, out_dir, "times"), "time_report")
-    return timed.where("time_source IS NOT NULL").select(*map(quoted, [panel.row_id, panel.key, panel.time]), "time_source")
+    return timed.where("time_source IS NOT NULL").select(
+        *map(quoted, [panel.row_id, panel.key, panel.time]), "time_source"
+    )
 
 
 def clean_readings(spark: SparkSession, data_dir: str, settings: PreparationSettings = DEFAULTS) -> DataFrame:

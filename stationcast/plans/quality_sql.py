@@ -23,7 +23,8 @@ def timed(source: str) -> str:
             SELECT *, regexp_split_to_array(last_updated, '[- :]') AS parts,
                 CASE WHEN regexp_full_match(last_updated, '\d{{4}}-\d\d?-\d\d? ([01]?\d|2[0-3]):[0-5]?\d')
                     AND parts[1] BETWEEN '1678' AND '2261' THEN try(make_timestamp({parts}, 0)) END AS from_text,
-                CASE WHEN last_updated_epoch >= epoch(DATE '1678-01-01') AND last_updated_epoch < epoch(DATE '2262-01-01')
+                CASE WHEN last_updated_epoch >= epoch(DATE '1678-01-01')
+                    AND last_updated_epoch < epoch(DATE '2262-01-01')
                     THEN make_timestamp(last_updated_epoch * 1000000) END AS from_epoch
             FROM {source})
         WHERE coalesce(from_text, from_epoch) IS NOT NULL"""
@@ -32,18 +33,21 @@ def timed(source: str) -> str:
 def _numbers_filled(source: str) -> str:
     local = "coalesce($, if(location_name IS NULL, NULL, median($) OVER (PARTITION BY location_name))) AS $"
     return f"""
-        SELECT * EXCLUDE (given_epoch) REPLACE (coalesce(given_epoch, floor(last_updated_epoch)::BIGINT) AS last_updated_epoch)
+        SELECT * EXCLUDE (given_epoch)
+            REPLACE (coalesce(given_epoch, floor(last_updated_epoch)::BIGINT) AS last_updated_epoch)
         FROM (
             SELECT * REPLACE ({each("coalesce($, median($) OVER ()) AS $", _NUMBERS)})
             FROM (SELECT last_updated_epoch AS given_epoch, * REPLACE ({each(local, _NUMBERS)}) FROM {source}))"""
 
 
 def _texts_filled(source: str) -> str:
-    top = "coalesce($, (SELECT $ FROM {table} other WHERE $ IS NOT NULL {also} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS $"
+    top = """coalesce($, (
+        SELECT $ FROM {table} other WHERE $ IS NOT NULL {also} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS $"""
     same_place = "AND other.location_name = named.location_name"
     return f"""
         WITH given AS MATERIALIZED (FROM {source}),
-        named AS MATERIALIZED (SELECT * REPLACE ({each(top.format(table="given", also=""), ["location_name"])}) FROM given),
+        named AS MATERIALIZED (SELECT * REPLACE ({each(top.format(table="given", also=""), ["location_name"])})
+            FROM given),
         local AS MATERIALIZED (SELECT * REPLACE ({each(top.format(table="named", also=same_place), _TEXTS)}) FROM named)
         SELECT * REPLACE ({each(top.format(table="local", also=""), _TEXTS)}) FROM local"""
 

@@ -18,7 +18,9 @@ from stationcast.sources.tables import read_table
 DEFAULTS = ServiceSettings()
 
 
-def _answer(questions: DataFrame, horizon: int, rows: DataFrame, trees: DataFrame, settings: ForecastSettings) -> DataFrame:
+def _answer(
+    questions: DataFrame, horizon: int, rows: DataFrame, trees: DataFrame, settings: ForecastSettings
+) -> DataFrame:
     """Forecast each asked location once, as far as any question needs, and cut that to each horizon."""
     panel = settings.panel.within(rows.columns)
     asked = daily.day_means(rows, panel).join(questions, panel.key, "semi")
@@ -29,7 +31,9 @@ def _answer(questions: DataFrame, horizon: int, rows: DataFrame, trees: DataFram
     )
 
 
-def serve(log: DataFrame, rows: DataFrame, trees: DataFrame, folder: str, settings: ServiceSettings = DEFAULTS) -> DataFrame:
+def serve(
+    log: DataFrame, rows: DataFrame, trees: DataFrame, folder: str, settings: ServiceSettings = DEFAULTS
+) -> DataFrame:
     """Answer a log's forecast requests from stored models, and record the ``refused_requests``.
 
     Results are saved by location and horizon, and only those not saved yet are computed.
@@ -49,7 +53,8 @@ def serve(log: DataFrame, rows: DataFrame, trees: DataFrame, folder: str, settin
     answered = lookup(wanted, saved.read(), question)
     reason = f"""CASE WHEN {key} IS NULL THEN 'no_location' WHEN NOT {allowed} THEN 'horizon_out_of_range'
         ELSE 'unknown_location_or_too_few_days' END AS reason"""
-    store.save(answered.where("last_day IS NULL").selectExpr("request_id", key, "horizon", reason), folder, "refused_requests")
+    refused = answered.where("last_day IS NULL").selectExpr("request_id", key, "horizon", reason)
+    store.save(refused, folder, "refused_requests")
     steps = forecast_steps(answered.where("last_day IS NOT NULL"), panel)
     return steps.select("request_id", "step", key, "day", quoted(f"forecast_{panel.target}"))
 

@@ -45,7 +45,8 @@ def blended_forecast(series: DataFrame, models: StoredModels, folder: str, setti
     """Store each location's ``weights``, then the ``forecast`` of the models' blend; return the latter."""
     series = daily.by_series(series, models.panel)
     weights = store.save(local_weights(series, models, settings.test_share), folder, "weights")
-    return store.save(forecast_steps(models.forecast(series, settings.horizon, weights), models.panel), folder, "forecast")
+    forecast = forecast_steps(models.forecast(series, settings.horizon, weights), models.panel)
+    return store.save(forecast, folder, "forecast")
 
 
 def timelines(series: DataFrame, forecast: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -82,13 +83,32 @@ def recursive_ensemble_forecast(
     return blended_forecast(materialize(series), models, output_folder(spark, out_dir, "forecast"), settings)
 
 
+def _blended_timelines(spark: SparkSession, data_dir: str, folder: str, settings: ForecastSettings) -> DataFrame:
+    series, models = series_and_models(spark, data_dir, settings.panel)
+    series = materialize(series)
+    return timelines(series, blended_forecast(series, models, folder, settings), settings)
+
+
 def forecast_csv_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForecastSettings = DEFAULTS
 ) -> DataFrame:
     """Each location's recent history and blended forecast, also written as one CSV file per location."""
     folder = output_folder(spark, out_dir, "export")
-    series, models = series_and_models(spark, data_dir, settings.panel)
-    series = materialize(series)
-    rows = store.save(timelines(series, blended_forecast(series, models, folder, settings), settings), folder, "timelines")
+    rows = store.save(_blended_timelines(spark, data_dir, folder, settings), folder, "timelines")
     export_timelines(rows, settings.panel, folder)
     return rows
+
+
+def forecast_chart_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForecastSettings = DEFAULTS
+) -> DataFrame:
+    """Each location's history and blended forecast as two lines that meet on the first forecast day."""
+    rows = _blended_timelines(spark, data_dir, output_folder(spark, out_dir, "forecast"), settings)
+    key, target = quoted(settings.panel.key), quoted(settings.panel.target)
+    past = f"if(type = 'historical', {target}, NULL)"
+    return rows.selectExpr(
+        key,
+        "date",
+        f"coalesce({past}, lag({past}) OVER (PARTITION BY {key} ORDER BY date)) AS historical",
+        f"if(type = 'forecast', {target}, NULL) AS forecast",
+    )

@@ -28,7 +28,9 @@ def forecast_metrics(spark: SparkSession, data_dir: str, panel: Panel = WEATHER)
     return scores.withColumnRenamed("days", "scored_days")
 
 
-def ensemble_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None, panel: Panel = WEATHER) -> DataFrame:
+def ensemble_weights(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, panel: Panel = WEATHER
+) -> DataFrame:
     """Each location's outside forecasters weighed by the inverse of their RMSE, stored for later blending."""
     weights = scoring.with_weights(forecast_metrics(spark, data_dir, panel), panel.key)
     weights = weights.select(quoted(panel.key), "model", "rmse", "weight")

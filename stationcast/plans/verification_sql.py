@@ -33,27 +33,32 @@ BEST_MODELS = f"""
         mae < best_mae - 1e-9 AS ensemble_wins, if(best_rmse < 1e-9, NULL, rmse / best_rmse) AS rmse_ratio
     FROM (
         SELECT location_name, model AS best_model, mae AS best_mae, min(rmse) OVER place AS best_rmse FROM ({METRICS})
-        WINDOW place AS (PARTITION BY location_name) QUALIFY row_number() OVER (place ORDER BY round(mae, 9), model) = 1)
+        WINDOW place AS (PARTITION BY location_name)
+        QUALIFY row_number() OVER (place ORDER BY round(mae, 9), model) = 1)
     JOIN (SELECT location_name, {ERRORS} FROM ({BLENDED_FORECASTS}) GROUP BY 1) USING (location_name)"""
 
 HOLDOUT_SCORES = f"""
     WITH days AS (
-        SELECT *, dense_rank() OVER (place ORDER BY target_day DESC) <= (count(DISTINCT target_day) OVER place + 4) // 5 AS late
+        SELECT *, dense_rank() OVER (place ORDER BY target_day DESC)
+            <= (count(DISTINCT target_day) OVER place + 4) // 5 AS late
         {SCORED_FORECASTS} WINDOW place AS (PARTITION BY location_name)),
     weights AS (
         SELECT location_name, model, {_WEIGHT}
         FROM (SELECT location_name, model, {ERRORS} FROM days WHERE NOT late GROUP BY 1, 2))
     SELECT location_name, count(*) AS holdout_days, {ERRORS}
-    FROM (SELECT location_name, target_day, {_BLEND} FROM days JOIN weights USING (location_name, model) WHERE late GROUP BY 1, 2)
+    FROM (SELECT location_name, target_day, {_BLEND}
+        FROM days JOIN weights USING (location_name, model) WHERE late GROUP BY 1, 2)
     GROUP BY 1"""
 
 _NAIVE = """
-    SELECT location_name, day, '$' AS model, temperature_celsius AS actual, temperature_celsius_$ AS predicted FROM days"""
+    SELECT location_name, day, '$' AS model, temperature_celsius AS actual, temperature_celsius_$ AS predicted
+    FROM days"""
 NAIVE_SCORES = f"""
     WITH days AS (FROM ({SPLIT_MATRIX}) WHERE split = 'test'),
     naive AS ({each(_NAIVE, ("lag_1", "lag_7", "roll_mean_3", "roll_mean_7"), " UNION ALL ")}),
     members AS (
-        SELECT *, {_WEIGHT} FROM (SELECT location_name, model, count(*) AS test_days, {_SCORES} FROM naive GROUP BY 1, 2))
+        SELECT *, {_WEIGHT}
+        FROM (SELECT location_name, model, count(*) AS test_days, {_SCORES} FROM naive GROUP BY 1, 2))
     FROM members UNION ALL
     SELECT location_name, 'ensemble', count(*), {_SCORES}, NULL
     FROM (SELECT location_name, day, {_BLEND} FROM naive JOIN members USING (location_name, model) GROUP BY 1, 2)

@@ -62,6 +62,8 @@ class IsolationSettings:
 
 @dataclass(frozen=True)
 class PreparationSettings:
+    """``extra_csv_fields`` declares further columns of raw CSV files, each as a name and a type."""
+
     panel: Panel = Panel(row_id="row_no", drivers=schemas.MAIN_VARIABLES[1:])
     epoch: str = "last_updated_epoch"
     outlier_columns: tuple[str, ...] = schemas.SENSORS
@@ -71,6 +73,7 @@ class PreparationSettings:
     isolation: IsolationSettings = IsolationSettings()
     drop_outliers: bool = False
     drop_short_history: bool = True
+    extra_csv_fields: tuple[tuple[str, str], ...] = ()
 
 
 @dataclass(frozen=True)

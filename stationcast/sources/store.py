@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.functions.columns import quoted
 from stationcast.operators.ordering import first_per_key
 from stationcast.session import run_together
 from stationcast.sources import files
@@ -27,12 +28,20 @@ VERSION = re.compile(r"(\d{8})-([\w.-]+)", re.ASCII)
 # After this many changes the table is written whole again, which keeps reading it cheap.
 COMPACT_AFTER = 64
 
+# Write options for rows of megabytes. Readers decode a whole row group of them, so groups are kept small.
+LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
+
 
 class Table:
     """A table at ``path``: its latest whole version and the changes added since.
 
-    With ``keys``, a change replaces the rows that have its keys. With ``lowest`` too, a key keeps
-    its row with the lowest value in that column, whenever that row arrived.
+    With ``keys``, which must be non-null and unique within a write, a change replaces the rows that
+    have its keys. With ``lowest`` too, a key keeps its row with the lowest value in that column.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), lowest: str | None = None):
@@ -45,7 +54,7 @@ class Table:
         for name in reversed(self._versions()):
             if self._is_complete(name):
                 current.append(f"{self.path}/{name}")
-                if _is_whole(name):
+                if VERSION.fullmatch(name)[2] == WHOLE:
                     break
         return current[::-1]
 
@@ -60,21 +69,20 @@ class Table:
         if len(parts) == 1 or not self.keys:
             return reduce(DataFrame.unionByName, parts)
 
-        columns = parts[0].columns
-        parts = [part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts)]
-        settled = []
-        if _is_whole(folders[0]):
-            # Only the keys that changed are regrouped; the bulk of the table is just filtered.
-            changed = reduce(DataFrame.unionByName, parts[1:]).select(*self.keys)
-            settled = [parts[0].join(changed, self.keys, "anti")]
-            parts[:1] = [parts[0].join(changed, self.keys, "semi")] if self.lowest else []
-        winners = first_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.lowest or "_age")
-        return reduce(DataFrame.unionByName, [*settled, winners]).select(*columns)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        # Only the keys that changed are regrouped; the bulk of the table is just filtered.
+        bulk, *later = (part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts))
+        changes = reduce(DataFrame.unionByName, later)
+        changed_keys = changes.select(*self.keys)
+        if self.lowest:
+            changes = changes.unionByName(bulk.join(changed_keys, self.keys, "semi"))
+        if self.lowest or len(later) > 1:
+            changes = first_per_key(changes, self.keys, self.lowest or "_age")
+        return bulk.join(changed_keys, self.keys, "anti").unionByName(changes).select(*map(quoted, parts[0].columns))
+
+    def replace(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
         self._schema = rows.schema
-        folder = self._write(rows.write.format("parquet").partitionBy(*partition_by), WHOLE)
+        folder = self._write(rows.write.format("parquet").options(**options or {}), WHOLE)
         return self._read(folder)
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -126,13 +134,9 @@ class Table:
         return self.spark.read.schema(self._schema).parquet(folder)
 
 
-def _is_whole(folder: str) -> bool:
-    return VERSION.fullmatch(folder.rpartition("/")[2])[2] == WHOLE
-
-
-def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Store rows as the table ``<folder>/<name>`` and return them as read back."""
-    return Table(rows.sparkSession, f"{folder}/{name}").replace(rows)
+    return Table(rows.sparkSession, f"{folder}/{name}").replace(rows, options)
 
 
 def save_all(folder: str, **tables: DataFrame) -> list[DataFrame]:

@@ -10,7 +10,8 @@ INGESTED_READINGS = f"""
 
 ALERTS = f"""
     SELECT DISTINCT row_no, column_name, location_name, value, lower_fence, upper_fence
-    FROM ({anomalies_sql.sensor_values("new_readings")}) JOIN ({anomalies_sql.fences_by("column_name")}) USING (column_name)
+    FROM ({anomalies_sql.sensor_values("new_readings")})
+    JOIN ({anomalies_sql.fences_by("column_name")}) USING (column_name)
     WHERE {anomalies_sql.IS_OUTSIDE}"""
 
 DAY_MEANS = features_sql.day_means("observations")

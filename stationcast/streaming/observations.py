@@ -71,7 +71,8 @@ class NextFeatures:
         # A copy of the latest reading stands where the next will; features never read their own row.
         extended = with_sql(tails, {"is_next": "explode(if(age = 1, array(false, true), array(false)))"})
         series = f"PARTITION BY {key} ORDER BY {time}, {row_id}, is_next"
-        tail = f"collect_list(struct({quoted_list(reading)})) OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"{series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        tail = f"collect_list(struct({quoted_list(reading)})) OVER ({earlier})"
         columns = lookback_columns(panel, series) | {"tail": tail}
         ready = with_sql(extended, columns).where("is_next").select(key, time, *map(quoted, columns))
         # Merging a batch twice would double its rows in the tails, so it is written under its number.
@@ -95,4 +96,5 @@ def stream_latest_readings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_window_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The features of each location's next reading after streaming the observations."""
-    return _caught_up(NextFeatures(spark, output_folder(spark, out_dir, "stream-features")), spark, data_dir).drop("tail")
+    job = NextFeatures(spark, output_folder(spark, out_dir, "stream-features"))
+    return _caught_up(job, spark, data_dir).drop("tail")

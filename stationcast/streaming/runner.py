@@ -17,7 +17,8 @@ REPLAY_BATCHES = 3
 def arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
     files.require(spark, path, "landing folder")
-    return non_finite_as_null(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return non_finite_as_null(reader.parquet(path))
 
 
 def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -67,7 +67,13 @@ def _measured(rng: random.Random, name: str | None) -> dict:
     special = {
         "No thermometer": {"temperature_celsius": None},
         "No hygrometer": {"humidity": NAN, "country": None, "condition_text": None},
-        "Stuck": {"temperature_celsius": 12.25, "humidity": 0.0, "pressure_mb": 13.0, "wind_kph": 0.0, "precip_mm": 0.0},
+        "Stuck": {
+            "temperature_celsius": 12.25,
+            "humidity": 0.0,
+            "pressure_mb": 13.0,
+            "wind_kph": 0.0,
+            "precip_mm": 0.0,
+        },
     }
     texts = {
         "location_name": name,
@@ -109,7 +115,23 @@ def _numbered(rows: list[dict], column: str) -> list[dict]:
 
 def _dump_lines() -> list[dict]:
     header = 'location_name,"Last_Updated",last_updated_epoch,air_quality_PM2.5,extra,LOCATION_NAME'
-    numbers = ["1", " -1.5e+3 ", "+.5", "5.", ".", "1e999", "Infinity", "nan", "NaN", '"NA"', '"2.5"', "1d", "0x1F", " ", "1\t"]
+    numbers = [
+        "1",
+        " -1.5e+3 ",
+        "+.5",
+        "5.",
+        ".",
+        "1e999",
+        "Infinity",
+        "nan",
+        "NaN",
+        '"NA"',
+        '"2.5"',
+        "1d",
+        "0x1F",
+        " ",
+        "1\t",
+    ]
     epochs = ["+7", " 8 ", "1.0", "1e3", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "null"]
     names = ['"a,b"', '"say ""hi"""', '""', '""""', " NA", 'a"b', '"a"b', '"open', ' "a"', f'"{"x," * 20000}"']
     contents = {
@@ -202,7 +224,11 @@ def write(folder: Path, like: Path) -> None:
     rng = random.Random(7)
     later = _raw_rows(rng, shift=-5)
     events = [
-        {"user_id": rng.choice([1, 2, None]), "ts": rng.choice([START + timedelta(days=day % 20)] * 9 + [None]), "value": value}
+        {
+            "user_id": rng.choice([1, 2, None]),
+            "ts": rng.choice([START + timedelta(days=day % 20)] * 9 + [None]),
+            "value": value,
+        }
         for day in range(40)
         for value in (rng.random(), rng.choice([NAN, float("inf"), float("-inf"), None]))
     ]

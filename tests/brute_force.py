@@ -67,7 +67,10 @@ def roll_forward(series: pd.DataFrame, steps: int, model) -> list[float]:
             row |= {f"{name}_lag_{lag}": values[-lag] if len(values) >= lag else math.nan for lag in (1, 7)}
             for width in (3, 7):
                 spread = np.std(values[-width:], ddof=1) if len(values) > 1 else 0.0
-                row |= {f"{name}_roll_mean_{width}": np.mean(values[-width:]), f"{name}_roll_std_{width}": np.nan_to_num(spread)}
+                row |= {
+                    f"{name}_roll_mean_{width}": np.mean(values[-width:]),
+                    f"{name}_roll_std_{width}": np.nan_to_num(spread),
+                }
         for name, value in (held | {TARGET: model(row)}).items():
             past[name].append(value)
     return past[TARGET][-steps:]
@@ -120,15 +123,22 @@ def best_split(x: np.ndarray, y: np.ndarray, min_leaf: int = 1, ridge: float = 0
         return values.sum() ** 2 / (len(values) + ridge)
 
     sides = (column <= cut for column in x.T for cut in np.unique(column))
-    options = [(fit(y[left]) + fit(y[~left]) - fit(y), left) for left in sides if min_leaf <= left.sum() <= len(y) - min_leaf]
+    options = [
+        (fit(y[left]) + fit(y[~left]) - fit(y), left) for left in sides if min_leaf <= left.sum() <= len(y) - min_leaf
+    ]
     return max(options, key=lambda option: option[0], default=(0.0, None))
 
 
-def tree_outputs(x: np.ndarray, y: np.ndarray, max_depth: int, max_leaves: int, min_leaf: int, ridge: float) -> np.ndarray:
+def tree_outputs(
+    x: np.ndarray, y: np.ndarray, max_depth: int, max_leaves: int, min_leaf: int, ridge: float
+) -> np.ndarray:
     """What a regression tree, grown best leaf first, predicts for its own training rows."""
     leaves = [(0, np.arange(len(y)))]
     while len(leaves) < max_leaves:
-        options = [best_split(x[rows], y[rows], min_leaf, ridge) if depth < max_depth else (0.0, None) for depth, rows in leaves]
+        options = [
+            best_split(x[rows], y[rows], min_leaf, ridge) if depth < max_depth else (0.0, None)
+            for depth, rows in leaves
+        ]
         best = int(np.argmax([gain for gain, _ in options]))
         gain, left = options[best]
         if gain <= 1e-12:

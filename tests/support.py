@@ -50,7 +50,9 @@ def sql(data_dir: str, query: str) -> pd.DataFrame:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in query:
                 columns = (
-                    f"if(isnan({field.name}), NULL, {field.name}) AS {field.name}" if pa.types.is_floating(field.type) else field.name
+                    f"if(isnan({field.name}), NULL, {field.name}) AS {field.name}"
+                    if pa.types.is_floating(field.type)
+                    else field.name
                     for field in pq.read_schema(path)
                 )
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(columns)} FROM '{path}'")

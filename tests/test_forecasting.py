@@ -61,7 +61,9 @@ def test_weights_ensemble_and_scores_follow_from_the_members(stored, days):
     np.testing.assert_allclose(scores.weight.dropna(), trust / trust.groupby(KEY).transform("sum"))
     blend = (found.weight * found.predicted).groupby([found[KEY], found.day]).sum()
     np.testing.assert_allclose(found.query("model == 'ensemble'").sort_values([KEY, "day"]).predicted, blend)
-    assert dict(scores[scores.is_best].index.to_list()) == dict(scores.mae.unstack()[[*MEMBERS, "ensemble"]].idxmin(axis=1))
+    assert dict(scores[scores.is_best].index.to_list()) == dict(
+        scores.mae.unstack()[[*MEMBERS, "ensemble"]].idxmin(axis=1)
+    )
 
 
 def test_failures_and_short_series_are_recorded(any_tables, stored):
@@ -98,17 +100,27 @@ def test_the_ensemble_forecast_feeds_the_kept_trees(any_tables, stored):
         brute_force.roll_forward(series.get_group(location), 30, lambda row: rows.append(row) or next(fed))
         x = pd.DataFrame(rows)[feature_names(Panel())].to_numpy()
         for fit in fits[fits.model.isin(TREE_MODELS)].itertuples():
-            np.testing.assert_allclose(wide[fit.model], Forest(fit.node_feature, fit.node_value, fit.node_cover).predict(x), atol=1e-8)
+            np.testing.assert_allclose(wide[fit.model], Forest.from_bytes(fit.trees).predict(x), atol=1e-8)
 
 
 def test_kept_models_are_explained_without_refitting(spark, folder, stored):
-    ranking = frame(explanation.explain_kept_models(spark, folder, ExplanationSettings("leafwise_boosting", shuffles=2)))
+    ranking = frame(
+        explanation.explain_kept_models(spark, folder, ExplanationSettings("leafwise_boosting", shuffles=2))
+    )
     assert (ranking.groupby(KEY).size() == 55).all()
     parts = stored("explanation/contributions")
     explained = parts[[KEY, "day"]].assign(predicted=parts.base_value + parts.contributions.map(sum))
     assert_same_rows(explained, stored("test_predictions").query("model == 'leafwise_boosting'")[list(explained)])
 
 
+def test_fitted_models_reveal_the_one_driver_that_matters(spark, small_tables, tmp_path):
+    rows = pd.read_parquet(f"{small_tables}/observations.parquet")
+    rows.assign(temperature_celsius=rows.wind_kph * 2).to_parquet(tmp_path / "observations.parquet")
+    ranking = frame(explanation.explain_fitted_models(spark, str(tmp_path), forecast=FEW_TREES))
+    busiest = ranking[ranking[KEY] == rows[KEY].value_counts().idxmax()].sort_values("combined_rank")
+    assert busiest.feature.iloc[0] == "wind_kph" and busiest.combined_score.iloc[1] < 0.1
+
+
 def member_rows(stored, model: str) -> pd.DataFrame:
     both = pd.concat([stored("test_predictions"), stored("forecast").rename(columns={FORECAST: "predicted"})])
     return both[both.model == model].dropna(subset="predicted")[[KEY, "day", "predicted"]]
@@ -160,7 +172,9 @@ def test_neither_other_locations_nor_test_days_nor_row_order_affect_a_fit(spark,
     trees = []
     for number, variant in enumerate(inputs):
         forecasting.run_forecast(variant, f"{tmp_path}/{number}", replace(FEW_TREES, members=TREE_MODELS))
-        trees.append(store.load(spark, f"{tmp_path}/{number}", "models").where(is_own).select("model", "node_value").collect())
+        trees.append(
+            store.load(spark, f"{tmp_path}/{number}", "models").where(is_own).select("model", "trees").collect()
+        )
     assert sorted(trees[0]) == sorted(trees[1]) and len(trees[0]) == 4
 
 
@@ -168,12 +182,14 @@ def test_a_holdout_job_takes_its_size_from_settings_and_keeps_its_models(spark,
     found = frame(forecasting.extra_trees_holdout(spark, awkward, out_dir, FEW_TREES))
     assert len(found) == (sql(awkward, features_sql.SPLIT_DAYS).split == "test").sum()
     for fit in store.load(spark, out_dir, "models").collect():
-        assert Forest(fit.node_feature, fit.node_value, fit.node_cover).tree_count == FEW_TREES.extra_trees.trees
+        assert Forest.from_bytes(fit.trees).tree_count == FEW_TREES.extra_trees.trees
 
 
 def test_the_world_is_forecast_like_a_location(spark, awkward):
     found = frame(forecasting.forecast_world(spark, awkward, settings=replace(FEW_TREES, horizon=9)))
-    assert len(found) == 7 * 9 and found.day.min() == sql(awkward, features_sql.WORLD_SERIES).day.max() + timedelta(days=1)
+    assert len(found) == 7 * 9 and found.day.min() == sql(
+        awkward, features_sql.WORLD_SERIES
+    ).day.max() + timedelta(days=1)
     members = found.query("model != 'ensemble' and step == 1")
     np.testing.assert_allclose(members.weight * (members.rmse + 1e-6), 1 / (1 / (members.rmse + 1e-6)).sum())
 
@@ -182,7 +198,9 @@ def test_the_band_covers_about_two_thirds_of_unseen_days(spark, sample_tables, t
     rows = pd.read_parquet(f"{sample_tables}/observations.parquet")
     cut = rows.groupby(KEY).last_updated.transform("max").dt.normalize() - pd.Timedelta(days=29)
     rows[rows.last_updated < cut].to_parquet(tmp_path / "observations.parquet", index=False)
-    band = frame(forecasting.forecast_uncertainty_band(spark, str(tmp_path), settings=FEW_TREES)).sort_values([KEY, "step"])
+    band = frame(
+        forecasting.forecast_uncertainty_band(spark, str(tmp_path), settings=FEW_TREES)
+    ).sort_values([KEY, "step"])
     assert band.groupby(KEY)["std"].is_monotonic_increasing.all()
     checked = band.merge(sql(sample_tables, features_sql.DAILY_SERIES))
     assert 0.55 < checked[TARGET].between(checked.band_low, checked.band_high).mean() < 0.85
@@ -191,13 +209,17 @@ def test_the_band_covers_about_two_thirds_of_unseen_days(spark, sample_tables, t
 @pytest.mark.parametrize("options", [PooledSettings(), PooledSettings(8, 0.3, max_depth=3)], ids=["one pass", "mllib"])
 def test_the_pooled_model_beats_yesterdays_temperature(spark, sample_tables, options):
     expected = sql(sample_tables, features_sql.SPLIT_MATRIX).query("split == 'test'")
-    found = frame(forecasting.pooled_model_holdout(spark, sample_tables, settings=replace(FEW_TREES, pooled=options))).merge(expected)
+    found = frame(
+        forecasting.pooled_model_holdout(spark, sample_tables, settings=replace(FEW_TREES, pooled=options))
+    ).merge(expected)
     assert len(found) == len(expected) and np.isfinite(found.predicted).all()
     assert ((found.actual - found.predicted) ** 2).mean() < ((found.actual - found[f"{TARGET}_lag_1"]) ** 2).mean()
 
 
 def test_one_pass_boosting_equals_boosting_row_by_row(spark):
-    rows = spark.range(3000, numPartitions=3).selectExpr("id", "array(double(id % 5), double(hash(id) % 4), id % 10 + 0D) AS features")
+    rows = spark.range(3000, numPartitions=3).selectExpr(
+        "id", "array(double(id % 5), double(hash(id) % 4), id % 10 + 0D) AS features"
+    )
     rows = rows.selectExpr("*", "features[0] * features[1] + abs(features[2] - 4) + hash(id, 1) / 2e9 AS label")
     trees = stumps.fit_stumps(rows, ["id"], PooledSettings(rounds=60), seed=1)
     found = frame(rows.selectExpr("*", f"{stumps.stump_prediction(trees)} AS predicted"))

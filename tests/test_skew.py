@@ -52,7 +52,9 @@ def test_group_quantiles_are_exact_for_hot_and_ordinary_keys(skewed):
     for row in found:
         group = groups.get_group(row.key)[columns]
         assert [row.row_count, *(stat.value_count for stat in row.stats)] == [len(group), *group.count()]
-        np.testing.assert_allclose(np.array([stat.quantiles for stat in row.stats], float), group.quantile(shares).T, rtol=1e-14)
+        np.testing.assert_allclose(
+            np.array([stat.quantiles for stat in row.stats], float), group.quantile(shares).T, rtol=1e-14
+        )
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, skewed):

@@ -30,9 +30,13 @@ def expected_forecasts(data_dir: str, steps: int, weights: dict[str, dict[str, f
     for location, series in sql(data_dir, features_sql.DAILY_SERIES).groupby(KEY):
         if shares := weights.get(location):
             values = brute_force.roll_forward(
-                series, steps, lambda row: sum(share * brute_force.predict(models[name], row) for name, share in shares.items())
+                series,
+                steps,
+                lambda row: sum(share * brute_force.predict(models[name], row) for name, share in shares.items()),
             )
-            rows += [(location, step, series.day.max() + timedelta(days=step), value) for step, value in enumerate(values, 1)]
+            rows += [
+                (location, step, series.day.max() + timedelta(days=step), value) for step, value in enumerate(values, 1)
+            ]
     return pd.DataFrame(rows, columns=[KEY, "step", "day", f"forecast_{TARGET}"])
 
 
@@ -41,7 +45,9 @@ def blended(any_tables) -> pd.DataFrame:
     models, weights = brute_force.stored_models(any_tables), {}
     for location, days in held_out_days(any_tables).groupby(KEY):
         rows = days.to_dict("records")
-        errors = {name: [row[TARGET] - brute_force.predict(trees, row) for row in rows] for name, trees in models.items()}
+        errors = {
+            name: [row[TARGET] - brute_force.predict(trees, row) for row in rows] for name, trees in models.items()
+        }
         trust = 1 / (np.sqrt((pd.DataFrame(errors) ** 2).mean()) + 1e-6)
         weights[location] = dict(trust / trust.sum())
     return expected_forecasts(any_tables, 90, weights)
@@ -53,7 +59,9 @@ def effects(spark, any_tables) -> pd.DataFrame:
 
 
 def mean_effects(effects: pd.DataFrame) -> pd.DataFrame:
-    return effects.assign(mean_abs_shap=effects.shap_value.abs()).groupby([KEY, "feature"], as_index=False).mean_abs_shap.mean()
+    return effects.assign(
+        mean_abs_shap=effects.shap_value.abs()
+    ).groupby([KEY, "feature"], as_index=False).mean_abs_shap.mean()
 
 
 def ranks(table: pd.DataFrame, score: str, method: str = "min") -> pd.Series:
@@ -91,7 +99,9 @@ def test_exported_files_hold_each_location_in_order_under_a_recoverable_name(spa
     expected = days.assign(date=days.day.astype(str))[[KEY, "date", "type", TARGET]]
     assert_same_rows(frame(stored_forecasts.forecast_csv_export(spark, any_tables, out_dir)), expected)
 
-    index = pd.concat(pd.read_csv(path, na_filter=False) for path in Path(out_dir).glob("forecast_csv_locations/*/*.csv"))
+    index = pd.concat(
+        pd.read_csv(path, na_filter=False) for path in Path(out_dir).glob("forecast_csv_locations/*/*.csv")
+    )
     assert sorted(index[KEY]) == sorted(set(expected[KEY]))
     for folder, location in zip(index.location, index[KEY]):
         (path,) = Path(out_dir).glob(f"forecast_csv/*/location={folder}/*.csv")
@@ -100,8 +110,17 @@ def test_exported_files_hold_each_location_in_order_under_a_recoverable_name(spa
         assert written[TARGET].equals(written[TARGET].round(3))
 
 
+def test_the_chart_lines_meet_on_the_first_forecast_day(spark, any_tables, blended):
+    points = frame(stored_forecasts.forecast_chart_points(spark, any_tables)).sort_values([KEY, "date"])
+    np.testing.assert_allclose(points.forecast.dropna(), blended.query("step <= 30")[f"forecast_{TARGET}"])
+    last = sql(any_tables, features_sql.SPLIT_DAYS).sort_values("day").groupby(KEY)[TARGET].last()
+    np.testing.assert_allclose(points.dropna().historical, last, atol=1e-9)
+
+
 def test_requests_are_answered_refused_and_reused(spark, any_tables, blended, out_dir):
-    log = pd.read_parquet(f"{any_tables}/service_requests.parquet").query("endpoint == 'forecast'").fillna({"horizon": 30})
+    log = pd.read_parquet(
+        f"{any_tables}/service_requests.parquet"
+    ).query("endpoint == 'forecast'").fillna({"horizon": 30})
     answers = log.query("7 <= horizon <= 90").merge(blended, on=KEY).query("step <= horizon")
     expected = answers[["request_id", "step", KEY, "day", f"forecast_{TARGET}"]]
     for _ in range(2):
@@ -121,12 +140,16 @@ def test_shapley_values_equal_their_definition(spark, awkward):
             base = brute_force.predict(trees, day) - sum(values.values())
             rows += [(day[KEY], model, day["day"], name, day[name], values.get(name, 0.0), base) for name in FEATURES]
     expected = pd.DataFrame(rows, columns=[KEY, "model", "day", "feature", "feature_value", "shap_value", "base_value"])
-    assert_same_rows(frame(explanation.shapley_values(spark, awkward)), expected[expected.model == MODEL].drop(columns="model"))
+    assert_same_rows(
+        frame(explanation.shapley_values(spark, awkward)), expected[expected.model == MODEL].drop(columns="model")
+    )
 
     found = frame(explanation.shapley_importance(spark, awkward))
     for model, own in expected.groupby("model"):
         means = mean_effects(own)
-        assert_same_rows(found[found.model == model].drop(columns="model"), means.assign(shap_rank=ranks(means, "mean_abs_shap")))
+        assert_same_rows(
+            found[found.model == model].drop(columns="model"), means.assign(shap_rank=ranks(means, "mean_abs_shap"))
+        )
 
 
 def test_shapley_values_add_up_to_the_prediction(any_tables, effects):
@@ -162,7 +185,9 @@ def test_the_strongest_interaction_is_found_and_used_by_default(spark, any_table
         for start in range(0, len(wide), size):
             values, effect = wide.feature_value[start : start + size], wide.shap_value[main][start : start + size]
             for name in scores.index if effect.nunique() > 1 else ():
-                scores[name] += abs(np.corrcoef(values[name], effect)[0, 1]) if np.ptp(values[name].to_numpy()) > 0 else 0
+                scores[name] += abs(
+                    np.corrcoef(values[name], effect)[0, 1]
+                ) if np.ptp(values[name].to_numpy()) > 0 else 0
         rows.append((location, (scores >= scores.max() - 1e-6).idxmax() if scores.max() else None, scores.max()))
     expected = pd.DataFrame(rows, columns=[KEY, "interaction_feature", "score"])
     assert_same_rows(frame(explanation.strongest_interaction_feature(spark, any_tables)), expected, tolerance=1e-7)
@@ -187,18 +212,30 @@ def test_the_ranking_follows_from_both_scores_and_is_exported(spark, any_tables,
     assert not shuffles.merge(constant).query("constant")[["importance_mean", "importance_std"]].to_numpy().any()
 
     scores = mean_effects(effects).merge(shuffles.rename(columns={"importance_mean": "permutation_importance"}))
-    for name, score in {"shap": scores.mean_abs_shap, "permutation": scores.permutation_importance.clip(lower=0)}.items():
+    for name, score in {
+        "shap": scores.mean_abs_shap,
+        "permutation": scores.permutation_importance.clip(lower=0),
+    }.items():
         scores[f"normalized_{name}"] = (score / score.groupby(scores[KEY]).transform("max")).fillna(0)
     scores["combined_score"] = (scores.normalized_shap + scores.normalized_permutation) / 2
-    for name, score in {"shap": "mean_abs_shap", "permutation": "permutation_importance", "combined": "combined_score"}.items():
+    for name, score in {
+        "shap": "mean_abs_shap",
+        "permutation": "permutation_importance",
+        "combined": "combined_score",
+    }.items():
         scores[f"{name}_rank"] = ranks(scores, score).astype(int)
     found = frame(explanation.explain_stored_model(spark, any_tables, out_dir))
     assert_same_rows(found, scores[list(found)])
 
-    exported = pd.concat(pd.read_csv(path, na_filter=False) for path in Path(out_dir).glob("feature_ranking_csv/*/*.csv"))
+    exported = pd.concat(
+        pd.read_csv(path, na_filter=False) for path in Path(out_dir).glob("feature_ranking_csv/*/*.csv")
+    )
     assert_same_rows(exported.drop(columns="model"), found)
     assert exported.groupby(KEY).combined_rank.is_monotonic_increasing.all()
-    sizes = {name: store.load(spark, out_dir, name).count() for name in ("summary_points", "dependence_points", "importance_bars")}
+    sizes = {
+        name: store.load(spark, out_dir, name).count()
+        for name in ("summary_points", "dependence_points", "importance_bars")
+    }
     assert list(sizes.values()) == [len(effects) // 55 * 15, len(effects) // 55 * 2, len(found) // 55 * 15]
 
     leading = scores.sort_values(["combined_rank", "feature"]).groupby(KEY).head(25)
