@@ -43,6 +43,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if _fits_broadcast(table) else "merge")
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that a batch can match on a column that grows with time; the scan skips the rest."""
+    value = F.col(quoted(column))
+    return stored.where(value.between(*batch.select(F.min(value), F.max(value)).first()))
+
+
 def lookup(
     rows: DataFrame,
     facts: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from stationcast.functions.columns import aggregate, array_literal, literal
+from stationcast.functions.columns import aggregate, literal
 from stationcast.operators.ordering import random_sample
 from stationcast.operators.tasks import to_lists, to_matrix
 from stationcast.settings import PooledSettings
@@ -29,7 +29,9 @@ LABEL_STEP = 2.0**-20
 
 def _bin_edges(rows: DataFrame, row_key: Sequence[str], seed: int) -> np.ndarray:
     values = random_sample(rows, row_key, EDGE_SAMPLE_ROWS, seed).selectExpr("posexplode(features) AS (slot, value)")
-    edges = aggregate(values, ["slot"], {"edges": f"percentile(value, {array_literal(np.arange(1, BINS) / BINS)})"})
+    ordered = aggregate(values, ["slot"], {"sorted": "sort_array(collect_list(value))"})
+    picked = f"transform(sequence(1, {BINS - 1}), bin -> sorted[int(bin * size(sorted) / {BINS})])"
+    edges = ordered.selectExpr("slot", f"{picked} AS edges")
     # An edge lies just above a value that occurs, so rounding noise can't move that value across it.
     return to_matrix(edges.toArrow().sort_by("slot")["edges"]) + 1e-9
 

@@ -59,7 +59,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str, settings: ForecastSett
     panel = replace(settings.panel, drivers=())
     series = daily.resample(read_table(spark, data_dir, "observations"), panel)
     models = [*(f"lag_{lag}" for lag in panel.lags), *(f"roll_mean_{width}" for width in panel.windows)]
-    names = {panel.target: "actual", **{f"{panel.target}_{model}": model for model in models}}
-    days = daily.held_out_features(series, panel, settings.test_share).withColumnsRenamed(names)
-    predictions = days.unpivot([quoted(panel.key), "day", "actual"], models, "model", "predicted")
-    return scoring.compare_models(daily.by_series(predictions, panel), panel.key, models).drop("is_best")
+    guesses = ", ".join(f"'{model}', {quoted(panel.target + '_' + model)}" for model in models)
+    predictions = daily.held_out_features(series, panel, settings.test_share).selectExpr(
+        quoted(panel.key), "day", f"{quoted(panel.target)} AS actual", f"explode(map({guesses})) AS (model, predicted)"
+    )
+    return scoring.compare_models(predictions, panel.key, models).drop("is_best")

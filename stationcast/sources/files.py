@@ -34,6 +34,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, resolved = _resolve(spark, path)
+    return system.getContentSummary(resolved).getLength()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
     context = spark.sparkContext

@@ -23,10 +23,11 @@ from stationcast.session import run_together
 from stationcast.sources import files
 
 WHOLE = "whole"
-VERSION = re.compile(r"(\d{8})-([\w.-]+)", re.ASCII)
+# A folder holds the whole table, one change, or all changes since an earlier folder's number.
+VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|change(-[\w.-]+)?|since-(?P<since>\d{8}))", re.ASCII)
 
-# After this many changes the table is written whole again, which keeps reading it cheap.
-COMPACT_AFTER = 64
+# With more folders than this, the latest are combined, which keeps reading cheap.
+COMPACT_AFTER = 32
 
 # Write options for rows of megabytes. Readers decode a whole row group of them, so groups are kept small.
 LARGE_ROWS = {
@@ -49,13 +50,12 @@ class Table:
         self._schema: StructType | None = None
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Older ones may be cleared away."""
-        current = []
-        for name in reversed(self._versions()):
-            if self._is_complete(name):
-                current.append(f"{self.path}/{name}")
-                if VERSION.fullmatch(name)[2] == WHOLE:
-                    break
+        """The folders that make up the table now, oldest first. Others may be cleared away."""
+        current, replaced_from = [], None
+        for version in reversed(self._versions()):
+            if (replaced_from is None or version["number"] < replaced_from) and self._is_complete(version):
+                current.append(f"{self.path}/{version[0]}")
+                replaced_from = "" if version["kind"] == WHOLE else version["since"]
         return current[::-1]
 
     def exists(self) -> bool:
@@ -65,19 +65,7 @@ class Table:
         folders = self.folders()
         if not folders:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        parts = [self._read(folder) for folder in folders]
-        if len(parts) == 1 or not self.keys:
-            return reduce(DataFrame.unionByName, parts)
-
-        # Only the keys that changed are regrouped; the bulk of the table is just filtered.
-        bulk, *later = (part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts))
-        changes = reduce(DataFrame.unionByName, later)
-        changed_keys = changes.select(*self.keys)
-        if self.lowest:
-            changes = changes.unionByName(bulk.join(changed_keys, self.keys, "semi"))
-        if self.lowest or len(later) > 1:
-            changes = first_per_key(changes, self.keys, self.lowest or "_age")
-        return bulk.join(changed_keys, self.keys, "anti").unionByName(changes).select(*map(quoted, parts[0].columns))
+        return self._combined(folders)
 
     def replace(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
@@ -94,15 +82,15 @@ class Table:
             return earlier
         self._schema = rows.schema
         folder = self._write(rows.write.format("parquet"), "change" if label is None else f"change-{label}")
-        if len(self.folders()) > COMPACT_AFTER:
-            self.compact()
+        if len(folders := self.folders()) > COMPACT_AFTER:
+            self._combine_latest(folders)
         return self._read(folder)
 
     def added(self, label: str) -> DataFrame | None:
         """The rows that were added under a label, or None if that hasn't happened yet."""
-        for name in self._versions():
-            if VERSION.fullmatch(name)[2] == f"change-{label}" and self._is_complete(name):
-                return self._read(f"{self.path}/{name}")
+        for version in self._versions():
+            if version["kind"] == f"change-{label}" and self._is_complete(version):
+                return self._read(f"{self.path}/{version[0]}")
         return None
 
     def compact(self) -> DataFrame:
@@ -114,14 +102,37 @@ class Table:
         options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         return self._write(rows.write.format("csv").options(**options).partitionBy(*partition_by), WHOLE)
 
-    def _versions(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.path) if VERSION.fullmatch(name)]
+    def _combined(self, folders: list[str]) -> DataFrame:
+        parts = [self._read(folder) for folder in folders]
+        if len(parts) == 1 or not self.keys:
+            return reduce(DataFrame.unionByName, parts)
+
+        # Only the keys that changed are regrouped; the bulk of the table is just filtered.
+        bulk, *later = (part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts))
+        changes = reduce(DataFrame.unionByName, later)
+        changed_keys = changes.select(*self.keys)
+        if self.lowest:
+            changes = changes.unionByName(bulk.join(changed_keys, self.keys, "semi"))
+        if self.lowest or len(later) > 1:
+            changes = first_per_key(changes, self.keys, self.lowest or "_age")
+        return bulk.join(changed_keys, self.keys, "anti").unionByName(changes).select(*map(quoted, parts[0].columns))
+
+    def _combine_latest(self, folders: list[str]) -> None:
+        """A large folder is rewritten only once the later ones have grown as large, so small changes stay cheap."""
+        sizes, first = [files.size(self.spark, folder) for folder in folders], len(folders) // 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        since = VERSION.fullmatch(folders[first].rpartition("/")[2])["number"]
+        self._write(self._combined(folders[first:]).write.format("parquet"), f"since-{since}")
+
+    def _versions(self) -> list[re.Match]:
+        return [version for name in files.children(self.spark, self.path) if (version := VERSION.fullmatch(name))]
 
-    def _is_complete(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
+    def _is_complete(self, version: re.Match) -> bool:
+        return files.exists(self.spark, f"{self.path}/{version[0]}/_SUCCESS")
 
     def _write(self, writer: DataFrameWriter, kind: str) -> str:
-        latest = max((int(VERSION.fullmatch(name)[1]) for name in self._versions()), default=0)
+        latest = max((int(version["number"]) for version in self._versions()), default=0)
         name = f"{latest + 1:08d}-{kind}"
         if not VERSION.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {kind!r}")
@@ -151,6 +162,6 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fingerprint(inputs: Sequence[DataFrame], *question: object) -> str:
-    """A folder name for a saved answer. It changes with the question and with the files that it is about."""
+    """A folder name for a saved answer. It changes with the question and with the names of the input files."""
     described = repr([question, [sorted(table.inputFiles()) for table in inputs]])
     return hashlib.sha256(described.encode()).hexdigest()[:32]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast import schemas
 from stationcast.functions.columns import aggregate, quoted
+from stationcast.operators.joins import within_range_of
 from stationcast.operators.scoring import latest_forecasts, observed_days
 from stationcast.settings import Panel
 from stationcast.sources.files import materialize, output_folder
@@ -33,7 +34,8 @@ class ForecastErrors:
             errors = revised.join(truth, [key, "day"], "left")
             changed = self.errors.add(errors.selectExpr(quoted(key), "model", "day", "actual - predicted AS error"))
             # Touched days are summed afresh: subtracting a withdrawn error would leave rounding behind.
-            touched = self.errors.read().join(changed.select(*self.table.keys).distinct(), self.table.keys, "semi")
+            nearby = within_range_of(self.errors.read(), changed, "day")
+            touched = nearby.join(changed.select(*self.table.keys).distinct(), self.table.keys, "semi")
             self.table.add(aggregate(touched, self.table.keys, SUMMARY))
 
         return for_each_batch(latest_forecasts(forecasts, self.panel), self.folder, update, every)

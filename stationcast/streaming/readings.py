@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast import schemas
 from stationcast.functions.columns import present
 from stationcast.operators import fences
 from stationcast.operators.cleaning import keyed_and_refused
+from stationcast.operators.joins import within_range_of
 from stationcast.operators.ordering import first_per_key
 from stationcast.session import run_together
 from stationcast.settings import PreparationSettings
@@ -63,9 +63,7 @@ class Alerts:
     def _append_new(self, batch: DataFrame, _: int) -> None:
         row_id, alerts = self.settings.panel.row_id, batch.distinct()
         if self.table.exists():
-            # Row numbers grow with time, so the batch's range lets the scan skip most stored alerts.
-            first, last = batch.select(F.min(row_id), F.max(row_id)).first()
-            alerts = alerts.join(self.table.read().where(F.col(row_id).between(first, last)), row_id, "anti")
+            alerts = alerts.join(within_range_of(self.table.read(), batch, row_id), row_id, "anti")
         self.table.add(alerts)
 
 
