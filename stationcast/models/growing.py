@@ -65,7 +65,8 @@ def best_splits(x: np.ndarray, rng: np.random.Generator, min_leaf: int = 1, ridg
         np.abs(contrast, out=contrast)
         contrast.ravel()[:-1] *= keys.ravel()[1:] != keys.ravel()[:-1]
 
-        gains = np.maximum.reduce(contrast) ** 2.0 * (inverse_weight[left] + inverse_weight[sizes.repeat(sizes) - left])
+        right = sizes.repeat(sizes) - left
+        gains = np.maximum.reduce(contrast) ** 2.0 * (inverse_weight[left] + inverse_weight[right])
         gain = np.maximum.reduceat(gains, starts)
         (winners,) = (gains == gain.repeat(sizes)).nonzero()
         cut = winners[winners.searchsorted(starts)]
@@ -79,7 +80,10 @@ def best_splits(x: np.ndarray, rng: np.random.Generator, min_leaf: int = 1, ridg
 
 
 def random_splits(x: np.ndarray, rng: np.random.Generator) -> Splitter:
-    """Draw one threshold per feature and take the one that lowers the squared error most."""
+    """Draw one threshold per feature and take the one that lowers the squared error most.
+
+    The values in ``x`` must be exact in single precision.
+    """
     narrow = x.astype(np.float32)
 
     def split(_: np.ndarray, level: Level):
@@ -99,7 +103,8 @@ def random_splits(x: np.ndarray, rng: np.random.Generator) -> Splitter:
             goes_left = (values <= cuts).astype(np.float32).transpose(1, 0, 2)
             count, total = (np.stack([real.T, (real * centred[places]).T], axis=1) @ goes_left).transpose(1, 0, 2)
             pairs = count * (size[:, None].astype(np.float32) - count)
-            gains = (total**2 + 1) / np.maximum(pairs, 1) * (pairs > 0) * (1 + 1e-4 * draws)
+            # In small nodes many features split alike; another feature's draw breaks those ties without bias.
+            gains = (total**2 + 1) / np.maximum(pairs, 1) * (pairs > 0) * (1 + 1e-4 * np.roll(draws, 1, axis=1))
             chosen = np.arange(len(nodes)), gains.argmax(axis=1)
             feature[nodes], threshold[nodes], gain[nodes] = chosen[1], cuts[chosen], gains[chosen]
         return feature, threshold, gain
@@ -158,27 +163,23 @@ def grow(
 
         feature, threshold, gain = splitter(whole, Level(rows, target, starts, sizes))
         if not (divided := gain > 0).all():
-            rows = rows[divided.repeat(sizes)]
-            nodes, sizes, feature, threshold, gain = (
-                part[divided] for part in (nodes, sizes, feature, threshold, gain)
-            )
+            rows, sizes = rows[divided.repeat(sizes)], sizes[divided]
+            nodes, feature, threshold, gain = (part[divided] for part in (nodes, feature, threshold, gain))
         splits.append((nodes, feature, threshold, gain))
-        child = np.arange(0, 2 * len(sizes), 2).repeat(sizes) + (
-            x[rows, feature.repeat(sizes)] > threshold.repeat(sizes)
-        )
+        goes_right = x[rows, feature.repeat(sizes)] > threshold.repeat(sizes)
+        child = np.arange(0, 2 * len(sizes), 2).repeat(sizes) + goes_right
         rows, sizes = rows[child.argsort(kind="stable")], np.bincount(child)
 
     depth = np.arange(len(covers)).repeat([len(level) for level in covers])
-    tree = Nodes(
-        depth, np.full(len(depth), LEAF), 0.0 * depth, np.concatenate(outputs), np.concatenate(covers), 0.0 * depth
-    )
+    feature, threshold, gain = np.full(len(depth), LEAF), np.zeros(len(depth)), np.zeros(len(depth))
     if splits:
         nodes, *found = map(np.concatenate, zip(*splits))
-        tree.feature[nodes], tree.threshold[nodes], tree.gain[nodes] = found
-    return tree, fitted
+        feature[nodes], threshold[nodes], gain[nodes] = found
+    return Nodes(depth, feature, threshold, np.concatenate(outputs), np.concatenate(covers), gain), fitted
 
 
 def _separate(trees: Nodes) -> Iterator[Nodes]:
+    """Each root's own tree, out of trees that were grown side by side."""
     levels, start = [np.flatnonzero(trees.depth == 0)], 0
     while width := len(levels[-1]):
         levels.append(levels[-1][trees.feature[start : start + width] != LEAF].repeat(2))
@@ -227,7 +228,8 @@ def fit_boosting(
     """
     x = np.vstack([part for part, _ in series])
     spans = np.split(np.arange(len(x)), np.cumsum([len(y) for _, y in series])[:-1])
-    limits = settings.min_leaf_rows, settings.ridge
+    # A tree can't be deeper than it has leaves.
+    max_depth, limits = settings.max_depth or settings.max_leaves, (settings.min_leaf_rows, settings.ridge)
     splitter = best_splits(x, np.random.default_rng(seed), *limits)
     means, fitted = grow(x, [y for _, y in series], spans, splitter, max_depth=0)
     models, residuals = [[mean] for mean in _separate(means)], [y - fitted[span] for (_, y), span in zip(series, spans)]
@@ -236,9 +238,7 @@ def fit_boosting(
         # A series whose root couldn't be split has nothing more to learn.
         if not (learning := [number for number in learning if len(models[number]) > done]):
             break
-        trees, fitted = grow(
-            x, residuals, [spans[number] for number in learning], splitter, settings.max_depth, *limits
-        )
+        trees, fitted = grow(x, residuals, [spans[number] for number in learning], splitter, max_depth, *limits)
         for number, tree in zip(learning, _separate(trees)):
             if settings.max_leaves and len(tree.feature) >= 2 * settings.max_leaves:
                 tree = best_leaves_first(tree, settings.max_leaves)

@@ -15,6 +15,7 @@ from stationcast.functions.columns import aggregate, quoted, with_sql
 from stationcast.functions.lookback import by_day, daily_feature_columns, feature_names
 from stationcast.session import task_count
 from stationcast.settings import Panel
+from stationcast.sources.files import materialize
 
 WORLD = "world"
 WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -23,11 +24,6 @@ WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 RELIABLE_DAYS = 100
 
 
-def as_world(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Treat all readings, unnamed ones included, as one location."""
-    return rows.withColumn(panel.key, F.lit(WORLD))
-
-
 def day_means(rows: DataFrame, panel: Panel) -> DataFrame:
     """``reading_count`` and each variable's mean per location and observed ``day``. Works on streams too."""
     variables = panel.within(rows.columns).variables
@@ -70,6 +66,11 @@ def resample(rows: DataFrame, panel: Panel) -> DataFrame:
     return fill_days(day_means(rows, panel), panel)
 
 
+def resample_world(rows: DataFrame, panel: Panel) -> DataFrame:
+    """``resample`` with all readings, unnamed ones included, as one location."""
+    return fill_days(materialize(day_means(rows.withColumn(panel.key, F.lit(WORLD)), panel)), panel)
+
+
 def with_features(daily: DataFrame, panel: Panel) -> DataFrame:
     """Add lag, rolling and calendar features to a gap-free daily series, in one window pass."""
     return with_sql(daily.drop("reading_count"), daily_feature_columns(panel.within(daily.columns)))

@@ -43,22 +43,20 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     sort_keys = [*map(quoted, by), quoted(order)]
     ranged = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     # Range bounds are sampled, so they are fixed on storage before two branches rely on them.
-    ranged = materialize(
-        with_sql(ranged, {"_run": "spark_partition_id()", "_counter": "monotonically_increasing_id()"})
-    )
-    placed = ranged.join(F.broadcast(run_offsets(ranged, by)), [*by, "_run"])
-    return with_sql(placed, {"position": "_counter + _offset"}).drop("_run", "_counter", "_offset")
+    counters = {"_run": "spark_partition_id()", "_counter": "monotonically_increasing_id()"}
+    ranged = materialize(with_sql(ranged, {"_group": f"struct({quoted_list(by) or 0})", **counters}))
+    placed = ranged.join(F.broadcast(run_offsets(ranged, "_group")), ["_group", "_run"])
+    return with_sql(placed, {"position": "_counter + _offset"}).drop("_group", "_offset", *counters)
 
 
-def run_offsets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def run_offsets(rows: DataFrame, group: str) -> DataFrame:
     """What to add to ``_counter``, which is consecutive within a ``_run``, to count through a group from 0."""
-    group = f"PARTITION BY {quoted_list(by) or 'true'}"
-    runs = aggregate(rows, [*by, "_run"], {"_rows": "count(*)", "_start": "min(_counter)"})
+    runs = aggregate(rows, [group, "_run"], {"_rows": "count(*)", "_start": "min(_counter)"})
     return runs.selectExpr(
-        *map(quoted, by),
+        group,
         "_run",
-        f"sum(_rows) OVER ({group} ORDER BY _run) - _rows - _start AS _offset",
-        f"sum(_rows) OVER ({group}) AS group_size",
+        f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _run) - _rows - _start AS _offset",
+        f"sum(_rows) OVER (PARTITION BY {group}) AS group_size",
     )
 
 

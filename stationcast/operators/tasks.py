@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from stationcast.functions.columns import quoted
+from stationcast.sources import files
 
 Columns = Mapping[str, Any]
 
+# The usual size of a Parquet row group, which is the least that a scan can hand to one task.
+SPLIT_BYTES = 128 << 20
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix; nulls become NaN."""
@@ -89,6 +94,7 @@ def map_group_pairs(
 
 def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a table that is stored in a few small files before costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    few_files = 0 < len(scan.inputFiles()) < cores
-    return scan.repartition(cores, quoted(row_id)) if few_files and scan.rdd.getNumPartitions() <= cores else scan
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(paths) < cores and sum(files.size(spark, unquote(path)) for path in paths) < cores * SPLIT_BYTES
+    return scan.repartition(cores, quoted(row_id)) if is_small else scan

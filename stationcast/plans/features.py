@@ -51,7 +51,7 @@ def daily_series(spark: SparkSession, data_dir: str, panel: Panel = WEATHER) ->
 
 def world_daily_series(spark: SparkSession, data_dir: str, panel: Panel = WEATHER) -> DataFrame:
     """One gap-free series of daily means over all observations, in which busy locations weigh more."""
-    return daily.resample(daily.as_world(read_table(spark, data_dir, "observations"), panel), panel).drop(panel.key)
+    return daily.resample_world(read_table(spark, data_dir, "observations"), panel).drop(panel.key)
 
 
 def daily_feature_matrix(spark: SparkSession, data_dir: str, panel: Panel = WEATHER) -> DataFrame:

@@ -53,12 +53,17 @@ def evaluate(
 
 
 def run_forecast(rows: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> ForecastRun:
-    """The whole job on readings with a parsed time: resample, ``evaluate``, and forecast every location.
+    """The whole forecasting job for every location in readings that have a parsed time."""
+    return forecast_series(daily.resample(rows, settings.panel), folder, settings)
+
+
+def forecast_series(series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> ForecastRun:
+    """``evaluate`` the members on daily series, then forecast with them.
 
     Also stores the ``daily_series``, the ``forecast`` and the locations ``left_out`` as too short.
     """
     panel = settings.panel
-    series = store.save(daily.resample(rows, panel), folder, "daily_series")
+    series = store.save(series, folder, "daily_series")
     members, _, scores = evaluate(daily.by_series(series, panel), folder, settings)
     columns = map(quoted, [panel.key, "day", "model", "step", "weight", f"forecast_{panel.target}"])
     forecast, _ = store.save_all(
@@ -179,8 +184,8 @@ def forecast_world(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForecastSettings = DEFAULTS
 ) -> DataFrame:
     """The same forecast for the world's daily average, with each model's test RMSE."""
-    world = daily.as_world(read_table(spark, data_dir, "observations"), settings.panel)
-    run = run_forecast(world, output_folder(spark, out_dir, "forecast"), settings)
+    world = daily.resample_world(read_table(spark, data_dir, "observations"), settings.panel)
+    run = forecast_series(world, output_folder(spark, out_dir, "forecast"), settings)
     forecast = run.forecast.drop(settings.panel.key)
     return forecast.join(run.scores.select("model", "rmse"), "model").select(*map(quoted, forecast.columns), "rmse")
 

@@ -17,7 +17,7 @@ DEFAULTS = PreparationSettings()
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each column is missing, to judge whether filling it is reasonable."""
+    """How much of each column is missing, to tell whether filling it is reasonable."""
     return profiling.missing_values(read_table(spark, data_dir, "readings"))
 
 

@@ -15,11 +15,18 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 def start_session(name: str = "stationcast") -> SparkSession:
     """The session of the command line; master, memory and shared folder come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    defaults = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

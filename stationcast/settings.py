@@ -185,7 +185,7 @@ class Paths:
 
     @classmethod
     def under(cls, folder: str, raw: str | None = None) -> Paths:
-        return cls(raw, f"{folder}/processed", f"{folder}/results")
+        return cls(raw, f"{folder.rstrip('/')}/processed", f"{folder.rstrip('/')}/results")
 
 
 @dataclass(frozen=True)
@@ -200,6 +200,7 @@ AnySettings = TypeVar("AnySettings")
 
 def override(settings: AnySettings, changes: Mapping[str, Any]) -> AnySettings:
     """Apply a nested mapping, such as a parsed JSON file, to a settings object."""
+    _require(isinstance(changes, Mapping), f"{type(settings).__name__} must be given as a mapping, not {changes!r}")
     known = {field.name for field in fields(settings)}
     _require(set(changes) <= known, f"unknown {type(settings).__name__} entries: {sorted(set(changes) - known)}")
 

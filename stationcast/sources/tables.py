@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from stationcast.functions.columns import non_finite_as_null
+from stationcast.functions.columns import non_finite_as_null, quoted
 from stationcast.sources import files
 
 
@@ -18,6 +19,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return non_finite_as_null(spark.read.parquet(path))
 
 
+def read_processed_csv(spark: SparkSession, path: str, time: str = "last_updated") -> DataFrame:
+    """An already processed table that was saved as headered CSV. Finding its types takes an extra scan."""
+    files.require(spark, path, "CSV table")
+    rows = spark.read.options(header=True, inferSchema=True, escape='"', preferDate=False).csv(path)
+    # Read again with the time as text: an inferred timestamp would be shifted by the session's zone.
+    fields = [StructField(field.name, StringType() if field.name == time else field.dataType) for field in rows.schema]
+    rows = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path, schema=StructType(fields))
+    rows = rows.withColumn(time, rows[quoted(time)].cast("timestamp_ntz"))
+    return non_finite_as_null(rows.toDF(*(name.lower().replace(".", "_") for name in rows.columns)))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
     return read_parquet(spark, table_path(data_dir, name))

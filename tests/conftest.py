@@ -13,9 +13,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tables are small, so quick start-up matters more than peak speed.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Many tests run the same plans, so their compiled code is worth keeping.
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests use one with daylight saving time.

@@ -178,6 +178,14 @@ def test_neither_other_locations_nor_test_days_nor_row_order_affect_a_fit(spark,
     assert sorted(trees[0]) == sorted(trees[1]) and len(trees[0]) == 4
 
 
+def test_a_location_that_no_member_can_fit_is_recorded_and_spares_the_others(spark, awkward, out_dir):
+    rows = read_table(spark, awkward, "observations")
+    broken = rows.withColumn(TARGET, F.when(F.col(KEY) == "hub", 1e300).otherwise(F.col(TARGET)))
+    forecast = frame(forecasting.run_forecast(broken, out_dir, FEW_TREES).forecast).query("model == 'ensemble'")
+    assert (forecast[FORECAST].isna() == (forecast[KEY] == "hub")).all()
+    assert store.load(spark, out_dir, "failures").where(F.col(KEY) == "hub").count() == len(MEMBERS)
+
+
 def test_a_holdout_job_takes_its_size_from_settings_and_keeps_its_models(spark, awkward, out_dir):
     found = frame(forecasting.extra_trees_holdout(spark, awkward, out_dir, FEW_TREES))
     assert len(found) == (sql(awkward, features_sql.SPLIT_DAYS).split == "test").sum()

@@ -1,5 +1,7 @@
 """A stream that stops after writing a batch, but before noting that in its checkpoint, still ends up right."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,3 +38,15 @@ def test_files_that_land_later_are_picked_up_by_the_next_start(spark, awkward, t
             job = observations.DailyMeans(spark, out_dir)
             job.start(arrivals(spark, str(landing), schemas.OBSERVATIONS, files_per_batch=10)).awaitTermination()
     assert_same_rows(frame(job.table.read()), sql(awkward, final_tables_sql.DAY_MEANS))
+
+
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward, tmp_path, out_dir):
+    pq.write_to_dataset(
+        pq.read_table(f"{awkward}/observations.parquet"),
+        tmp_path / "observations.parquet",
+        max_rows_per_file=80,
+        row_group_size=80,
+    )
+    found = frame(observations.stream_window_features(spark, str(tmp_path), out_dir))
+    assert_same_rows(found, sql(awkward, final_tables_sql.NEXT_READING_FEATURES))
+    assert not Path(out_dir, "deliveries").exists() and len(list(Path(out_dir, "next_features").iterdir())) >= 3
