@@ -38,9 +38,9 @@ def _fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark one side of a join without hot keys: broadcast if its measured size allows, else shuffled."""
-    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark one side of a join without hot keys: broadcast if its known or measured size allows, else shuffled."""
+    return table.hint("broadcast" if _fits_broadcast(table, size) else "merge")
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stationcast.operators.fitting import fit_members
 from stationcast.operators.members import Members
 from stationcast.operators.pooled import PooledModel
 from stationcast.operators.uncertainty import with_band
-from stationcast.settings import ARIMA, ENSEMBLE, SEASONAL_TREND, ForecastSettings
+from stationcast.settings import ARIMA, DEFAULT_TREE_MODEL, ENSEMBLE, SEASONAL_TREND, ForecastSettings
 from stationcast.sources import store
 from stationcast.sources.files import materialize, output_folder
 from stationcast.sources.tables import read_table
@@ -180,6 +180,18 @@ def forecast_all_locations(
     return run_forecast(observations, output_folder(spark, out_dir, "forecast"), settings).forecast
 
 
+def single_model_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: str = DEFAULT_TREE_MODEL,
+    settings: ForecastSettings = DEFAULTS,
+) -> DataFrame:
+    """Each location's forecast by one member alone, which is fed its own predictions instead of the ensemble's."""
+    forecast = forecast_all_locations(spark, data_dir, out_dir, replace(settings, members=(model,)))
+    return forecast.where(forecast["model"] == model).drop("weight")
+
+
 def forecast_world(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForecastSettings = DEFAULTS
 ) -> DataFrame:

@@ -193,6 +193,17 @@ def test_a_holdout_job_takes_its_size_from_settings_and_keeps_its_models(spark,
         assert Forest.from_bytes(fit.trees).tree_count == FEW_TREES.extra_trees.trees
 
 
+def test_a_single_model_is_fed_its_own_predictions(spark, awkward, out_dir):
+    found = frame(forecasting.single_model_forecast(spark, awkward, out_dir, settings=FEW_TREES)).sort_values("step")
+    series, names = sql(awkward, features_sql.DAILY_SERIES).groupby(KEY), feature_names(Panel())
+    for fit in store.load(spark, out_dir, "models").collect():
+        forest = Forest.from_bytes(fit.trees)
+        expected = brute_force.roll_forward(
+            series.get_group(fit[KEY]), 30, lambda row: forest.predict(np.array([[row[name] for name in names]]))[0]
+        )
+        np.testing.assert_allclose(found[found[KEY] == fit[KEY]][FORECAST], expected, atol=1e-8)
+
+
 def test_the_world_is_forecast_like_a_location(spark, awkward):
     found = frame(forecasting.forecast_world(spark, awkward, settings=replace(FEW_TREES, horizon=9)))
     assert len(found) == 7 * 9 and found.day.min() == sql(
