@@ -8,9 +8,9 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, FractionalType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
-from stationcast.functions.columns import quoted, quoted_list
+from stationcast.functions.columns import of_type, quoted, quoted_list
 from stationcast.session import broadcast_limit, task_count
 
 # A key with fewer rows than this is never worth splitting.
@@ -60,7 +60,7 @@ def lookup(
     """Join ``facts``, which hold few rows per key and should be cheap to scan, to ``rows``.
 
     They are broadcast if their measured size is within the session's limit; otherwise the join is
-    shuffled with its hot keys split. ``facts_bytes`` saves the measuring where the size is known.
+    shuffled, and a hot key's rows are split by their ids. ``facts_bytes`` saves the measuring.
     ``keys_from`` is a table with the keys of ``rows`` that is cheaper to count them in.
     """
     if _fits_broadcast(facts, facts_bytes):
@@ -88,8 +88,8 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_hash", key_hash).join(pieces, "_hash", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
 
-    # The salt follows from the row's exact columns, such as its id, so a retried task deals the same way.
-    exact = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
+    # The salt follows from the row's whole numbers, such as its id, so a retried task deals the same way.
+    exact = [name for name in of_type(rows, IntegralType) if name not in keys]
     spread = salted(rows, f"pmod(xxhash64({quoted_list(exact or rows.columns)}), coalesce(_pieces, 1))")
     copied = salted(facts, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.columns import aggregate, literal, quoted, quoted_list, with_sql
+from stationcast.functions.columns import aggregate, literal, present, quoted, quoted_list, with_sql
 from stationcast.operators.joins import lookup
 from stationcast.sources.files import materialize, pin
 
@@ -23,16 +23,17 @@ BUCKETS = 1 << 14
 LIST_ROWS = 20_000
 
 
-def stacked(
+def _stacked(
     rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), only: Collection[int] | None = None
 ) -> DataFrame:
-    """One row per non-null ``value``; ``slot`` is its column's place in ``columns``.
+    """One row per finite ``value``; ``slot`` is its column's place in ``columns``.
 
     Columns whose slots aren't in ``only`` are not read at all.
     """
     values = [quoted(name) if only is None or slot in only else "NULL" for slot, name in enumerate(columns)]
     array = f"cast(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
-    return rows.selectExpr(*map(quoted, keep), f"posexplode({array}) AS (slot, value)").where("value IS NOT NULL")
+    listed = rows.selectExpr(*map(quoted, keep), f"posexplode({array}) AS (slot, value)", "1 AS weight")
+    return listed.where("abs(value) < double('Infinity')")
 
 
 def column_quantiles(
@@ -46,7 +47,7 @@ def column_quantiles(
         return {}
 
     def values(slots: Collection[int] | None) -> DataFrame:
-        own = stacked(rows, columns, only=slots).withColumn("weight", F.lit(1))
+        own = _stacked(rows, columns, only=slots)
         return own if extra is None else own.unionByName(extra)
 
     ranked = _narrow_down(values, [], shares).collect()
@@ -62,9 +63,11 @@ def column_quantiles(
     return {name: [quantile(slot, share) for share in shares] for slot, name in enumerate(columns)}
 
 
-def group_quantiles(rows: DataFrame, key: str, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def group_quantiles(rows: DataFrame, panel: Panel, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Per non-null key: its ``row_count``, and ``stats``, each column's ``value_count`` and ``quantiles``."""
-    named = rows.select(*map(quoted, [key, *columns])).where(f"{quoted(key)} IS NOT NULL")
+    # The row id is read only if a lookup has to spread a hot key.
+    key, identity = panel.key, [panel.key, *present(rows, [panel.row_id])]
+    named = rows.select(*map(quoted, [*identity, *columns])).where(f"{quoted(key)} IS NOT NULL")
     large = aggregate(named, [key], {"row_count": "count(*)"}).where(f"row_count > {LIST_ROWS}")
     if large.isEmpty():
         return _sort_lists(named, key, columns, shares)
@@ -72,9 +75,7 @@ def group_quantiles(rows: DataFrame, key: str, columns: Sequence[str], shares: S
     large = materialize(large)
     marked = lookup(named, large, [key])
     crowded = marked.where("row_count IS NOT NULL")
-    ranked = _narrow_down(
-        lambda slots: stacked(crowded, columns, [key], slots).withColumn("weight", F.lit(1)), [key], shares
-    )
+    ranked = _narrow_down(lambda slots: _stacked(crowded, columns, identity, slots), [key], shares)
     found = aggregate(ranked, [key, "slot", "value_count"], {"at": "map_from_entries(collect_list(struct(rank, low)))"})
     found = with_sql(found, {"quantiles": _interpolated(lambda rank: f"at[{rank}]", "value_count", shares)})
     nothing = f"array_repeat(double(NULL), {len(shares)})"
@@ -108,7 +109,11 @@ def _sort_lists(rows: DataFrame, key: str, columns: Sequence[str], shares: Seque
 def _narrow_down(
     values: Callable[[Collection[int] | None], DataFrame], by: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:
-    """Per group, slot and wanted ``rank``: its value, in ``low``. ``values`` gives the rows of the open slots."""
+    """Per group, slot and wanted ``rank``: its value, in ``low``. ``values`` gives the rows of the open slots.
+
+    Between passes, a rank is known to lie from ``low`` to ``high``, with so many values ``inside``
+    that range and so many ``below`` it.
+    """
     group = [*by, "slot"]
     state = [*group, "value_count", "rank", "low", "high", "inside", "below"]
     summary = {"low": "min(value)", "high": "max(value)", "inside": "sum(weight)"}

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.columns import quoted
+from stationcast.functions.columns import non_finite_as_null, quoted
 from stationcast.operators import daily, scoring, series_models
 from stationcast.operators.fitting import fit_members
 from stationcast.operators.members import Members
@@ -54,7 +54,7 @@ def evaluate(
 
 def run_forecast(rows: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> ForecastRun:
     """The whole forecasting job for every location in readings that have a parsed time."""
-    return forecast_series(daily.resample(rows, settings.panel), folder, settings)
+    return forecast_series(daily.resample(non_finite_as_null(rows), settings.panel), folder, settings)
 
 
 def forecast_series(series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS) -> ForecastRun:

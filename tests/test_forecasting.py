@@ -179,7 +179,7 @@ def test_neither_other_locations_nor_test_days_nor_row_order_affect_a_fit(spark,
 
 
 def test_a_location_that_no_member_can_fit_is_recorded_and_spares_the_others(spark, awkward, out_dir):
-    rows = read_table(spark, awkward, "observations")
+    rows = spark.read.parquet(f"{awkward}/observations.parquet")
     broken = rows.withColumn(TARGET, F.when(F.col(KEY) == "hub", 1e300).otherwise(F.col(TARGET)))
     forecast = frame(forecasting.run_forecast(broken, out_dir, FEW_TREES).forecast).query("model == 'ensemble'")
     assert (forecast[FORECAST].isna() == (forecast[KEY] == "hub")).all()
@@ -235,6 +235,23 @@ def test_the_pooled_model_beats_yesterdays_temperature(spark, sample_tables, opt
     assert ((found.actual - found.predicted) ** 2).mean() < ((found.actual - found[f"{TARGET}_lag_1"]) ** 2).mean()
 
 
+def test_neither_test_days_nor_row_order_affect_the_pooled_fit(spark, small_tables, tmp_path):
+    rows = pd.read_parquet(f"{small_tables}/observations.parquet").dropna(subset=TARGET)
+    (tmp_path / "0").mkdir()
+    rows.to_parquet(tmp_path / "0" / "observations.parquet", index=False)
+    first_test_day = sql(f"{tmp_path}/0", features_sql.SPLIT_DAYS).query("split == 'test'").groupby(KEY).day.min()
+    rows.loc[rows.last_updated >= pd.to_datetime(rows[KEY].map(first_test_day)), TARGET] += 30
+    (tmp_path / "1").mkdir()
+    rows[::-1].to_parquet(tmp_path / "1" / "observations.parquet", index=False)
+
+    trees = []
+    for folder in (tmp_path / "0", tmp_path / "1"):
+        forecasting.pooled_model_holdout(spark, str(folder), str(folder))
+        trees += map(pd.read_parquet, folder.glob("stumps-*"))
+    assert_same_rows(*trees)
+    assert len(trees[0]) == 1 + PooledSettings().rounds
+
+
 def test_one_pass_boosting_equals_boosting_row_by_row(spark):
     rows = spark.range(3000, numPartitions=3).selectExpr(
         "id", "array(double(id % 5), double(hash(id) % 4), id % 10 + 0D) AS features"

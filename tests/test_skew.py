@@ -44,10 +44,17 @@ def test_quantiles_are_exact_however_the_values_are_spread(skewed):
     np.testing.assert_allclose(found, expected, rtol=1e-14)
 
 
-def test_group_quantiles_are_exact_for_hot_and_ordinary_keys(skewed):
+def test_quantiles_ignore_numbers_that_are_not_finite(skewed):
+    odd = skewed.selectExpr("array(0D, double('NaN'), double('Infinity'), double('-Infinity'))[int(id % 4)] AS x")
+    assert quantiles.column_quantiles(odd, ["x"], [0.0, 0.5, 1.0]) == {"x": [0.0, 0.0, 0.0]}
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_group_quantiles_are_exact_for_hot_and_ordinary_keys(spark, skewed, session):
     columns, shares = ["fine", "coarse", "empty"], [0.25, 0.5]
     groups = frame(skewed).groupby("key")
-    found = quantiles.group_quantiles(skewed, "key", columns, shares).collect()
+    with configured(spark, session):
+        found = quantiles.group_quantiles(skewed, Panel(key="key", row_id="id"), columns, shares).collect()
     assert len(found) == groups.ngroups and groups.size().max() > quantiles.LIST_ROWS
     for row in found:
         group = groups.get_group(row.key)[columns]
