@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.session import is_local
 
+# The folder behind each table that ``materialize`` wrote in this run.
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,13 +45,17 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Without one, it is a folder on the session's default file system that lasts as long as the run.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        system, base = _resolve(spark, context._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+        if system.getScheme() == "file" and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="stationcast-")
+        folder = _scratch_root(spark, system.makeQualified(base).toString())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -82,7 +89,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_scratch_root(spark, shared_folder(spark))}/{unique_name('rows')}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables from ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _materialized.pop(table, None):
+            system, resolved = _resolve(table.sparkSession, path)
+            system.delete(resolved, True)
 
 
 def pin(rows: DataFrame) -> DataFrame:
