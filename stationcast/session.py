@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,10 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The settings that ``temporarily`` has changed, each with its earlier value and its number of open blocks.
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_lock = Lock()
+
 
 def start_session(name: str = "stationcast") -> SparkSession:
     """The session of the command line; master, memory and shared folder come from ``spark-submit``."""
@@ -41,6 +47,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block. If threads overlap, the last to leave restores it."""
+    with _lock:
+        before, users = _changed.get((spark, setting), (spark.conf.get(setting), 0))
+        _changed[spark, setting] = before, users + 1
+        spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        with _lock:
+            before, users = _changed.pop((spark, setting))
+            if users > 1:
+                _changed[spark, setting] = before, users - 1
+            else:
+                spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:

@@ -6,7 +6,9 @@ import uuid
 from functools import cache
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stationcast.session import is_local
 
@@ -102,6 +104,12 @@ def release(*tables: DataFrame) -> None:
             system.delete(resolved, True)
 
 
+def constant_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """One or more rows as a table that Spark can read without starting Python workers."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([*map(list, zip(*rows))], declared.names), declared)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute a result whose size doesn't depend on the data's, and keep it as a constant table."""
     return rows.sparkSession.createDataFrame(rows.toArrow())

@@ -1,33 +1,28 @@
 """Result tables that stay readable whenever a job is stopped.
 
 Every write goes to a new numbered Parquet folder and counts once Spark has marked it complete.
-Nothing is overwritten or deleted, so a half-written folder is simply never read, a job may read
-the table that it is updating, and an update costs only as much as the rows that it changes.
-One job at a time may write to a table.
+Nothing is overwritten or deleted, so a half-written folder is simply never read, and a job may read
+the table that it is updating. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationcast.functions.columns import quoted
-from stationcast.operators.ordering import first_per_key
-from stationcast.session import run_together
+from stationcast.session import run_together, task_count, temporarily
 from stationcast.sources import files
 
 WHOLE = "whole"
 # A folder holds the whole table, one change, or all changes since an earlier folder's number.
-VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|change(-[\w.-]+)?|since-(?P<since>\d{8}))", re.ASCII)
+VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|change(-(?P<label>[\w.-]+))?|since-(?P<since>\d{8}))", re.ASCII)
 
 # With more folders than this, the latest are combined, which keeps reading cheap.
 COMPACT_AFTER = 32
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Write options for rows of megabytes. Readers decode a whole row group of them, so groups are kept small.
 LARGE_ROWS = {
@@ -38,17 +33,53 @@ LARGE_ROWS = {
 }
 
 
-class Table:
-    """A table at ``path``: its latest whole version and the changes added since.
+class Versions:
+    """The numbered folders under ``path``, each holding one write."""
 
-    With ``keys``, which must be non-null and unique within a write, a change replaces the rows that
-    have its keys. With ``lowest`` too, a key keeps its row with the lowest value in that column.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), lowest: str | None = None):
-        self.spark, self.path, self.keys, self.lowest = spark, path.rstrip("/"), list(keys), lowest
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
         self._schema: StructType | None = None
 
+    def labels(self) -> list[str]:
+        """The labels of the complete changes, oldest first."""
+        return [version["label"] for version in self._versions() if version["label"] and self._is_complete(version)]
+
+    def has(self, label: str) -> bool:
+        return self._labelled(label) is not None
+
+    def _labelled(self, label: str) -> str | None:
+        found = (version for version in self._versions() if version["label"] == label and self._is_complete(version))
+        return next((f"{self.path}/{version[0]}" for version in found), None)
+
+    @staticmethod
+    def _change(label: str | None) -> str:
+        return "change" if label is None else f"change-{label}"
+
+    def _versions(self) -> list[re.Match]:
+        return [version for name in files.children(self.spark, self.path) if (version := VERSION.fullmatch(name))]
+
+    def _is_complete(self, version: re.Match) -> bool:
+        return files.exists(self.spark, f"{self.path}/{version[0]}/_SUCCESS")
+
+    def _write(self, writer: DataFrameWriter, kind: str) -> str:
+        latest = max((int(version["number"]) for version in self._versions()), default=0)
+        name = f"{latest + 1:08d}-{kind}"
+        if not VERSION.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {kind!r}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
+        return f"{self.path}/{name}"
+
+    def _read(self, *folders: str) -> DataFrame:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(folders[0]).schema
+        # Spark would otherwise list each folder in a task of its own.
+        with temporarily(self.spark, LISTING_TASKS, task_count(self.spark)):
+            return self.spark.read.schema(self._schema).parquet(*folders)
+
+
+class Table(Versions):
+    """A table at ``path``: its latest whole version and the rows appended since."""
+
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first. Others may be cleared away."""
         current, replaced_from = [], None
@@ -65,84 +96,49 @@ class Table:
         folders = self.folders()
         if not folders:
             raise FileNotFoundError(f"No complete table at {self.path}")
-        return self._combined(folders)
+        return self._read(*folders)
 
-    def replace(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, options: Mapping[str, object] | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
         self._schema = rows.schema
-        folder = self._write(rows.write.format("parquet").options(**options or {}), WHOLE)
-        return self._read(folder)
+        folder = self._write(rows.write.format("parquet").options(**options or {}).partitionBy(*partition_by), WHOLE)
+        stored = self._read(folder)
+        # A partitioned write of no rows leaves no file to tell the columns.
+        return self.replace(rows.limit(0)) if partition_by and not stored.inputFiles() else stored
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Append rows, or upsert them if the table has keys; return them as read back.
+        """Append rows and return them as read back.
 
         A label is used only once: repeating it writes nothing and returns what was added under it.
         """
         if label is not None and (earlier := self.added(label)) is not None:
             return earlier
         self._schema = rows.schema
-        folder = self._write(rows.write.format("parquet"), "change" if label is None else f"change-{label}")
+        folder = self._write(rows.write.format("parquet"), self._change(label))
         if len(folders := self.folders()) > COMPACT_AFTER:
             self._combine_latest(folders)
         return self._read(folder)
 
     def added(self, label: str) -> DataFrame | None:
         """The rows that were added under a label, or None if that hasn't happened yet."""
-        for version in self._versions():
-            if version["kind"] == f"change-{label}" and self._is_complete(version):
-                return self._read(f"{self.path}/{version[0]}")
-        return None
-
-    def compact(self) -> DataFrame:
-        """Fold all changes into one plain Parquet folder."""
-        return self.replace(self.read())
+        folder = self._labelled(label)
+        return None if folder is None else self._read(folder)
 
     def export_csv(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a whole version as headered CSV for other programs, and return its folder."""
         options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         return self._write(rows.write.format("csv").options(**options).partitionBy(*partition_by), WHOLE)
 
-    def _combined(self, folders: list[str]) -> DataFrame:
-        parts = [self._read(folder) for folder in folders]
-        if len(parts) == 1 or not self.keys:
-            return reduce(DataFrame.unionByName, parts)
-
-        # Only the keys that changed are regrouped; the bulk of the table is just filtered.
-        bulk, *later = (part.withColumn("_age", F.lit(-number)) for number, part in enumerate(parts))
-        changes = reduce(DataFrame.unionByName, later)
-        changed_keys = changes.select(*self.keys)
-        if self.lowest:
-            changes = changes.unionByName(bulk.join(changed_keys, self.keys, "semi"))
-        if self.lowest or len(later) > 1:
-            changes = first_per_key(changes, self.keys, self.lowest or "_age")
-        return bulk.join(changed_keys, self.keys, "anti").unionByName(changes).select(*map(quoted, parts[0].columns))
-
     def _combine_latest(self, folders: list[str]) -> None:
         """A large folder is rewritten only once the later ones have grown as large, so small changes stay cheap."""
         sizes, first = [files.size(self.spark, folder) for folder in folders], len(folders) // 2
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        since = VERSION.fullmatch(folders[first].rpartition("/")[2])["number"]
-        self._write(self._combined(folders[first:]).write.format("parquet"), f"since-{since}")
-
-    def _versions(self) -> list[re.Match]:
-        return [version for name in files.children(self.spark, self.path) if (version := VERSION.fullmatch(name))]
-
-    def _is_complete(self, version: re.Match) -> bool:
-        return files.exists(self.spark, f"{self.path}/{version[0]}/_SUCCESS")
-
-    def _write(self, writer: DataFrameWriter, kind: str) -> str:
-        latest = max((int(version["number"]) for version in self._versions()), default=0)
-        name = f"{latest + 1:08d}-{kind}"
-        if not VERSION.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {kind!r}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/{name}")
-        return f"{self.path}/{name}"
-
-    def _read(self, folder: str) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(folder).schema
-        return self.spark.read.schema(self._schema).parquet(folder)
+        oldest = VERSION.fullmatch(folders[first].rpartition("/")[2])
+        combined = self._read(*folders[first:]).write.format("parquet")
+        self._write(combined, f"since-{oldest['since'] or oldest['number']}" if first else WHOLE)
 
 
 def save(rows: DataFrame, folder: str, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
@@ -159,9 +155,3 @@ def save_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table that ``save`` stored as ``<folder>/<name>``."""
     return Table(spark, f"{folder}/{name}").read()
-
-
-def fingerprint(inputs: Sequence[DataFrame], *question: object) -> str:
-    """A folder name for a saved answer. It changes with the question and with the names of the input files."""
-    described = repr([question, [sorted(table.inputFiles()) for table in inputs]])
-    return hashlib.sha256(described.encode()).hexdigest()[:32]

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast import schemas
 from stationcast.functions.columns import aggregate, quoted
-from stationcast.operators.joins import within_range_of
 from stationcast.operators.scoring import latest_forecasts, observed_days
 from stationcast.settings import Panel
-from stationcast.sources.files import materialize, output_folder
-from stationcast.sources.store import Table
+from stationcast.sources.files import materialize, output_folder, release
+from stationcast.sources.keyed import KeyedTable
 from stationcast.sources.tables import read_table, table_path
 from stationcast.streaming.runner import for_each_batch, replay
 
@@ -23,20 +22,22 @@ class ForecastErrors:
 
     def __init__(self, spark: SparkSession, folder: str, panel: Panel = Panel()):
         self.folder, self.panel = folder, panel
-        self.errors = Table(spark, f"{folder}/errors", keys=[panel.key, "model", "day"])
-        self.table = Table(spark, f"{folder}/daily_errors", keys=["model", "day"])
+        self.errors = KeyedTable(spark, f"{folder}/errors", [panel.key, "model", "day"], "day")
+        self.table = KeyedTable(spark, f"{folder}/daily_errors", ["model", "day"], "year(day)")
 
     def start(self, forecasts: DataFrame, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         key = self.panel.key
-        truth = materialize(observed_days(observations, self.panel))
-
-        def update(revised: DataFrame, _: int) -> None:
-            errors = revised.join(truth, [key, "day"], "left")
-            changed = self.errors.add(errors.selectExpr(quoted(key), "model", "day", "actual - predicted AS error"))
+        # In this order, a filter on the day skips the other days' files.
+        truth = materialize(observed_days(observations, self.panel).orderBy("day", quoted(key)))
+
+        def update(batch: DataFrame, _: int) -> None:
+            revised = materialize(batch)
+            days = self.errors.partitions_of(revised)
+            errors = revised.join(truth.where(truth["day"].isin(days)), [key, "day"], "left")
+            self.errors.upsert(errors.selectExpr(quoted(key), "model", "day", "actual - predicted AS error"))
             # Touched days are summed afresh: subtracting a withdrawn error would leave rounding behind.
-            nearby = within_range_of(self.errors.read(), changed, "day")
-            touched = nearby.join(changed.select(*self.table.keys).distinct(), self.table.keys, "semi")
-            self.table.add(aggregate(touched, self.table.keys, SUMMARY))
+            self.table.upsert(aggregate(self.errors.read(days), self.table.keys, SUMMARY))
+            release(revised)
 
         return for_each_batch(latest_forecasts(forecasts, self.panel), self.folder, update, every)
 

@@ -13,11 +13,16 @@ from stationcast.operators.daily import day_means
 from stationcast.operators.ordering import top_per_key
 from stationcast.settings import Panel
 from stationcast.sources.files import output_folder
-from stationcast.sources.store import Table
+from stationcast.sources.keyed import KeyedTable
 from stationcast.sources.tables import table_path
 from stationcast.streaming.runner import for_each_batch, replay
 
 CONDITIONS = ("country", *schemas.POSITION, "temperature_celsius", "precip_mm", "condition_text")
+LOCATION_PARTITIONS = 16
+
+
+def _per_location(spark: SparkSession, path: str, panel: Panel) -> KeyedTable:
+    return KeyedTable(spark, path, [panel.key], f"pmod(xxhash64({quoted(panel.key)}), {LOCATION_PARTITIONS})")
 
 
 class DailyMeans:
@@ -25,11 +30,11 @@ class DailyMeans:
 
     def __init__(self, spark: SparkSession, folder: str, panel: Panel = Panel()):
         self.folder, self.panel = folder, panel
-        self.table = Table(spark, f"{folder}/day_means", keys=[panel.key, "day"])
+        self.table = KeyedTable(spark, f"{folder}/day_means", [panel.key, "day"], "day")
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         means = day_means(observations, self.panel)
-        return for_each_batch(means, self.folder, lambda changed, _: self.table.add(changed), every)
+        return for_each_batch(means, self.folder, lambda changed, _: self.table.upsert(changed), every)
 
 
 class CurrentConditions:
@@ -37,11 +42,11 @@ class CurrentConditions:
 
     def __init__(self, spark: SparkSession, folder: str, panel: Panel = Panel()):
         self.folder, self.panel = folder, panel
-        self.table = Table(spark, f"{folder}/current_conditions", keys=[panel.key])
+        self.table = _per_location(spark, f"{folder}/current_conditions", panel)
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         latest = latest_readings(observations, self.panel, [self.panel.time, *CONDITIONS])
-        return for_each_batch(latest, self.folder, lambda changed, _: self.table.add(changed), every)
+        return for_each_batch(latest, self.folder, lambda changed, _: self.table.upsert(changed), every)
 
 
 class NextFeatures:
@@ -53,7 +58,7 @@ class NextFeatures:
 
     def __init__(self, spark: SparkSession, folder: str, panel: Panel = Panel(drivers=schemas.MAIN_VARIABLES[1:])):
         self.folder, self.panel = folder, panel
-        self.table = Table(spark, f"{folder}/next_features", keys=[panel.key])
+        self.table = _per_location(spark, f"{folder}/next_features", panel)
 
     def start(self, observations: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(observations, self.folder, self._update, every)
@@ -76,7 +81,7 @@ class NextFeatures:
         columns = lookback_columns(panel, series) | {"tail": tail}
         ready = with_sql(extended, columns).where("is_next").select(key, time, *map(quoted, columns))
         # Merging a batch twice would double its rows in the tails, so it is written under its number.
-        self.table.add(ready, label=f"batch-{number}")
+        self.table.upsert(ready, label=f"batch-{number}")
 
 
 def _caught_up(job: DailyMeans | CurrentConditions | NextFeatures, spark: SparkSession, data_dir: str) -> DataFrame:

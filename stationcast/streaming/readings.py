@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationcast import schemas
-from stationcast.functions.columns import present
+from stationcast.functions.columns import present, quoted
 from stationcast.operators import fences
 from stationcast.operators.cleaning import keyed_and_refused
 from stationcast.operators.joins import within_range_of
@@ -14,23 +14,27 @@ from stationcast.operators.ordering import first_per_key
 from stationcast.session import run_together
 from stationcast.settings import PreparationSettings
 from stationcast.sources.files import output_folder
+from stationcast.sources.keyed import KeyedTable
 from stationcast.sources.store import Table
 from stationcast.sources.tables import read_table, table_path
 from stationcast.streaming.runner import for_each_batch, replay
 
 DEFAULTS = PreparationSettings()
+# Quarantined rows may have no day, so they are partitioned by ranges of their ids, which grow with time.
+IDS_PER_PARTITION = 10**8
 
 
 class Ingestion:
     """Keeps ``table`` at one reading per location and time, the one with the lowest row number.
 
-    The table settles between deliveries itself, so a batch needs neither state nor a look at the history.
+    The table settles between deliveries itself, so the stream needs no state. A batch rewrites only its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: PreparationSettings = DEFAULTS):
         self.folder, self.settings, panel = folder, settings, settings.panel
-        self.table = Table(spark, f"{folder}/readings", keys=[panel.key, panel.time], lowest=panel.row_id)
-        self.quarantine = Table(spark, f"{folder}/quarantine", keys=[panel.row_id])
+        day, id_range = f"date({quoted(panel.time)})", f"{quoted(panel.row_id)} DIV {IDS_PER_PARTITION}"
+        self.table = KeyedTable(spark, f"{folder}/readings", [panel.key, panel.time], day, lowest=panel.row_id)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", [panel.row_id], f"pmod({id_range}, 1024)")
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(readings, self.folder, self._store, every)
@@ -39,8 +43,8 @@ class Ingestion:
         usable, refused = keyed_and_refused(batch, self.settings)
         run_together(
             batch.sparkSession,
-            lambda: self.table.add(first_per_key(usable, self.table.keys, self.table.lowest)),
-            lambda: self.quarantine.add(refused.distinct()),
+            lambda: self.table.upsert(first_per_key(usable, self.table.keys, self.table.lowest)),
+            lambda: self.quarantine.upsert(refused.distinct()),
         )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationcast.functions.columns import non_finite_as_null
 from stationcast.sources import files
+from stationcast.sources.provenance import Deliveries
 from stationcast.sources.store import Table
 
 REPLAY_BATCHES = 3
@@ -22,18 +24,23 @@ def arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int)
 
 
 def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, as for a backfill.
+    """A stored table as a stream of several batches, as for a backfill. Each start takes in the files added since.
 
-    A batch is made of whole files, so a table with too few is first divided into a copy in ``folder``.
+    A batch is made of whole files, so the new rows are always dealt into a copy in ``folder``, however many
+    files they came in. ``arrivals`` follows a folder without copying it.
     """
-    files.require(spark, path, "Parquet table")
-    stored = spark.read.schema(schema).parquet(path)
-    if files_per_batch := len(stored.inputFiles()) // batches:
-        return arrivals(spark, path, schema, files_per_batch)
-    deliveries = Table(spark, f"{folder}/deliveries")
-    if not deliveries.exists():
-        deliveries.replace(stored.repartition(batches))
-    return arrivals(spark, deliveries.folders()[0], schema, 1)
+    deliveries = Deliveries(spark, path, f"{folder}/delivered_files", schema)
+    copies = []
+    # A table without files still needs a folder to stream from.
+    for delivery, paths in (deliveries.take_in(may_change=False) or {"none": []}).items():
+        copy = Table(spark, f"{folder}/deliveries/{delivery}")
+        if not copy.exists():
+            rows = deliveries.read(paths)
+            copy.replace(rows, {"maxRecordsPerFile": math.ceil(rows.count() / batches)})
+        copies += copy.folders()
+    file_count = len(copy.read().inputFiles())
+    complete = ",".join(name.removeprefix(f"{folder}/deliveries/") for name in copies)
+    return arrivals(spark, f"{folder}/deliveries/{{{complete}}}", schema, max(1, file_count // batches))
 
 
 def for_each_batch(

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationcast.settings import ForecastSettings, override
-from stationcast.sources.store import Table
+from stationcast.sources.store import Versions
 
 # For tests of what happens around the models; their own tests use the default sizes.
 SMALL_MODELS = {
@@ -53,9 +53,10 @@ def sql(data_dir: str, query: str) -> pd.DataFrame:
                     f"if(isnan({field.name}), NULL, {field.name}) AS {field.name}"
                     if pa.types.is_floating(field.type)
                     else field.name
-                    for field in pq.read_schema(path)
+                    for field in pq.ParquetDataset(path).schema
                 )
-                connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(columns)} FROM '{path}'")
+                stored = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(columns)} FROM '{stored}'")
         return pa.table(connection.sql(query)).to_pandas()
 
 
@@ -83,6 +84,14 @@ def configured(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def land_files(source: str, target: Path, table: str, count: int, of: int) -> None:
+    """Let a copy of a table grow to the first ``count`` of its ``of`` files; those that are there stay untouched."""
+    rows, folder = pq.read_table(f"{source}/{table}.parquet"), target / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    for number in range(len(list(folder.iterdir())), count):
+        pq.write_table(rows.take(list(range(number, len(rows), of))), folder / f"part {number}.parquet")
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -90,14 +99,14 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def stopping_at(table: str, write: int, after: bool = False):
     """Expect the block to be stopped just before, or just after, the given write to the table with this path ending."""
-    real, writes = Table._write, count(1)
+    real, writes = Versions._write, count(1)
 
-    def stop_or_write(self: Table, *args):
+    def stop_or_write(self: Versions, *args):
         if not self.path.endswith(table) or next(writes) != write:
             return real(self, *args)
         if after:
             real(self, *args)
         raise RuntimeError("stopped for the test")
 
-    with patch.object(Table, "_write", stop_or_write), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(Versions, "_write", stop_or_write), pytest.raises(Exception, match="stopped for the test"):
         yield
