@@ -15,6 +15,7 @@ TREE_MODELS = ("random_forest", "extra_trees", "depthwise_boosting", "leafwise_b
 MEMBERS = SERIES_MODELS + TREE_MODELS
 ENSEMBLE = "ensemble"
 DEFAULT_TREE_MODEL = "depthwise_boosting"
+SHUFFLE_SCORES = ("rmse", "mse", "mae", "mape", "r2")
 
 
 def _require(condition: bool, message: str) -> None:
@@ -62,7 +63,10 @@ class IsolationSettings:
 
 @dataclass(frozen=True)
 class PreparationSettings:
-    """``extra_csv_fields`` declares further columns of raw CSV files, each as a name and a type."""
+    """``extra_csv_fields`` declares further columns of raw CSV files, each as a name and a type.
+
+    ``multi_line_csv`` allows line breaks in the texts of a processed CSV, whose files then can't be split.
+    """
 
     panel: Panel = Panel(row_id="row_no", drivers=schemas.MAIN_VARIABLES[1:])
     epoch: str = "last_updated_epoch"
@@ -74,21 +78,23 @@ class PreparationSettings:
     drop_outliers: bool = False
     drop_short_history: bool = True
     extra_csv_fields: tuple[tuple[str, str], ...] = ()
+    multi_line_csv: bool = False
 
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """``reach`` below 1 looks only that share of a point's search radius into other cells."""
+    """For approximate scores, a point also counts in the cells within ``reach`` times its search radius."""
 
     columns: tuple[str, ...] = schemas.MAIN_VARIABLES
     neighbours: int = 20
     contamination: float = 0.02
     reach: float = 1.0
     cell_points: int = 100_000
+    least_cells: int = 8
 
     def __post_init__(self) -> None:
         _require(self.neighbours >= 1, "at least one neighbour is needed")
-        _require(0 < self.reach <= 1, "reach must lie in (0, 1]")
+        _require(self.reach > 0 and self.least_cells >= 1, "the reach and the number of cells must be positive")
 
 
 @dataclass(frozen=True)
@@ -126,10 +132,16 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class PooledSettings:
+    """One-split trees choose their thresholds among the edges of ``bins`` equally full bins per feature."""
+
     rounds: int = 300
     learning_rate: float = 0.05
     max_depth: int = 1
     min_leaf_rows: int = 20
+    bins: int = 32
+
+    def __post_init__(self) -> None:
+        _require(self.bins >= 2, "at least two bins are needed")
 
 
 @dataclass(frozen=True)
@@ -156,13 +168,20 @@ class ForecastSettings:
 
 @dataclass(frozen=True)
 class ExplanationSettings:
-    """``shapley_days`` limits the randomly chosen test days that are explained; None means all."""
+    """``shapley_days`` limits the randomly chosen test days that are explained; None means all.
+
+    ``shuffle_score`` is the score whose worsening measures a shuffled feature's importance.
+    """
 
     model: str = DEFAULT_TREE_MODEL
     shapley_days: int | None = None
     shuffles: int = 10
     leading_features: int = 15
     seed: int = 42
+    shuffle_score: str = "rmse"
+
+    def __post_init__(self) -> None:
+        _require(self.shuffle_score in SHUFFLE_SCORES, f"the shuffle score must be among {SHUFFLE_SCORES}")
 
 
 @dataclass(frozen=True)
@@ -177,15 +196,19 @@ class ServiceSettings:
 
 @dataclass(frozen=True)
 class Paths:
-    """``raw`` is read as Parquet if it ends in ``.parquet``, and otherwise as a CSV file or folder."""
+    """``raw`` is read as Parquet if it ends in ``.parquet``, and otherwise as a CSV file or folder.
+
+    ``processed_csv`` is a table that was processed elsewhere, and is taken instead of preparing ``raw``.
+    """
 
     raw: str | None
     processed: str
     results: str
+    processed_csv: str | None = None
 
     @classmethod
-    def under(cls, folder: str, raw: str | None = None) -> Paths:
-        return cls(raw, f"{folder.rstrip('/')}/processed", f"{folder.rstrip('/')}/results")
+    def under(cls, folder: str, raw: str | None = None, processed_csv: str | None = None) -> Paths:
+        return cls(raw, f"{folder.rstrip('/')}/processed", f"{folder.rstrip('/')}/results", processed_csv)
 
 
 @dataclass(frozen=True)
