@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from stationcast.functions.columns import quoted
 from stationcast.functions.times import DAILY_CALENDAR, calendar_columns
 from stationcast.settings import Panel
@@ -40,6 +42,13 @@ def daily_feature_columns(panel: Panel) -> dict[str, str]:
     return lookback_columns(panel, by_day(panel)) | calendar_columns("day", DAILY_CALENDAR)
 
 
+def feature_variables(panel: Panel) -> list[str]:
+    """The variable behind each of ``feature_names``; a calendar feature stands for itself."""
+    alone = (replace(panel, target=name, drivers=()) for name in panel.variables)
+    derived = {feature: one.target for one in alone for feature in lookback_columns(one, "")}
+    return [derived.get(feature, feature) for feature in feature_names(panel)]
+
+
 def feature_names(panel: Panel) -> list[str]:
     """What models predict a day's target from, in the order in which they receive it."""
     return [*panel.drivers, *daily_feature_columns(panel)]

@@ -58,10 +58,21 @@ def shapley_contributions(forest: Forest, x: np.ndarray) -> tuple[float, np.ndar
     return float(base), contributions.T
 
 
+def _loss(score: str, errors: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The named score of each row of errors, turned so that lower is better."""
+    if score in ("mae", "mape"):
+        return np.mean(np.abs(errors) * (1 if score == "mae" else 100 / (np.abs(y) + 1e-6)), axis=-1)
+    squared = np.mean(errors**2, axis=-1)
+    if score == "r2":
+        # A constant truth has no variance to explain: only a perfect forecast counts then.
+        return squared / y.var() if y.var() >= 1e-12 else (squared >= 1e-12).astype(float)
+    return np.sqrt(squared) if score == "rmse" else squared
+
+
 def shuffle_trials(
-    forest: Forest, x: np.ndarray, y: np.ndarray, repeats: int, rng: np.random.Generator
+    forest: Forest, x: np.ndarray, y: np.ndarray, repeats: int, rng: np.random.Generator, score: str = "rmse"
 ) -> tuple[float, np.ndarray]:
-    """The RMSE, and per feature and trial how much it grows when that feature alone is shuffled.
+    """The RMSE, and per feature and trial how much ``score`` worsens when that feature alone is shuffled.
 
     A tree's answer can change only from the first node on its path that tests the shuffled
     feature, so each trial walks on from those nodes instead of predicting afresh.
@@ -87,6 +98,6 @@ def shuffle_trials(
                 value = np.where(cell == swapped, stand_in, gather(x, cell))
                 node = gather(forest.left, node) + (value > gather(forest.threshold, node))
             change += np.bincount(swapped, gather(forest.value, node) - before, x.size).reshape(x.shape)
-        rmse = np.sqrt(np.mean((error[:, None] + change) ** 2, axis=0))
-        increase[:, trial] = np.where(change.any(axis=0), rmse - baseline, 0.0)
+        worsening = _loss(score, error + change.T, y) - _loss(score, error, y)
+        increase[:, trial] = np.where(change.any(axis=0), worsening, 0.0)
     return baseline, increase

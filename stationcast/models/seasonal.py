@@ -11,8 +11,6 @@ BEND_SPAN = 0.8
 BEND_SCALE = 0.05
 WEEK, WEEKLY_HARMONICS = 7, 3
 YEAR, YEARLY_HARMONICS = 365.25, 10
-# Below this many days, slope and weekly pattern are mostly noise and are shrunk as well.
-SHORT_SERIES = 28
 REWEIGHTINGS = 20
 
 
@@ -38,8 +36,9 @@ def seasonal_parts(values: np.ndarray, ahead: int) -> dict[str, np.ndarray]:
     gram, moments = design.T @ design, design.T @ values
     bends, prior = slice(2, 1 + len(slope_starts)), BEND_SCALE * (np.abs(values).max() or 1.0)
 
+    # Over few days, slope and weekly pattern are mostly noise, so they get a shrinkage that fades week by week.
+    penalty = np.r_[0.0, np.full(len(gram) - 1, 1e-6 + np.exp(-count / WEEK))]
     # Ridge regression, reweighted by the size of each bend, converges to the Laplace prior's optimum.
-    penalty = np.r_[0.0, np.full(len(gram) - 1, 1.0 if count < SHORT_SERIES else 1e-6)]
     for _ in range(REWEIGHTINGS):
         weights = np.linalg.solve(gram + np.diag(penalty), moments)
         noise = np.mean((values - design @ weights) ** 2)

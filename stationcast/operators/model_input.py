@@ -55,9 +55,8 @@ def shuffle_series(
     """The ``SHUFFLES`` columns of one location. Its name seeds the shuffles, so reruns agree."""
     series = series.sort_by("day")
     rng = np.random.default_rng([settings.seed, zlib.crc32(str(series[key][0].as_py()).encode())])
-    baseline, increase = shuffle_trials(
-        forest, to_matrix(series["features"]), series["actual"].to_numpy(), settings.shuffles, rng
-    )
+    x, y = to_matrix(series["features"]), series["actual"].to_numpy()
+    baseline, increase = shuffle_trials(forest, x, y, settings.shuffles, rng, settings.shuffle_score)
     return {
         "feature": list(names),
         "baseline_rmse": np.full(len(names), baseline),

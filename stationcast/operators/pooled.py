@@ -62,11 +62,11 @@ class PooledModel:
         """Fit a non-empty feature matrix and save the result."""
         row_key = [self.panel.key, "day"]
         codes = fit_dictionaries(training, [self.panel.key])
-        rows = _learning_rows(training, codes, self.panel)
+        rows = files.materialize(_learning_rows(training, codes, self.panel))
         tasks = min(task_count(training.sparkSession), math.ceil(training.count() / ROWS_PER_TASK))
         name = files.unique_name("stumps" if settings.max_depth == 1 else "mllib")
         if settings.max_depth == 1:
-            fit_stumps(rows.coalesce(tasks), row_key, settings, seed).coalesce(1).write.parquet(f"{self.folder}/{name}")
+            fit_stumps(rows.coalesce(tasks), settings).coalesce(1).write.parquet(f"{self.folder}/{name}")
         else:
             # MLlib's choice of bins depends on the rows' layout, and it fits each tree to twice the residual.
             laid_out = rows.repartition(tasks, *map(quoted, row_key)).sortWithinPartitions(*map(quoted, row_key))
@@ -75,8 +75,10 @@ class PooledModel:
                 stepSize=settings.learning_rate / 2,
                 maxDepth=settings.max_depth,
                 minInstancesPerNode=settings.min_leaf_rows,
+                maxBins=settings.bins,
                 seed=seed,
             ).fit(_as_vectors(laid_out)).save(f"{self.folder}/{name}")
+        files.release(rows)
         # The codes name their trees and are written last, so a stop can't leave a mismatched pair.
         store.save(codes.withColumn("trees", F.lit(name)), self.folder, "location_codes")
 

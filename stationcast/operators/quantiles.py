@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.columns import aggregate, literal, present, quoted, quoted_list, with_sql
 from stationcast.operators.joins import lookup
+from stationcast.settings import Panel
 from stationcast.sources.files import materialize, pin
 
 BUCKETS = 1 << 14
@@ -115,7 +116,7 @@ def _narrow_down(
     that range and so many ``below`` it.
     """
     group = [*by, "slot"]
-    state = [*group, "value_count", "rank", "low", "high", "inside", "below"]
+    state = [*group, "origin", "value_count", "rank", "low", "high", "inside", "below"]
     summary = {"low": "min(value)", "high": "max(value)", "inside": "sum(weight)"}
     holds_rank = "below <= rank AND rank < below + inside"
     # Without groups there are only two ranks per column and share, whatever the table's size.
@@ -125,9 +126,9 @@ def _narrow_down(
         return f"sum(inside) OVER (PARTITION BY {quoted_list(partition)} ORDER BY low) - inside"
 
     # The first buckets are logarithmic, which needs no knowledge of the values' range.
-    bucketed = with_sql(values(None), {"bucket": f"floor(signum(value) * log1p(abs(value)) * {BUCKETS})"})
+    origin = {"origin": f"floor(signum(value) * log1p(abs(value)) * {BUCKETS})"}
     buckets = with_sql(
-        aggregate(bucketed, [*group, "bucket"], summary),
+        aggregate(with_sql(values(None), origin), [*group, "origin"], summary),
         {"below": counted_before(group), "value_count": f"sum(inside) OVER (PARTITION BY {quoted_list(group)})"},
     )
     ranks = ", ".join(f"{side}({literal(share)} * (value_count - 1))" for share in shares for side in ("floor", "ceil"))
@@ -135,11 +136,12 @@ def _narrow_down(
     ranges = keep(buckets.where(holds_rank).select(*map(quoted, state)))
 
     while open_slots := _open_slots(ranges, grouped=bool(by)):
-        rows, wide = values(open_slots), ranges.where("low < high")
-        joined = lookup(rows, wide, group, "inner") if by else rows.join(F.broadcast(wide), group)
+        # Joining on the first bucket too lets a value meet only the ranks near it, however many are wanted.
+        rows, wide, near = with_sql(values(open_slots), origin), ranges.where("low < high"), [*group, "origin"]
+        joined = lookup(rows, wide, near, "inner") if by else rows.join(F.broadcast(wide), near)
         bucket = f"if(inside <= {BUCKETS}, value, floor((value - low) / (high - low) * {BUCKETS}))"
         bucketed = with_sql(joined.where("value BETWEEN low AND high"), {"bucket": bucket})
-        buckets = aggregate(bucketed, [*group, "value_count", "rank", "below", "bucket"], summary)
+        buckets = aggregate(bucketed, [*near, "value_count", "rank", "below", "bucket"], summary)
         narrower = with_sql(buckets, {"below": f"below + {counted_before([*group, 'rank'])}"}).where(holds_rank)
         ranges = keep(narrower.select(*map(quoted, state)).unionByName(ranges.where("low = high")))
     return ranges

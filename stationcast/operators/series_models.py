@@ -20,11 +20,17 @@ FIT_ERRORS = (ValueError, ArithmeticError)
 LARGEST_VALUE = 1e37
 
 
-def steadied(values: np.ndarray, bits: int = 32) -> np.ndarray:
-    """Drop the last binary digits, which vary with the order in which a day's readings were summed."""
-    if not (np.abs(values) < LARGEST_VALUE).all():
+def magnitude(values: np.ndarray) -> float:
+    """A power of two above all values. Noise can't tip it, since round numbers lie well clear of its steps."""
+    if not (largest := np.abs(values).max(initial=0)) < LARGEST_VALUE:
         raise ValueError(f"a fit needs values below {LARGEST_VALUE:g}")
-    return np.rint(values * 2.0**bits) / 2.0**bits
+    return 2.0 ** int(np.frexp(1.0123 * largest)[1])
+
+
+def steadied(values: np.ndarray, step: np.ndarray | None = None) -> np.ndarray:
+    """Drop the last binary digits, which vary with the order in which a day's readings were summed."""
+    step = magnitude(values) * 2.0**-37 if step is None else step
+    return np.rint(values / step) * step
 
 
 class SplitSeries(NamedTuple):

@@ -7,7 +7,7 @@ Spark counts that once; every tree is then fitted to all rows without touching t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,54 +15,51 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from stationcast.functions.columns import aggregate, literal
-from stationcast.operators.ordering import random_sample
+from stationcast.functions.columns import literal
+from stationcast.operators.quantiles import column_quantiles
 from stationcast.operators.tasks import to_lists, to_matrix
 from stationcast.settings import PooledSettings
 
-BINS = 32
-# Only the bins' edges come from a sample of this size.
-EDGE_SAMPLE_ROWS = 10_000
 # Labels are summed as whole multiples of this, so that the order of summation doesn't matter.
 LABEL_STEP = 2.0**-20
 
 
-def _bin_edges(rows: DataFrame, row_key: Sequence[str], seed: int) -> np.ndarray:
-    values = random_sample(rows, row_key, EDGE_SAMPLE_ROWS, seed).selectExpr("posexplode(features) AS (slot, value)")
-    ordered = aggregate(values, ["slot"], {"sorted": "sort_array(collect_list(value))"})
-    picked = f"transform(sequence(1, {BINS - 1}), bin -> sorted[int(bin * size(sorted) / {BINS})])"
-    edges = ordered.selectExpr("slot", f"{picked} AS edges")
+def _bin_edges(rows: DataFrame, bins: int) -> np.ndarray:
+    """Each feature's exact quantiles over all rows."""
+    slots = [f"slot{slot}" for slot in range(len(rows.first().features))]
+    columns = rows.selectExpr(*(f"features[{slot}] AS {name}" for slot, name in enumerate(slots)))
+    quantiles = column_quantiles(columns, slots, [edge / bins for edge in range(1, bins)])
     # An edge lies just above a value that occurs, so rounding noise can't move that value across it.
-    return to_matrix(edges.toArrow().sort_by("slot")["edges"]) + 1e-9
+    return np.array([quantiles[name] for name in slots]) + 1e-9
 
 
 def _tally(rows: DataFrame, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row counts by (feature, bin, feature, bin), and label sums by (feature, bin)."""
-    first, second = np.triu_indices(len(edges))
+    (first, second), width = np.triu_indices(len(edges)), edges.shape[1] + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = np.zeros((len(first), BINS * BINS + BINS))
+        tallies = np.zeros((len(first), width * width + width))
         for batch in batches:
             bins = [np.searchsorted(cuts, values) for cuts, values in zip(edges, to_matrix(batch["features"]).T)]
             labels = np.rint(batch["label"].to_numpy() / LABEL_STEP)
             for tally, one, other in zip(tallies, first, second):
-                tally[:-BINS] += np.bincount(bins[one] * BINS + bins[other], minlength=BINS * BINS)
+                tally[:-width] += np.bincount(bins[one] * width + bins[other], minlength=width * width)
                 if one == other:
-                    tally[-BINS:] += np.bincount(bins[one], labels, BINS)
+                    tally[-width:] += np.bincount(bins[one], labels, width)
         yield pa.record_batch({"pair": np.arange(len(first)), "tally": to_lists(tallies)})
 
     parts = rows.select("features", "label").mapInArrow(count, "pair bigint, tally array<double>")
     totals = parts.groupBy("pair").agg(vector_to_array(Summarizer.sum(array_to_vector(parts["tally"]))).alias("tally"))
     # One row per pair of features comes back, however many rows were counted.
     tallies = to_matrix(totals.toArrow().sort_by("pair")["tally"])
-    counts, pairs = np.empty((len(edges), BINS, len(edges), BINS)), tallies[:, :-BINS].reshape(-1, BINS, BINS)
+    counts, pairs = np.empty((len(edges), width, len(edges), width)), tallies[:, :-width].reshape(-1, width, width)
     counts[first, :, second], counts[second, :, first] = pairs, pairs.transpose(0, 2, 1)
-    return counts, tallies[first == second, -BINS:] * LABEL_STEP
+    return counts, tallies[first == second, -width:] * LABEL_STEP
 
 
-def fit_stumps(rows: DataFrame, row_key: Sequence[str], settings: PooledSettings, seed: int) -> DataFrame:
+def fit_stumps(rows: DataFrame, settings: PooledSettings) -> DataFrame:
     """Boost ``label`` on ``features``, an array without nulls. One row per tree; the first adds the mean."""
-    edges = _bin_edges(rows, row_key, seed)
+    edges = _bin_edges(rows, settings.bins)
     counts, sums = _tally(rows, edges)
     # From here on, figures cover all rows left of an edge; the last "edge" has every row on its left.
     together, residuals = counts.cumsum(axis=1).cumsum(axis=3), sums.cumsum(axis=1)

@@ -35,14 +35,14 @@ class ForecastRun(NamedTuple):
 
 
 def evaluate(
-    series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS, keep_trees: bool = True
+    series: DataFrame, folder: str, settings: ForecastSettings = DEFAULTS, to_forecast: bool = True
 ) -> Evaluation:
     """Fit the members on daily series; store their ``models``, ``test_predictions``, ``scores`` and ``failures``.
 
     Weights come from the days that also score the ensemble, so its scores are a little optimistic.
     """
     panel = settings.panel.within(series.columns)
-    members = Members(store.save(fit_members(series, settings, keep_trees), folder, "models", store.LARGE_ROWS), panel)
+    members = Members(store.save(fit_members(series, settings, to_forecast), folder, "models", store.LARGE_ROWS), panel)
     predictions, scores, _ = store.save_all(
         folder,
         test_predictions=scoring.with_ensemble(members.predictions(), panel.key),
@@ -161,7 +161,7 @@ def actual_vs_predicted(
 ) -> DataFrame:
     """Every member's and the ensemble's prediction of each test day, beside the truth."""
     folder = output_folder(spark, out_dir, "evaluate")
-    return evaluate(_series(spark, data_dir, settings), folder, settings, keep_trees=False).predictions
+    return evaluate(_series(spark, data_dir, settings), folder, settings, to_forecast=False).predictions
 
 
 def model_comparison(
@@ -169,7 +169,7 @@ def model_comparison(
 ) -> DataFrame:
     """Every member's and the ensemble's test scores per location, with the weights and the best marked."""
     folder = output_folder(spark, out_dir, "evaluate")
-    return evaluate(_series(spark, data_dir, settings), folder, settings, keep_trees=False).scores
+    return evaluate(_series(spark, data_dir, settings), folder, settings, to_forecast=False).scores
 
 
 def forecast_all_locations(
