@@ -103,6 +103,14 @@ class Members:
 
         return map_group_pairs(*sides, [key, "model"], run, schema)
 
+    def predict(self, days: DataFrame) -> DataFrame:
+        """Each tree member's prediction for its own location's rows of a feature matrix."""
+
+        def apply(forest: Forest, series: pa.Table) -> dict:
+            return {"day": series["day"], "predicted": forest.predict(to_matrix(series["features"]))}
+
+        return self._with_own_model(days, apply, "day date, predicted double")
+
     def contributions(self, days: DataFrame) -> DataFrame:
         """Per row and tree member: its ``features``, their Shapley ``contributions`` and the ``base_value``."""
 
