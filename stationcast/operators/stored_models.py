@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stationcast.functions.columns import aggregate, array_literal, quoted
+from stationcast.functions.columns import aggregate, array_literal, quoted, with_sql
 from stationcast.functions.lookback import feature_names
 from stationcast.models.attribution import shapley_contributions
 from stationcast.models.forest import LEAF, Forest, Nodes
@@ -18,8 +19,9 @@ from stationcast.models.rollout import roll_forward
 from stationcast.operators.model_input import SHUFFLES, forecast_seeds, shuffle_series, with_feature_array
 from stationcast.operators.tasks import map_groups, to_lists, to_matrix
 from stationcast.settings import ExplanationSettings, Panel
+from stationcast.sources.files import materialize, release
 
-# Every task needs the models whole, so they travel with its code; this many nodes take about 100 MB.
+# A task needs its models whole, so they travel with its code; this many nodes take about 100 MB.
 MAX_NODES = 2_000_000
 
 
@@ -39,15 +41,10 @@ def _level_order(tree: Row, slots: dict[str, int]) -> Nodes:
     return Nodes(*map(np.array, zip(*listed)))
 
 
-class StoredModels:
-    """The models in a table of one row per tree (``tree_id``, ``model``, ``tree_weight``, ``nodes``)."""
+class _Part:
+    """Whole models that are small enough to travel together with a task's code."""
 
-    def __init__(self, trees: DataFrame, panel: Panel, only: Sequence[str] | None = None):
-        if only is not None:
-            trees = trees.where(F.col("model").isin(list(only)))
-        nodes = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]
-        if nodes > MAX_NODES:
-            raise ValueError(f"The stored models have {nodes} nodes; select at most {MAX_NODES} at a time")
+    def __init__(self, trees: DataFrame, panel: Panel):
         self.panel, self.features = panel, feature_names(panel)
         slots, parts = {name: slot for slot, name in enumerate(self.features)}, {}
         for tree in sorted(trees.collect(), key=lambda tree: (tree.model, tree.tree_id)):
@@ -62,7 +59,6 @@ class StoredModels:
         return listed.withColumn("model", F.expr(f"string({array_literal(self.names)}[slot])"))
 
     def predictions(self, days: DataFrame) -> DataFrame:
-        """Every model's prediction for every row of a feature matrix."""
         forests = self._forests
 
         @F.arrow_udf("array<double>")
@@ -74,11 +70,8 @@ class StoredModels:
             quoted(self.panel.key), "day", "model", "actual", "result AS predicted"
         )
 
-    def forecast(self, daily: DataFrame, horizon: int, weights: DataFrame | None = None) -> DataFrame:
-        """Roll each series forward on the models' blend: its ``last_day`` and a ``forecast`` per step.
-
-        ``weights`` has a ``weight`` for each location and model; without it, models weigh the same.
-        """
+    def rolled(self, future: Column, shares: Column, steps: int) -> Column:
+        """The forecast from a seed's ``recent`` values and ``future`` features, with a share for each model."""
         panel, names, forests = self.panel, self.features, self._forests
 
         @F.arrow_udf("array<double>")
@@ -88,19 +81,12 @@ class StoredModels:
             def blend(x: np.ndarray, _: int) -> np.ndarray:
                 return sum(weight * forest.predict(x) for forest, weight in weighted)
 
-            features = to_matrix(future).reshape(len(future), horizon, -1)
+            features = to_matrix(future).reshape(len(future), steps, -1)
             return to_lists(roll_forward(features, to_matrix(recent), panel, names, blend))
 
-        seeds = forecast_seeds(daily, panel, horizon).where(F.lit(bool(self.names)))
-        if weights is None:
-            seeds = seeds.withColumn("shares", F.array_repeat(F.lit(1 / max(1, len(self.names))), len(self.names)))
-        else:
-            in_order = "sort_array(collect_list(struct(model, weight))).weight"
-            seeds = seeds.join(aggregate(weights, [panel.key], {"shares": in_order}), panel.key)
-        return seeds.select(quoted(panel.key), "last_day", roll("future", "recent", "shares").alias("forecast"))
+        return roll(future, "recent", shares)
 
     def contributions(self, days: DataFrame) -> DataFrame:
-        """Per row and model: its ``features``, their Shapley ``contributions`` and the ``base_value``."""
         forests, width = self._forests, len(self.features)
 
         @F.arrow_udf("array<array<double>>")
@@ -120,7 +106,6 @@ class StoredModels:
         )
 
     def shuffles(self, days: DataFrame, settings: ExplanationSettings) -> DataFrame:
-        """Per location, model and feature: how much the error on these days grows when it is shuffled."""
         forests, models, names, key = self._forests, self.names, self.features, self.panel.key
 
         def shuffle(series: pa.Table) -> dict:
@@ -129,3 +114,77 @@ class StoredModels:
         each_model = F.explode(F.expr(f"cast({array_literal(models)} AS array<string>)"))
         rows = with_feature_array(days, self.panel).withColumn("model", each_model)
         return map_groups(rows, [key, "model"], shuffle, SHUFFLES)
+
+
+class StoredModels:
+    """The models in a table of one row per tree (``tree_id``, ``model``, ``tree_weight``, ``nodes``).
+
+    They are divided into parts of at most ``MAX_NODES`` nodes, and no task receives more than one part.
+    """
+
+    def __init__(self, trees: DataFrame, panel: Panel, only: Sequence[str] | None = None):
+        if only is not None:
+            trees = trees.where(F.col("model").isin(list(only)))
+        groups, room = [[]], MAX_NODES
+        for name, nodes in sorted(aggregate(trees, ["model"], {"nodes": "sum(size(nodes))"}).collect()):
+            if nodes > MAX_NODES:
+                raise ValueError(f"The model {name!r} has {nodes} nodes, but a task holds at most {MAX_NODES}")
+            if nodes > room:
+                groups, room = [*groups, []], MAX_NODES
+            groups[-1].append(name)
+            room -= nodes
+        self.panel, self.names = panel, [name for group in groups for name in group]
+        self._parts = [_Part(trees.where(F.col("model").isin(group)), panel) for group in groups]
+
+    def _from_all_parts(self, rows: DataFrame, work: Callable[[_Part, DataFrame], DataFrame]) -> DataFrame:
+        if len(self._parts) == 1:
+            return work(self._parts[0], rows)
+        # The branches of a union would share one stage, and so every task would be sent all parts.
+        rows = materialize(rows)
+        results = [materialize(work(part, rows)) for part in self._parts]
+        release(rows)
+        return reduce(DataFrame.unionByName, results)
+
+    def predictions(self, days: DataFrame) -> DataFrame:
+        """Every model's prediction for every row of a feature matrix."""
+        return self._from_all_parts(days, _Part.predictions)
+
+    def contributions(self, days: DataFrame) -> DataFrame:
+        """Per row and model: its ``features``, their Shapley ``contributions`` and the ``base_value``."""
+        return self._from_all_parts(days, _Part.contributions)
+
+    def shuffles(self, days: DataFrame, settings: ExplanationSettings) -> DataFrame:
+        """Per location, model and feature: how much the error on these days grows when it is shuffled."""
+        return self._from_all_parts(days, partial(_Part.shuffles, settings=settings))
+
+    def forecast(self, daily: DataFrame, horizon: int, weights: DataFrame | None = None) -> DataFrame:
+        """Roll each series forward on the models' blend: its ``last_day`` and a ``forecast`` per step.
+
+        ``weights`` has a ``weight`` for each location and model; without it, models weigh the same.
+        """
+        key = self.panel.key
+        seeds = forecast_seeds(daily, self.panel, horizon).where(F.lit(bool(self.names)))
+        if weights is None:
+            seeds = seeds.withColumn("shares", F.array_repeat(F.lit(1 / max(1, len(self.names))), len(self.names)))
+        else:
+            in_order = "sort_array(collect_list(struct(model, weight))).weight"
+            seeds = seeds.join(aggregate(weights, [key], {"shares": in_order}), key)
+        if len(self._parts) == 1:
+            seeds = seeds.withColumn("forecast", self._parts[0].rolled(F.col("future"), F.col("shares"), horizon))
+        else:
+            seeds = self._roll_in_turns(seeds, horizon)
+        return seeds.select(quoted(key), "last_day", "forecast")
+
+    def _roll_in_turns(self, seeds: DataFrame, horizon: int) -> DataFrame:
+        """A step needs every model's prediction, so each part adds its share in a pass of its own over the seeds."""
+        seeds = stored = materialize(with_sql(seeds, {"forecast": "cast(array() AS array<double>)", "blend": "0D"}))
+        for step in range(1, horizon + 1):
+            for part in self._parts:
+                shares = F.slice("shares", self.names.index(part.names[0]) + 1, len(part.names))
+                added = part.rolled(F.slice("future", step, 1), shares, 1)[0]
+                seeds = materialize(seeds.withColumn("blend", F.col("blend") + added))
+                release(stored)
+                stored = seeds
+            recent = "slice(array_append(recent, blend), 2, size(recent))"
+            seeds = with_sql(seeds, {"recent": recent, "forecast": "array_append(forecast, blend)", "blend": "0D"})
+        return seeds

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted
-from stationcast.operators import daily, scoring
+from stationcast.operators import backtest, daily, scoring
 from stationcast.operators.model_input import forecast_steps
 from stationcast.operators.stored_models import StoredModels
 from stationcast.settings import ForecastSettings, Panel
@@ -83,6 +83,14 @@ def recursive_ensemble_forecast(
     return blended_forecast(materialize(series), models, output_folder(spark, out_dir, "forecast"), settings)
 
 
+def recursive_backtest(spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+    """How the stored ensemble's error grows with the step, when started from each recent day without hindsight."""
+    observations = read_table(spark, data_dir, "observations")
+    models = StoredModels(read_table(spark, data_dir, "model_trees"), settings.panel.within(observations.columns))
+    forecasts = backtest.past_forecasts(observations, models, settings.horizon, settings.test_share)
+    return backtest.scores_by_step(forecasts, models.panel)
+
+
 def _blended_timelines(spark: SparkSession, data_dir: str, folder: str, settings: ForecastSettings) -> DataFrame:
     series, models = series_and_models(spark, data_dir, settings.panel)
     series = materialize(series)
