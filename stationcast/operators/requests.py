@@ -28,16 +28,13 @@ def horizon_allowed(settings: ServiceSettings) -> str:
     return f"horizon BETWEEN {settings.min_horizon} AND {settings.max_horizon}"
 
 
-def decide(requests: DataFrame, observations: DataFrame, settings: ServiceSettings) -> DataFrame:
-    """Each request's ``status``, and in ``served_by`` the request whose result answers it.
+def judge(requests: DataFrame, observations: DataFrame, settings: ServiceSettings) -> DataFrame:
+    """The requests with their defaults filled in, their ``turn``, and a ``refusal`` unless they are accepted.
 
     An explanation needs an earlier forecast of the default horizon for its location.
     """
     key = settings.forecast.panel.key
-    asked = with_sql(
-        with_defaults(requests, settings),
-        {"turn": "struct(requested_at, request_id)", "variant": f"if(endpoint = '{FORECAST}', string(horizon), model)"},
-    )
+    asked = with_sql(with_defaults(requests, settings), {"turn": "struct(requested_at, request_id)"})
     unlocks = f"endpoint = '{FORECAST}' AND horizon = {settings.forecast.horizon}"
     locations = aggregate(asked, [key], {"first_forecast": f"min(turn) FILTER (WHERE {unlocks})", "known": "true"})
     locations = materialize(locations.join(observations.select(quoted(key)).distinct(), key, "semi"))
@@ -46,9 +43,15 @@ def decide(requests: DataFrame, observations: DataFrame, settings: ServiceSettin
             OR endpoint = '{FORECAST}' AND NOT {horizon_allowed(settings)} THEN 'invalid'
         WHEN known IS NULL THEN 'unknown_location'
         WHEN endpoint = '{EXPLANATION}' AND (first_forecast IS NULL OR first_forecast > turn) THEN 'no_forecast' END"""
-    judged = with_sql(lookup(asked, locations, [key]), {"refusal": refusal})
+    return with_sql(lookup(asked, locations, [key]), {"refusal": refusal})
 
-    question = ["endpoint", key, "variant"]
+
+def decide(requests: DataFrame, observations: DataFrame, settings: ServiceSettings) -> DataFrame:
+    """Each request's ``status``, and in ``served_by`` the request whose result answers it."""
+    variant = {"variant": f"if(endpoint = '{FORECAST}', string(horizon), model)"}
+    asked = with_sql(with_defaults(requests, settings), variant)
+    judged = with_sql(judge(requests, observations, settings), variant)
+    question = ["endpoint", settings.forecast.panel.key, "variant"]
     firsts = materialize(aggregate(judged.where("refusal IS NULL"), question, {"first_id": "min_by(request_id, turn)"}))
     return lookup(judged, firsts, question, keys_from=asked).selectExpr(
         "request_id",

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.columns import quoted
-from stationcast.operators import daily, requests
+from stationcast.functions.columns import array_literal, literal, quoted, with_sql
+from stationcast.operators import daily, importance, requests
 from stationcast.operators.joins import lookup
 from stationcast.operators.model_input import forecast_steps
 from stationcast.operators.stored_models import StoredModels
+from stationcast.plans.explanation import rank_features
 from stationcast.plans.stored_forecasts import local_weights
-from stationcast.settings import ForecastSettings, ServiceSettings
+from stationcast.settings import TREE_MODELS, ForecastSettings, ServiceSettings
 from stationcast.sources import store
 from stationcast.sources.files import materialize, output_folder
+from stationcast.sources.provenance import data_version, digest
 from stationcast.sources.tables import read_table
 
 DEFAULTS = ServiceSettings()
@@ -36,13 +41,14 @@ def serve(
 ) -> DataFrame:
     """Answer a log's forecast requests from stored models, and record the ``refused_requests``.
 
-    Results are saved by location and horizon, and only those not saved yet are computed.
+    Results are saved by location and horizon, and only those not yet saved for these inputs are computed.
     """
     panel, allowed = settings.forecast.panel, requests.horizon_allowed(settings)
     key, question = quoted(panel.key), [panel.key, "horizon"]
     wanted = requests.with_defaults(log, settings).where(f"endpoint = '{requests.FORECAST}'")
     wanted = wanted.select("request_id", key, "horizon")
-    saved = store.Table(log.sparkSession, f"{folder}/answers/{store.fingerprint([rows, trees], settings.forecast)}")
+    version = digest(data_version(rows), data_version(trees), settings.forecast)
+    saved = store.Table(log.sparkSession, f"{folder}/answers/{version}")
 
     unanswered = wanted.where(f"{key} IS NOT NULL AND {allowed}").select(key, "horizon").distinct()
     unanswered = materialize(unanswered.join(saved.read(), question, "anti") if saved.exists() else unanswered)
@@ -59,6 +65,54 @@ def serve(
     return steps.select("request_id", "step", key, "day", quoted(f"forecast_{panel.target}"))
 
 
+def _explain(
+    questions: DataFrame, models: list[str], rows: DataFrame, trees: DataFrame, settings: ServiceSettings
+) -> DataFrame:
+    """The leading features of each asked location and model, on all its test days."""
+    panel, options = settings.forecast.panel.within(rows.columns), replace(settings.explanation, shapley_days=None)
+    series = daily.fill_days(daily.day_means(rows, panel).join(questions, panel.key, "semi"), panel)
+    days = materialize(daily.held_out_features(series, panel, settings.forecast.test_share))
+
+    def rank(model: str) -> DataFrame:
+        asked = days.join(questions.where(questions["model"] == model), panel.key, "semi")
+        return rank_features(StoredModels(trees, panel, [model]), asked, options)
+
+    ranking = importance.with_exogenous_fraction(reduce(DataFrame.unionByName, map(rank, models)), panel)
+    return importance.shown_leaders(ranking, panel, options.leading_features)
+
+
+def serve_explanations(
+    log: DataFrame, rows: DataFrame, trees: DataFrame, folder: str, settings: ServiceSettings = DEFAULTS
+) -> DataFrame:
+    """Answer a log's explanation requests from stored models, and record the ``refused_explanations``.
+
+    A model that isn't stored gives way to the first that is. Results are saved by location and model, in full
+    and rounded for ``display``, and only those not yet saved for these inputs and settings are computed.
+    """
+    spark, key = log.sparkSession, settings.forecast.panel.key
+    stored = [row.model for row in trees.select("model").distinct().collect()]
+    fallback = literal(next((name for name in TREE_MODELS if name in stored), None))
+    chosen = f"if(array_contains(cast({array_literal(stored)} AS array<string>), model), model, {fallback}) AS model"
+    judged = requests.judge(log, rows, settings).where(f"endpoint = '{requests.EXPLANATION}'")
+    wanted, question = materialize(judged.selectExpr("request_id", quoted(key), chosen, "refusal")), [key, "model"]
+
+    version = digest(data_version(rows), data_version(trees), settings)
+    saved, shown = (store.Table(spark, f"{folder}/explanations/{version}/{name}") for name in ("answers", "display"))
+    unanswered = wanted.where("refusal IS NULL AND model IS NOT NULL").select(*map(quoted, question)).distinct()
+    unanswered = materialize(unanswered.join(saved.read(), question, "anti") if saved.exists() else unanswered)
+    models = [row.model for row in unanswered.select("model").distinct().collect()]
+    if models or not saved.exists():
+        saved.add(_explain(unanswered, models or [settings.explanation.model], rows, trees, settings))
+    shown.replace(importance.rounded_for_display(saved.read()))
+
+    reason = """coalesce(refusal, CASE WHEN model IS NULL THEN 'no_stored_model'
+        WHEN position IS NULL THEN 'too_few_days' END)"""
+    answered = with_sql(lookup(wanted, saved.read(), question), {"reason": reason})
+    refused = answered.where("reason IS NOT NULL AND coalesce(position, 1) = 1")
+    store.save(refused.select("request_id", *map(quoted, question), "reason"), folder, "refused_explanations")
+    return answered.where("reason IS NULL").select("request_id", *map(quoted, saved.read().columns))
+
+
 def validate_requests(spark: SparkSession, data_dir: str, settings: ServiceSettings = DEFAULTS) -> DataFrame:
     """Whether each logged request is refused, has to be computed or can reuse an earlier result."""
     log, observations = (read_table(spark, data_dir, name) for name in ("service_requests", "observations"))
@@ -71,3 +125,11 @@ def serve_forecast_requests(
     """Every acceptable forecast request's answer, day by day up to its own horizon."""
     tables = (read_table(spark, data_dir, name) for name in ("service_requests", "observations", "model_trees"))
     return serve(*tables, output_folder(spark, out_dir, "serve"), settings)
+
+
+def serve_explanation_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ServiceSettings = DEFAULTS
+) -> DataFrame:
+    """Every acceptable explanation request's answer: the leading features of its model at its location."""
+    tables = (read_table(spark, data_dir, name) for name in ("service_requests", "observations", "model_trees"))
+    return serve_explanations(*tables, output_folder(spark, out_dir, "serve"), settings)

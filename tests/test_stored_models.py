@@ -1,18 +1,20 @@
 """Recursive forecasts and explanations of stored models against brute force."""
 
+import shutil
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from stationcast.functions.lookback import feature_names
 from stationcast.operators import importance, stored_models
-from stationcast.plans import explanation, features_sql, serving, stored_forecasts
+from stationcast.plans import explanation, features_sql, serving, serving_sql, stored_forecasts
 from stationcast.schemas import DRIVERS
-from stationcast.settings import ExplanationSettings, ForecastSettings, Panel
+from stationcast.settings import TREE_MODELS, ExplanationSettings, ForecastSettings, Panel
 from stationcast.sources import store
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, sql
@@ -86,7 +88,78 @@ def test_an_unknown_model_is_reported_and_gives_no_rows(spark, awkward, caplog):
     assert explanation.explain_stored_model(spark, awkward, settings=ExplanationSettings(model="absent")).count() == 0
 
 
-def test_models_too_large_for_a_task_are_refused(spark, awkward, monkeypatch):
+def test_models_that_fit_a_task_only_in_parts_give_the_same_results(spark, awkward, monkeypatch):
+    def results() -> list[pd.DataFrame]:
+        short = ForecastSettings(horizon=3)
+        forecast = stored_forecasts.recursive_ensemble_forecast(spark, awkward, settings=short)
+        return [frame(forecast), frame(explanation.shapley_importance(spark, awkward))]
+
+    whole, trees = results(), pd.read_parquet(f"{awkward}/model_trees.parquet")
+    monkeypatch.setattr(stored_models, "MAX_NODES", trees.nodes.map(len).groupby(trees.model).sum().max())
+    for in_parts, expected in zip(results(), whole):
+        assert_same_rows(in_parts, expected)
+
+
+def test_the_backtest_equals_forecasts_from_observations_cut_off_at_each_origin(spark, awkward, tmp_path):
+    rows = pd.read_parquet(f"{awkward}/observations.parquet").assign(day=lambda rows: rows.last_updated.dt.date)
+    # One driver starts only among the origins, so the earlier ones must not see it.
+    rows.loc[rows.last_updated < rows.groupby(KEY).last_updated.transform("max") - timedelta(days=4), "humidity"] = None
+    whole, cut = (shutil.copytree(awkward, tmp_path / name) for name in ("whole", "cut"))
+    rows.drop(columns="day").to_parquet(whole / "observations.parquet", index=False)
+
+    observed = rows.groupby([KEY, "day"])[TARGET].mean().dropna()
+    last_training_day = sql(str(whole), features_sql.SPLIT_DAYS).query("split == 'train'").groupby(KEY).day.max()
+    origins = [(name, day) for name, day in observed.index if day >= last_training_day.get(name, date.max)]
+    known = [rows[(rows[KEY] == name) & (rows.day <= day)] for name, day in origins]
+    renamed = [part.assign(**{KEY: str(number)}) for number, part in enumerate(known)]
+    pd.concat(renamed).to_parquet(cut / "observations.parquet", index=False)
+    errors = [
+        (name, step, observed[name, day] - forecast, observed[name, day] - observed[origins[int(number)]])
+        for number, step, day, forecast in stored_forecasts.recursive_ensemble_forecast(spark, str(cut)).collect()
+        if (name := origins[int(number)][0], day) in observed.index
+    ]
+    expected = pd.DataFrame(errors, columns=[KEY, "step", "error", "drift"]).groupby([KEY, "step"], as_index=False)
+    expected = expected.agg(
+        origin_count=("error", "size"),
+        bias=("error", "mean"),
+        mae=("error", lambda error: error.abs().mean()),
+        rmse=("error", lambda error: np.sqrt((error**2).mean())),
+        persistence_rmse=("drift", lambda error: np.sqrt((error**2).mean())),
+    )
+    assert_same_rows(frame(stored_forecasts.recursive_backtest(spark, str(whole))), expected)
+
+
+def test_explanation_requests_get_their_own_models_ranking_once(spark, small_tables, out_dir):
+    found = frame(serving.serve_explanation_requests(spark, small_tables, out_dir))
+    log = pd.read_parquet(f"{small_tables}/service_requests.parquet").query("endpoint == 'explainability'")
+    log = log.merge(sql(small_tables, serving_sql.REQUEST_STATUSES)).fillna({"model": MODEL})
+    log.loc[~log.model.isin(TREE_MODELS), "model"] = TREE_MODELS[0]
+    is_served = log.served_by.notna() & log[KEY].isin(held_out_days(small_tables)[KEY])
+    asked, refused = ["request_id", KEY, "model"], frame(store.load(spark, out_dir, "refused_explanations"))
+    assert_same_rows(found.query("position == 20")[asked], log[is_served][asked])
+    assert sorted(refused.request_id) == sorted(log.request_id[~is_served])
+
+    ranking = frame(explanation.explain_stored_model(spark, small_tables, settings=ExplanationSettings(shuffles=8)))
+    leaders = ranking.sort_values(["combined_rank", "feature"]).groupby(KEY).head(20).iloc[:, :-2]
+    answers = found[found.model == MODEL][list(leaders)].drop_duplicates()
+    assert len(answers) and len(found) == 20 * is_served.sum()
+    assert_same_rows(answers, leaders[leaders[KEY].isin(answers[KEY])])
+    assert_same_rows(frame(serving.serve_explanation_requests(spark, small_tables, out_dir)), found)
+    (answers_folder,) = Path(out_dir).glob("explanations/*/answers")
+    assert not any(len(pd.read_parquet(later)) for later in sorted(answers_folder.iterdir())[1:])
+
+
+def test_answers_are_not_reused_once_the_models_are_replaced_in_place(spark, awkward, tmp_path, out_dir):
+    tables = str(shutil.copytree(awkward, tmp_path / "in"))
+    before = frame(serving.serve_forecast_requests(spark, tables, out_dir))
+    trees = pq.read_table(f"{tables}/model_trees.parquet")
+    muted = trees.drop_columns("tree_weight").append_column("tree_weight", [[0.0] * len(trees)])
+    pq.write_table(muted, f"{tables}/model_trees.parquet")
+    after = frame(serving.serve_forecast_requests(spark, tables, out_dir))
+    assert len(after) == len(before) and before[f"forecast_{TARGET}"].any() and not after[f"forecast_{TARGET}"].any()
+
+
+def test_a_single_model_too_large_for_a_task_is_refused(spark, awkward, monkeypatch):
     monkeypatch.setattr(stored_models, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="nodes"):
         stored_forecasts.recursive_forecast(spark, awkward)
