@@ -19,6 +19,7 @@ STAGES = {
     "run": ("prepare, explore, then forecast and explain one location", lambda work, args: work.run(args.location)),
     "prepare": ("build the processed table from the raw readings", lambda work, args: work.prepare(args.afresh)),
     "overview": ("the processed table's key figures", lambda work, _: work.overview()),
+    "schema": ("the processed table's columns and their types", lambda work, _: work.schema()),
     "locations": ("the processed table's locations", lambda work, _: work.locations()),
     "explore": ("write the tables behind all charts and maps", lambda work, _: work.explore()),
     "forecast": ("forecast one location", lambda work, args: work.dashboard().forecast(args.location)),
@@ -37,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("stage", choices=STAGES, metavar="stage")
     parser.add_argument("--folder", required=True, help="where the processed table and all results are kept")
     parser.add_argument("--raw", help="raw readings: a .parquet table, or a CSV file or folder")
+    parser.add_argument("--processed-csv", help="a table that is processed already, to take instead of --raw")
     parser.add_argument("--afresh", action="store_true", help="let prepare replace a saved processed table")
     parser.add_argument("--location", help="default: the most observed one")
     parser.add_argument("--horizon", type=int, help="days to forecast")
@@ -61,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         settings = _settings(args)
-        workflow = Workflow(start_session(), Paths.under(args.folder, args.raw), settings)
+        workflow = Workflow(start_session(), Paths.under(args.folder, args.raw, args.processed_csv), settings)
         result = STAGES[args.stage][1](workflow, args)
     except (FileNotFoundError, ValueError) as error:
         print(f"stationcast: {error}", file=sys.stderr)

@@ -8,8 +8,10 @@ from pyspark.sql.types import StringType
 from stationcast.functions.columns import aggregate, quoted, with_sql
 from stationcast.functions.times import time_from_epoch, time_from_text
 from stationcast.operators.imputation import fill_all
+from stationcast.operators.joins import lookup
 from stationcast.operators.ordering import first_per_key
 from stationcast.settings import Panel, PreparationSettings
+from stationcast.sources.files import materialize
 
 
 def first_deliveries(rows: DataFrame, panel: Panel) -> DataFrame:
@@ -18,14 +20,18 @@ def first_deliveries(rows: DataFrame, panel: Panel) -> DataFrame:
 
 
 def counted_first_deliveries(rows: DataFrame, panel: Panel) -> DataFrame:
-    """``first_deliveries`` with the number of ``copies`` delivered, and of distinct ``versions`` among them."""
+    """``first_deliveries`` with the number of ``copies`` delivered, and of distinct ``versions`` among them.
+
+    Repeats are found on the keys and a hash of the rest, so whole rows are shuffled at most once.
+    """
     row_id = quoted(panel.row_id)
-    content = [name for name in rows.columns if name != panel.row_id]
-    versions = aggregate(rows, content, {panel.row_id: f"min({row_id})", "_repeats": "count(*)"})
-    firsts = first_per_key(
-        versions, [panel.key, panel.time], row_id, {"copies": "sum(_repeats)", "versions": "count(*)"}
-    )
-    return firsts.select(*map(quoted, rows.columns), "copies", "versions")
+    # A hash skips nulls, so their places are hashed too.
+    content = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in rows.columns if name != panel.row_id)
+    keyed = with_sql(rows, {"_key": f"struct({quoted(panel.key)}, {quoted(panel.time)})"})
+    totals = {"_first": f"min({row_id})", "copies": "count(*)", "versions": f"count(DISTINCT xxhash64({content}))"}
+    repeated = materialize(aggregate(keyed, ["_key"], totals).where("copies > 1"))
+    firsts = lookup(keyed, repeated, ["_key"]).where(f"_first IS NULL OR _first = {row_id}")
+    return firsts.drop("_key", "_first").fillna(1, ["copies", "versions"])
 
 
 # Aggregates over `counted_first_deliveries` that tell why rows were removed.

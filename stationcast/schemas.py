@@ -13,6 +13,8 @@ AIR_QUALITY = DUST + GASES
 
 # The continuous measurements that are screened for outliers.
 SENSORS = MAIN_VARIABLES + ("cloud", "feels_like_celsius", "visibility_km", "uv_index", "gust_kph") + DUST
+# The order of the processed table's outlier flags and z-scores.
+PROCESSED_ORDER = ("temperature_celsius", "wind_kph", "pressure_mb", "precip_mm", "humidity", *SENSORS[5:], *POSITION)
 MEASUREMENTS = POSITION + SENSORS + GASES
 
 # What a day's temperature is predicted from, besides its own past and the calendar.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from stationcast.functions.columns import non_finite_as_null, quoted
 from stationcast.sources import files
 
+# Spark reads a quoted empty field as null too, unless null is given some other spelling.
+NO_TEXT = "\0"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -19,15 +23,25 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return non_finite_as_null(spark.read.parquet(path))
 
 
-def read_processed_csv(spark: SparkSession, path: str, time: str = "last_updated") -> DataFrame:
-    """An already processed table that was saved as headered CSV. Finding its types takes an extra scan."""
+def read_processed_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """An already processed table that was saved as headered CSV. An empty field is null, and ``""`` an empty text.
+
+    Finding the types of columns outside ``types`` takes an extra scan. With ``multi_line``, texts may hold line
+    breaks, but each file is read by one task.
+    """
     files.require(spark, path, "CSV table")
-    rows = spark.read.options(header=True, inferSchema=True, escape='"', preferDate=False).csv(path)
-    # Read again with the time as text: an inferred timestamp would be shifted by the session's zone.
-    fields = [StructField(field.name, StringType() if field.name == time else field.dataType) for field in rows.schema]
-    rows = spark.read.options(header=True, escape='"', enforceSchema=False).csv(path, schema=StructType(fields))
-    rows = rows.withColumn(time, rows[quoted(time)].cast("timestamp_ntz"))
-    return non_finite_as_null(rows.toDF(*(name.lower().replace(".", "_") for name in rows.columns)))
+    types = {"last_updated": "timestamp_ntz"} if types is None else types
+    options = {"header": True, "escape": '"', "nullValue": NO_TEXT, "multiLine": multi_line}
+    found = spark.read.options(**options).csv(path).schema
+    names = [name.lower().replace(".", "_") for name in found.names]
+    if not types.keys() >= set(names):
+        found = spark.read.options(**options, inferSchema=True, preferDate=False).csv(path).schema
+    # Everything is read as text and then cast: a parsed timestamp would be shifted by the session's zone.
+    texts = spark.read.options(**options, enforceSchema=False).csv(path).toDF(*names)
+    typed = (texts[quoted(name)].cast(types.get(name, field.dataType)) for name, field in zip(names, found))
+    return non_finite_as_null(texts.select(*typed))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
