@@ -31,7 +31,7 @@ def _capture_ids(records: DataFrame) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFrame:
-    """One row per capture: ``capture_id``, ``part``, the ``response``, and lists of ``requests``, ``metadata``, ``others``.
+    """A row per capture: ``capture_id``, ``part``, ``response``, and lists of ``requests``, ``metadata``, ``others``.
 
     Records are nested with all their columns, and may lie in any order and file. One that leads to no response is
     a capture of its own with a null response. Records with one id count once, and those without get one from their

@@ -32,7 +32,7 @@ def _contract(links: pa.Table) -> dict:
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
-    """For links given as two non-null long columns, each ``node`` that reaches a smaller one, and the least as ``root``.
+    """For links in two non-null long columns, each ``node`` that reaches a smaller one, and the least as ``root``.
 
     Tasks contract bounded portions of the links to stars, and every link then skips to its root's own root, as in
     the small-star and large-star steps of Kiveris et al. (2014). Links are dealt by their larger end, so those of a

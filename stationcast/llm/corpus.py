@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.columns import quoted
+from stationcast.session import temporarily
 from stationcast.sources.files import materialize, release
 
 TEXT = "coalesce(text, '')"
@@ -29,13 +30,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 def settle(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     """Write rows to the shared folder, then free the shuffle files and the ``spent`` tables behind them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with temporarily(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
         stored = materialize(rows)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
     release(*spent)
     return stored
 

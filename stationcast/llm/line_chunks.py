@@ -42,7 +42,7 @@ def chunks(settings: ChunkSettings = ChunkSettings()) -> str:
 
 
 def later_copies(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """The ``row`` and ``number`` of each chunk whose bytes also form a chunk of a smaller id, or earlier in its text."""
+    """The ``row`` and ``number`` of each chunk that also occurs under a smaller id, or earlier in its text."""
     numbered = docs.selectExpr(f"{ROW} AS row", "text").selectExpr("row", f"posexplode({chunks(settings)})")
     eligible = numbered.where(f"size(filter(col, line -> line RLIKE r'[^{SPACE}]')) >= {settings.least_lines}")
     places = eligible.selectExpr(

@@ -202,7 +202,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``find_personal_data``, plus the ``redacted`` text. A run of overlapping spans becomes one tag, as ``[EMAIL]``."""
+    """``find_personal_data``, plus the ``redacted`` text. Overlapping spans become one tag, such as ``[EMAIL]``."""
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = Scanner()

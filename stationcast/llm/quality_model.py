@@ -54,7 +54,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: TrainingSetti
     return sample.sort_by("ticket")
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> ChainModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> ChainModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1); nothing but the texts enters the model.
 
     A line takes its document's label. Half the documents are spliced to another, so the model also sees good
@@ -91,7 +93,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def label_lines(docs: DataFrame, model: ChainModel) -> DataFrame:
-    """Add ``lines``: for each line with a word, its ``number`` from 0, its ``probability`` and whether it is ``good``."""
+    """Add ``lines``: for each line with a word, its ``number`` from 0, its ``probability`` and if it is ``good``."""
 
     def label(texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)

@@ -132,6 +132,7 @@ def with_robust_distance(
     overall = estimates.where("cohort.pooled").first()
     if overall is None:
         return with_sql(rows, {"distance": "double(NULL)"})
-    placed = rows.drop("distance").selectExpr("struct(*) AS row", "xxhash64(*) AS salt", f"{own} AS cohort", *coordinates)
+    # The hash gives the join something to spread a hot group by, even if its points coincide.
+    placed = rows.drop("distance").selectExpr("struct(*) AS row", "hash(*) AS salt", f"{own} AS cohort", *coordinates)
     placed = lookup(placed, estimates, ["cohort"]).fillna({name: overall[name] for name in space.parameters})
     return placed.selectExpr("row.*", f"{space.distance} AS distance")

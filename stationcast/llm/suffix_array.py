@@ -74,7 +74,7 @@ def maximal_repeats(suffixes: Sequence[Suffix], shortest: int) -> Iterator[Repea
 
 
 def covered_ranges(suffixes: Sequence[Suffix], repeats: Sequence[Repeat]) -> list[tuple[int, int, int]]:
-    """The (segment, start, end) that repeats cover. Those in one segment all hold its anchor, so they form one range."""
+    """The (segment, start, end) that repeats cover. Those in a segment all hold its anchor, so form one range."""
     longest = [0] * len(suffixes)
     # An interval is yielded after those inside it, so going backwards lets the deeper ones prevail.
     for first, last, length, _ in reversed(repeats):

@@ -18,8 +18,10 @@ def expected_tokens(rows: pd.DataFrame, margin: str) -> dict:
 
 def test_raking_meets_three_margins_at_once(spark):
     pick = random.Random(1)
-    cells = [(*cell, pick.randint(500, 3000)) for cell in itertools.product(["a", "b", "it's", None], ["en", "fr"], [0, 1, 2])]
-    targets = {"source": {"a": 1, "it's": 2, None: 1, "absent": 9}, "lang": {"en": 0.7, "fr": 0.3}, "topic": {0: 1, 1: 1, 2: 2}}
+    combinations = itertools.product(["a", "b", "it's", None], ["en", "fr"], [0, 1, 2])
+    cells = [(*cell, pick.randint(500, 3000)) for cell in combinations]
+    sources = {"a": 1, "it's": 2, None: 1, "absent": 9}
+    targets = {"source": sources, "lang": {"en": 0.7, "fr": 0.3}, "topic": {0: 1, 1: 1, 2: 2}}
     rows = spark.createDataFrame(cells, "source string, lang string, topic int, n_tokens long")
     found = calibrate(rows, list(targets), targets, RakingSettings(token_share=0.3)).toPandas()
     total = 0.3 * found.n_tokens.sum()
@@ -77,7 +79,7 @@ def test_no_rows_give_no_rows(spark):
     assert mix(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("targets", [{"colour": {"red": 1}}, {"source": {"a": -1}}, {"source": {"a": 0}}, {"source": {}}])
+@pytest.mark.parametrize("targets", [{"hue": {"a": 1}}, {"source": {"a": -1}}, {"source": {"a": 0}}, {"source": {}}])
 def test_senseless_targets_are_refused(spark, targets):
     with pytest.raises(ValueError):
         calibrate(documents(spark, []), ["source"], targets)

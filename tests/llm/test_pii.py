@@ -32,12 +32,13 @@ PATTERNS = {
 def matched_plainly(text: str) -> list[tuple]:
     if not re.search("[0-9@]", text):
         return []
-    found = [(kind, *m.span()) for kind, (pattern, valid) in PATTERNS.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    matches = [(kind, match) for kind, (pattern, _) in PATTERNS.items() for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span()) for kind, match in matches if PATTERNS[kind][1](match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
 def test_the_parsers_equal_the_regular_expressions_on_random_strings():
-    parts = [*"@@..--  +()a_é٣\n0", "1", "25", "256", "1.2", ".3.4", "b.c", "4111", "555-12", "4111111111111111", "+1", "0000"]
+    parts = [*"@@..--  +()a_é٣\n0", *"1 25 256 1.2 .3.4 b.c 4111 555-12 4111111111111111 +1 0000".split()]
     pick, scanner, seen = random.Random(1), Scanner(), Counter()
     for _ in range(20_000):
         text = "".join(pick.choices(parts, k=pick.randint(0, 30)))

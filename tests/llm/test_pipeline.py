@@ -10,7 +10,8 @@ from tests.llm.corpora import odd_rows, prose, sample_rows, stored
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_path):
     passage, one_line = prose(1, 600, 40), prose(2, 400, 400)
     # The last text is corrupted on purpose.
-    planted = [passage, passage, f"{prose(3, 200, 40)}\n{passage}", one_line, f" {one_line}", passage.replace(" ", "$$$ ")]
+    planted = [passage, passage, f"{prose(3, 200, 40)}\n{passage}", one_line, f" {one_line}"]
+    planted.append(passage.replace(" ", "$$$ "))
     folder = stored(tmp_path, sample_rows(sample_tables) + odd_rows() + list(enumerate(planted, 9100)))
     shutil.copyfile(f"{sample_tables}/labels.parquet", tmp_path / "labels.parquet")
 
@@ -19,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_p
         stage(spark, tables[-1], folder).write.parquet(f"{folder}/{name}")
         tables.append(spark.read.parquet(f"{folder}/{name}"))
     assert all(table.schema == tables[0].schema for table in tables[:-1])
-    assert all(table.where("n_chars != length(text) OR score || n_lines != 'extraextra'").isEmpty() for table in tables[:-1])
+    altered = "n_chars != length(text) OR score != 'extra' OR n_lines != 'extra'"
+    assert all(table.where(altered).isEmpty() for table in tables[:-1])
 
     ids = [{row.doc_id for row in table.select("doc_id").collect()} for table in tables]
     assert all(later < earlier for earlier, later in pairwise(ids[:-1])) and ids[-1] == ids[-2]

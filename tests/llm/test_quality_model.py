@@ -48,7 +48,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, sample_ta
     flipped = [label ^ (doc_id in held_out) for doc_id, label in labels.items()]
     pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
     again = jobs.quality_scores(spark, stored(tmp_path, [row[:2] for row in sample_rows(sample_tables)]))
-    assert [row.score for row in again.orderBy("doc_id").collect()] == pytest.approx([row.score for row in scored], abs=2e-9)
+    scores = [row.score for row in again.orderBy("doc_id").collect()]
+    assert scores == pytest.approx([row.score for row in scored], abs=2e-9)
 
 
 def test_a_score_is_the_length_weighted_mean_of_its_lines(spark, model):

@@ -28,7 +28,8 @@ def test_counts_are_exact_and_only_junk_is_an_outlier(spark, sample_tables, tmp_
     assert all(row.kept is False for row in verdicts if row.base_failed)
 
     labels = sample_labels(sample_tables)
-    kept = [[row.kept for row in verdicts if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)]
+    judged = [row for row in verdicts if not row.base_failed]
+    kept = [[row.kept for row in judged if labels.get(row.doc_id) == label] for label in (0, 1)]
     assert np.mean(kept[0]) < 0.1 and np.mean(kept[1]) > 0.99
 
 
@@ -40,7 +41,7 @@ def test_a_cluster_of_outliers_does_not_mask_itself(spark):
     outliers = random.normal([30, -30], 8, (600, 2))
     points = np.vstack([inliers, outliers, inliers + [500, 0], [[0, 0], [0, 900]]])
     groups = ["a"] * 2000 + [None] * 1400 + ["tiny"] * 2
-    rows = spark.createDataFrame(pd.DataFrame({"id": range(len(points)), "g": groups, "u": points[:, 0], "v": points[:, 1]}))
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=["u", "v"]).assign(id=range(len(points)), g=groups))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = with_robust_distance(rows, ["g"], ["u", "v"]).orderBy("id").toPandas()["distance"].to_numpy()
 
@@ -60,4 +61,5 @@ def test_chi_square_quantiles_match_the_tables():
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_nothing_to_fit_on_keeps_nothing(spark, rows):
-    assert [(row.kept, row.distance) for row in apply_rules(documents(spark, rows)).collect()] == [(False, None)] * len(rows)
+    verdicts = apply_rules(documents(spark, rows)).collect()
+    assert [(row.kept, row.distance) for row in verdicts] == [(False, None)] * len(rows)

@@ -47,12 +47,14 @@ def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, pag
     for walk in range(60):
         value = centre = pick.getrandbits(64)
         for _ in range(8 if walk else 300):
-            value = (value if walk else centre) ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(1, distance + 1)))
+            flipped = pick.sample(range(64), pick.randint(1, distance + 1))
+            value = (value if walk else centre) ^ sum(1 << bit for bit in flipped)
             values.add(value)
     signed = np.sort(np.array(list(values), np.uint64).view(np.int64))
     links = gray_index.spanning_links(spark.createDataFrame(pa.table({"fingerprint": signed})), distance, page_size)
     roots = signed[groups_plainly(signed.view(np.uint64), distance)]
-    assert dict(connected_components(links).collect()) == {node: root for node, root in zip(signed, roots) if node != root}
+    expected = {node: root for node, root in zip(signed, roots) if node != root}
+    assert dict(connected_components(links).collect()) == expected
 
 
 def test_components_are_found_when_no_task_sees_all_links(spark):

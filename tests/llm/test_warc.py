@@ -21,11 +21,12 @@ def test_any_bytes_round_trip(spark, out_dir):
     payloads = [b"".join(parts) for size in range(6) for parts in itertools.product([b"\r", b"\n", b"a"], repeat=size)]
     payloads += [bytes(range(256)) * 9000, record("response", "inner", block=b"x"), b"\xef\xbb\xbf"]
     rows = [
-        (f"<{i}-{is_http}>", "resource", DATE, "application/http" if is_http else None, "HTTP/1.1 200 OK" if is_http else None, payload)
+        (f"<{i}-{http[0]}>", "resource", DATE, *http, payload)
         for i, payload in enumerate(payloads)
-        for is_http in (False, True)
+        for http in [(None, None), ("application/http", "HTTP/1.1 200 OK")]
     ]
-    columns = "record_id string, record_type string, date string, content_type string, http_header string, payload binary"
+    columns = "record_id string, record_type string, date string, content_type string, http_header string"
+    columns += ", payload binary"
     written = spark.createDataFrame(rows, columns)
     warc.write_archives(written, out_dir, records_per_file=50)
     found = warc.read_archives(spark, out_dir).select(*written.columns, "damage").collect()
@@ -34,13 +35,15 @@ def test_any_bytes_round_trip(spark, out_dir):
 
 def test_equal_pages_become_revisits_of_the_smallest_id(spark, out_dir):
     page = "<p>é\r\n\r\n</p>"
-    rows = [(5, "http://a/\r\nX: y", page), (2, None, page), (2, None, page), (None, "u", page), (7, "u", None), (8, "u", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 AS body", "2 AS content")
+    rows = [(5, "http://a/\r\nX: y", page), *[(2, None, page)] * 2, (None, "u", page), (7, "u", None), (8, "u", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = pages.selectExpr("*", "1 AS body", "2 AS content")
     records = warc.page_records(pages, DATE, least_revisit_bytes=1)
     page_of = {row.record_id: row.page_id for row in records.collect()}
     warc.write_archives(records, out_dir)
 
-    found = {page_of[row.capture_id]: row for row in resolve_revisits(assemble_captures(warc.read_archives(spark, out_dir))).collect()}
+    captures = resolve_revisits(assemble_captures(warc.read_archives(spark, out_dir)))
+    found = {page_of[row.capture_id]: row for row in captures.collect()}
     originals = {page_id: row.original and page_of[row.original.capture_id] for page_id, row in found.items()}
     assert originals == {2: None, 5: 2, None: 2, 7: None, 8: None}
     revisit = found[5].response
@@ -52,9 +55,10 @@ def test_equal_pages_become_revisits_of_the_smallest_id(spark, out_dir):
 
 
 def test_captures_are_joined_across_files_directions_and_hops(spark, tmp_path):
-    first = [record("response", "r1", "q1", block=b"one"), record("request", "q2", "r2"), record("metadata", "m2", "q2")]
-    second = [record("request", "q1"), record("metadata", "m1", "r1"), record("revisit", "r2", more="WARC-Refers-To: <gone>")]
-    second += [record("request", "lost", "nowhere"), record("warcinfo", None), record("conversion", "c1", "r1"), first[0]]
+    first = [record("response", "r1", "q1", block=b"1"), record("request", "q2", "r2"), record("metadata", "m2", "q2")]
+    revisit = record("revisit", "r2", more="WARC-Refers-To: <gone>")
+    second = [record("request", "q1"), record("metadata", "m1", "r1"), revisit, record("request", "lost", "nowhere")]
+    second += [record("warcinfo", None), record("conversion", "c1", "r1"), first[0]]
     crowd = [record("resource", "r3")] + [record("metadata", f"n{i}", "r3") for i in range(50)]
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, first + crowd)))
     (tmp_path / "plain.warc").write_bytes(b"".join(second))
@@ -81,7 +85,8 @@ def test_damage_is_reported_and_reading_goes_on():
     too_long = record("resource", "b", block=b"12345").replace(b"Length: 5", b"Length: 2")
     unsized = record("resource", "c").replace(b"Length: 0", b"Length: ?")
     folded, cut = record("resource", "d", more="X-Note: one\r\n\ttwo"), record("resource", "e", block=b"x" * 50)[:-30]
-    found = list(warc.parse_records(iter((b"noise\r\n\r\n" + too_long + unsized + folded + cut).split(warc.BLANK_LINE))))
+    archive = b"noise\r\n\r\n" + too_long + unsized + folded + cut
+    found = list(warc.parse_records(iter(archive.split(warc.BLANK_LINE))))
     assert [row.get("damage") for row in found] == ["not a record", "wrong length", "no length", None, "wrong length"]
     assert found[1]["payload"] == b"12345" and found[3]["other_fields"] == [("X-Note", "one two")]
 
