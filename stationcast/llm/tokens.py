@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, cycle
 from pathlib import Path
 
 import numpy as np
@@ -12,19 +13,43 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stationcast.llm.corpus import per_text
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 IDS = pa.list_(pa.uint32())
 # Each worker remembers the ids of this many words; others are simply encoded again.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 256
 # Words that come out differently in context if a tokenizer encodes white space or merges across it.
-PROBE = "It's  the end.\n\tOf 12 été, ́a ΟΔΟΣ (new york) \r\n"
+PROBE = "It's  the end.\n\tOf 12 été, \u0301a ΟΔΟΣ (new york) \r\n"
+
+# A plain word is Latin-1 letters followed by marks that start neither a contraction nor a special token.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = "".join(mark for mark in string.punctuation if mark not in "'<[")
+
+
+class _Memo:
+    """Encodes words through a function, which sees each word only once while there is room to remember it."""
+
+    def __init__(self, encode: Callable[[tuple[str, ...]], pa.ListArray]):
+        self.encode, self.words, self.ids = encode, pa.array([], pa.string()), pa.array([], IDS)
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        unseen, places = coded.dictionary[len(self.words) :], coded.indices[len(self.words) :]
+        ids = pa.concat_arrays([self.ids, *map(self.encode, batched(unseen.to_pylist(), WORDS_PER_CALL))])
+        self.words, self.ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(places)
 
 
 class Encoder:
-    """Encodes texts without special tokens. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts without special tokens, by two shortcuts if probes show that they give the tokenizer's own ids.
+
+    If it drops white space, each distinct word is encoded once. If it also just lower-cases plain words and parts
+    them from their marks, their letters go straight to its model, past the far slower normalising and splitting.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -32,8 +57,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.stems, self.others = _Memo(self._encode_stems), _Memo(self._encode_words)
+
         self.by_word = self._encode_texts([PROBE]).flatten().equals(self._encode_texts(PROBE.split()).flatten())
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], IDS)
+        plain = [f"{letter}he{letter}{mark}{mark}" for letter, mark in zip(LETTERS, cycle(["", *MARKS]))]
+        self.by_stem = bool(suffix) and self._look_up_by_stem(pa.array(plain)).equals(self._encode_texts(plain))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids back to back, and the position of each text's first id and of the last one's end."""
@@ -42,18 +75,23 @@ class Encoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        ids = (self._look_up_by_stem if self.by_stem else self.others)(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
-        unseen = distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(unseen))
-        encoded = map(self._encode_words, batched(unseen.to_pylist(), 256))
-        word_ids = pa.concat_arrays([self.word_ids, *encoded])
-        self.words = pa.concat_arrays([self.words, unseen])[:REMEMBERED_WORDS]
-        self.word_ids = word_ids[:REMEMBERED_WORDS]
-        return word_ids.take(places)
+    def _look_up_by_stem(self, words: pa.Array) -> pa.ListArray:
+        letters = pc.ascii_rtrim(words, MARKS)
+        is_plain = pc.equal(pc.utf8_ltrim(letters, LETTERS), "")
+        stems = self.stems(pc.utf8_lower(pc.if_else(is_plain, letters, "")))
+        rests = self.others(pc.if_else(is_plain, pc.utf8_ltrim(words, LETTERS), words))
+        in_turn = pa.concat_arrays([stems, rests]).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets[::2], in_turn.values)
+
+    def _encode_stems(self, stems: tuple[str, ...]) -> pa.ListArray:
+        (found,) = self.model.encode_batch_fast([stems], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32)
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int32)
+        # The empty stem has no ids, and so no end of its own.
+        return pa.ListArray.from_arrays(ends.take(np.cumsum([0, *map(bool, stems)]), mode="clip"), ids)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
