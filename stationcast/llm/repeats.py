@@ -55,22 +55,36 @@ class RepeatIndex:
     buckets: DataFrame
     places: DataFrame
 
-    def occurrences(self) -> DataFrame:
-        """Every occurrence of every repeat: ``group_id``, its ``length`` and ``occurrences``, ``doc_id``, ``start``.
-
-        A repeat is maximal within its segments, which are under two windows long, so a longer passage appears as
-        a chain of overlapping groups.
-        """
-        groups = self.buckets.selectExpr("key", "suffixes", "inline(repeats)").selectExpr(
+    def _members(self) -> DataFrame:
+        """The ``row`` and ``start`` of every occurrence of each ``part``, a repeat that is maximal in its bucket."""
+        parts = self.buckets.selectExpr("key", "suffixes", "inline(repeats)").selectExpr(
             "key",
-            "xxhash64(key, first, length) AS group_id",
-            "length",
-            "occurrences",
+            "struct(key, first, length, occurrences) AS part",
             "inline(slice(suffixes, first + 1, last - first + 1))",
         )
         starts = "explode(transform(starts, origin -> origin + offset)) AS start"
-        placed = groups.join(self.places, ["key", "segment"])
-        return placed.selectExpr("group_id", "length", "occurrences", "row.doc_id", starts)
+        return parts.join(self.places, ["key", "segment"]).selectExpr("part", "row", starts)
+
+    def groups(self) -> DataFrame:
+        """Every occurrence of every repeat: ``group_id``, its ``length`` and ``occurrences``, ``doc_id``, ``start``.
+
+        A long repeat runs through many buckets. Its parts overlap and occur in the same places, so they are joined
+        again here. Where a stretch of it also occurs elsewhere, it may be reported as the groups before, in and
+        after that stretch.
+        """
+        members = settle(self._members())
+        leads = settle(aggregate(members, ["part"], {"lead": "min(struct(row, start))"}))
+        pattern = {"pattern": "sum(cast(xxhash64(row, start - lead.start) AS decimal(20)))"}
+        parts = aggregate(members.join(leads, "part"), ["part", "lead"], pattern)
+        # These windows hold only parts that lead in one text, so its length bounds them.
+        along = "PARTITION BY lead.row, pattern ORDER BY lead.start, part"
+        reached = f"max(lead.start + part.length) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        parts = with_sql(parts, {"opener": f"if(lead.start <= {reached}, NULL, part)"})
+        parts = with_sql(parts, {"opener": f"last(opener, true) OVER ({along})"})
+        wholes = aggregate(parts, ["opener"], {"length": "max(lead.start + part.length) - min(lead.start)"})
+        return members.join(settle(wholes.withColumnRenamed("opener", "part"), leads), "part").selectExpr(
+            "xxhash64(part) AS group_id", "length", "part.occurrences", "row.doc_id", "start"
+        )
 
     def spans(self) -> DataFrame:
         """For each ``row`` with repeats, the maximal runs of bytes that they cover, in order and end exclusive."""
