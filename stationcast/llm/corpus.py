@@ -46,11 +46,12 @@ def let(body: str, **values: str) -> str:
 def attach(docs: DataFrame, facts: DataFrame, key: str = ROW, how: str = "left") -> DataFrame:
     """Join settled facts, keyed by their first column, to the documents whose ``key`` (SQL text) equals it.
 
-    Both sides are plain scans, so adaptive execution can split a key that many documents share.
+    The facts grow with the corpus, so they are never broadcast. Both sides are plain scans, which lets adaptive
+    execution split a key that many documents share.
     """
     first, *added = facts.columns
-    joined = docs.drop(*added).alias("docs").join(facts.alias("facts"), F.expr(f"{key} = facts.{first}"), how)
-    return joined.select("docs.*", *map(quoted, added))
+    docs, facts = docs.drop(*added).alias("docs"), facts.alias("facts").hint("merge")
+    return docs.join(facts, F.expr(f"{key} = facts.{first}"), how).select("docs.*", *map(quoted, added))
 
 
 def with_fields(rows: DataFrame, record: str | Column) -> DataFrame:

@@ -52,9 +52,10 @@ def later_copies(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) ->
     )
     # Hashes single out the chunks worth comparing; their bytes then decide.
     repeated = settle(aggregate(places, ["hash"], {"copies": "count(*)"}).where("copies > 1").select("hash"))
-    suspects = settle(places.join(repeated, "hash", "semi"), repeated)
+    suspects = settle(places.join(repeated.hint("merge"), "hash", "semi"), repeated)
     originals = settle(aggregate(suspects, ["hash", "content"], {"original": "min(place)"}))
-    return suspects.join(originals, ["hash", "content"]).where("place != original").select("place.row", "place.number")
+    compared = suspects.join(originals.hint("merge"), ["hash", "content"])
+    return compared.where("place != original").select("place.row", "place.number")
 
 
 def remove_repeated_chunks(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
