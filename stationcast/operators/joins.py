@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
@@ -81,8 +80,8 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
         return rows.join(facts.hint("merge"), list(keys), how)
 
     share = max(HOT_KEY_ROWS, sum(hot.values()) / (4 * tasks))
-    pieces = pa.table({"_hash": list(hot), "_pieces": [math.ceil(count / share) for count in hot.values()]})
-    pieces = F.broadcast(spark.createDataFrame(pieces))
+    listed = ", ".join(f"({hashed}L, {math.ceil(count / share)}L)" for hashed, count in hot.items())
+    pieces = F.broadcast(spark.sql(f"VALUES {listed} AS hot(_hash, _pieces)"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_hash", key_hash).join(pieces, "_hash", "left")
