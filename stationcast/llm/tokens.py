@@ -20,7 +20,7 @@ from stationcast.llm.corpus import per_text
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 IDS = pa.list_(pa.uint32())
 # Each worker remembers the ids of this many words; others are simply encoded again.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 750_000
 WORDS_PER_CALL = 256
 # Words that come out differently in context if a tokenizer encodes white space or merges across it.
 PROBE = "It's  the end.\n\tOf 12 été, \u0301a ΟΔΟΣ (new york) \r\n"
@@ -76,6 +76,8 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         ids = (self._look_up_by_stem if self.by_stem else self.others)(coded.dictionary).take(coded.indices)
+        # Arrow would keep the freed hash tables for itself, beside all that NumPy allocates next.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _look_up_by_stem(self, words: pa.Array) -> pa.ListArray:
