@@ -92,7 +92,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Keep exactly one whole row of each group: that with the smallest id, ties going by a hash of the row."""
     *_, leaders = _grouped(docs, settings)
-    # Copies of a row are reduced before the shuffle, whose partitioning the join then reuses.
-    keyed = docs.selectExpr(f"{ROW} AS leader", "struct(*) AS doc", "to_json(struct(* EXCEPT (text))) AS rest")
-    distinct = aggregate(keyed, ["leader"], {"doc": "min_by(doc, xxhash64(rest))"})
-    return distinct.join(leaders, "leader", "semi").select("doc.*")
+    # Copies of a row are reduced before the shuffle. The join reuses that shuffle only if its key needs no cast,
+    # which a struct that was read back from storage would.
+    keyed = docs.selectExpr(f"string({ROW}) AS key", "struct(*) AS doc", "to_json(struct(* EXCEPT (text))) AS rest")
+    distinct = aggregate(keyed, ["key"], {"doc": "min_by(doc, xxhash64(rest))"})
+    return distinct.join(leaders.selectExpr("string(leader) AS key").hint("merge"), "key").select("doc.*")

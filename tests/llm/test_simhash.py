@@ -10,6 +10,7 @@ from stationcast.llm import gray_index, jobs
 from stationcast.llm.components import connected_components
 from stationcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, stored
+from tests.support import plan_of
 
 
 def fingerprint_plainly(text: str | None) -> int:
@@ -67,7 +68,10 @@ def test_components_are_found_when_no_task_sees_all_links(spark):
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, odd_rows() + [(9008, prose(9008, 90), "en"), (None, prose(1_9009, 80))])
-    kept = drop_near_duplicates(docs).collect()
+    remaining = drop_near_duplicates(docs)
+    # One shuffle of the texts, and one of the groups' leaders.
+    assert plan_of(remaining).count("Exchange") == 2
+    kept = remaining.collect()
     assert set(kept) <= set(docs.collect())
     assert Counter(row.doc_id for row in kept) == Counter([9001, *range(9004, 9010), 9009, None, -(2**63)])
 
