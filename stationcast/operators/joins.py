@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
-from stationcast.functions.columns import of_type, quoted, quoted_list
+from stationcast.functions.columns import of_type, present, quoted, quoted_list
 from stationcast.session import broadcast_limit, task_count
 
 # A key with fewer rows than this is never worth splitting.
@@ -65,30 +65,47 @@ def lookup(
     if _fits_broadcast(facts, facts_bytes):
         joined = rows.join(F.broadcast(facts), list(keys), how)
     else:
-        joined = _salted_join(rows, facts, keys, how, rows if keys_from is None else keys_from)
+        ids = quoted_list([name for name in of_type(rows, IntegralType) if name not in keys] or rows.columns)
+        counts = None if keys_from is None else keys_from.groupBy(*map(quoted, keys)).count()
+        joined = salted_join(rows, facts, keys, how, spread_by=ids, counts=counts, may_broadcast=False)
     return joined.select(*map(quoted, rows.columns + [name for name in facts.columns if name not in keys]))
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, keys_from: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    tasks = task_count(spark)
-    key_hash = F.expr(f"xxhash64({quoted_list(keys)})")
-    # A key outside the `tasks` largest holds no more than one task's fair share, so these suffice.
-    counts = keys_from.groupBy(key_hash.alias("hash")).count().where(F.col("count") > HOT_KEY_ROWS)
-    hot = dict(counts.orderBy(F.desc("count")).limit(tasks).collect())
-    if not hot:
-        return rows.join(facts.hint("merge"), list(keys), how)
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    counts: DataFrame | None = None,
+    may_broadcast: bool = True,
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals a hot key's rows to several tasks and copies its facts to each.
 
+    ``spread_by`` is SQL text for values that tell a key's rows apart, so a retried task deals the same way.
+    ``counts``, the ``count`` of rows by some or all of the keys, saves counting them here.
+    """
+    counted = keys if counts is None else present(counts, keys)
+    key_hash = F.expr(f"xxhash64({quoted_list(counted)})")
+    hot = _hot_key_pieces(rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count"))
+    if hot:
+        listed = ", ".join(f"({hashed}L, {number}L)" for hashed, number in hot.items())
+        pieces = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_hash, _pieces)"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = side.withColumn("_hash", key_hash).join(pieces, "_hash", "left")
+            return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+
+        rows = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_pieces, 1))")
+        facts, keys = salted(facts, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"), [*keys, "_salt"]
+    return rows.join(facts if may_broadcast else facts.hint("merge"), list(keys), how).drop("_salt")
+
+
+def _hot_key_pieces(counts: DataFrame) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, from rows of a key's hash and its ``count``."""
+    tasks = task_count(counts.sparkSession)
+    # A key outside the `tasks` largest holds no more than one task's fair share, so these suffice.
+    hot = dict(counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(tasks).collect())
     share = max(HOT_KEY_ROWS, sum(hot.values()) / (4 * tasks))
-    listed = ", ".join(f"({hashed}L, {math.ceil(count / share)}L)" for hashed, count in hot.items())
-    pieces = F.broadcast(spark.sql(f"VALUES {listed} AS hot(_hash, _pieces)"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(pieces, "_hash", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
-
-    # The salt follows from the row's whole numbers, such as its id, so a retried task deals the same way.
-    exact = [name for name in of_type(rows, IntegralType) if name not in keys]
-    spread = salted(rows, f"pmod(xxhash64({quoted_list(exact or rows.columns)}), coalesce(_pieces, 1))")
-    copied = salted(facts, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how)
+    return {hashed: math.ceil(count / share) for hashed, count in hot.items()}

@@ -64,6 +64,17 @@ def test_group_quantiles_are_exact_for_hot_and_ordinary_keys(spark, skewed, sess
         )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
+    rows, keys = skewed.select("id", "key", "coarse"), ["key", "coarse"]
+    facts = rows.groupBy(keys).agg(F.min("id").alias("first")).where("key != '3' AND coarse != 1")
+    counts = rows.groupBy("key").count()
+    with configured(spark, NO_COALESCING):
+        joined = joins.salted_join(rows, facts, keys, how, spread_by="id", counts=counts, may_broadcast=False)
+        assert "_salt" in plan_of(joined)
+        assert_same_rows(frame(joined), frame(rows.join(facts, keys, how)))
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, skewed):
     facts = skewed.groupBy("key").count().where("key != '3'")
     assert "BroadcastHashJoin" in plan_of(joins.lookup(skewed, facts, ["key"]))
