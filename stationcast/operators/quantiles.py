@@ -131,7 +131,10 @@ def _narrow_down(
         aggregate(with_sql(values(None), origin), [*group, "origin"], summary),
         {"below": counted_before(group), "value_count": f"sum(inside) OVER (PARTITION BY {quoted_list(group)})"},
     )
-    ranks = ", ".join(f"{side}({literal(share)} * (value_count - 1))" for share in shares for side in ("floor", "ceil"))
+    places = [f"{literal(share)} * (value_count - 1)" for share in shares]
+    # Few buckets hold a wanted rank, and listing all ranks for each of the others would cost more than the pass.
+    buckets = buckets.where(" OR ".join(f"{place} BETWEEN below - 1 AND below + inside" for place in places))
+    ranks = ", ".join(f"{side}({place})" for place in places for side in ("floor", "ceil"))
     buckets = with_sql(buckets, {"rank": f"explode(array_distinct(array({ranks})))"})
     ranges = keep(buckets.where(holds_rank).select(*map(quoted, state)))
 
