@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.columns import aggregate, quoted_list, with_sql
 from stationcast.llm.corpus import settle
+from stationcast.operators.joins import salted_join
 
 # The record types that hold what was fetched. Each such record is one capture.
 IS_RESPONSE = "coalesce(record_type IN ('response', 'revisit', 'resource'), false)"
@@ -20,10 +21,10 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     reached = records.where(IS_RESPONSE).selectExpr("record_id", "record_id AS capture_id")
     found = reached.limit(0)
     while True:
-        links = settle(links.join(reached, "record_id", "anti"), links)
+        links = settle(salted_join(links, reached, ["record_id"], "anti", spread_by="other"), links)
         if links.isEmpty():
             return found
-        steps = links.join(reached.withColumnRenamed("record_id", "other"), "other")
+        steps = salted_join(links, reached.withColumnRenamed("record_id", "other"), ["other"], spread_by="record_id")
         reached = settle(aggregate(steps, ["record_id"], {"capture_id": "min(capture_id)"}))
         if reached.isEmpty():
             return found
@@ -44,8 +45,9 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
     records = settle(first.select("record.*"))
 
     owners = _capture_ids(records)
-    sizes = aggregate(owners, ["capture_id"], {"parts": f"ceil(count(*) / {records_per_row})"})
-    owners = owners.join(settle(sizes.where("parts > 1")), "capture_id", "left")
+    large = settle(owners.groupBy("capture_id").count().where(f"count > {records_per_row}"))
+    parts = large.selectExpr("capture_id", f"ceil(count / {records_per_row}) AS parts")
+    owners = salted_join(owners, parts, ["capture_id"], "left", spread_by="record_id", counts=large)
     companions = records.where(f"NOT {IS_RESPONSE}").selectExpr("record_id", f"{whole} AS record")
     companions = companions.join(owners, "record_id", "left").selectExpr(
         "coalesce(capture_id, record_id) AS capture_id",
@@ -63,7 +65,8 @@ def assemble_captures(records: DataFrame, records_per_row: int = 1000) -> DataFr
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add the capture that each revisit refers to as ``original``; null for other captures, or if it isn't there."""
     captures = settle(captures.drop("original"))
-    originals = captures.where("response IS NOT NULL").selectExpr("struct(*) AS original")
+    originals = captures.where("response IS NOT NULL").selectExpr("capture_id AS _target", "struct(*) AS original")
     is_revisit = F.expr("response.record_type <=> 'revisit'")
-    revisits = captures.where(is_revisit).join(originals, F.expr("response.refers_to = original.capture_id"), "left")
+    revisits = with_sql(captures.where(is_revisit), {"_target": "response.refers_to"})
+    revisits = salted_join(revisits, originals, ["_target"], "left", spread_by="capture_id").drop("_target")
     return revisits.unionByName(captures.where(~is_revisit), allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.functions.columns import aggregate
 from stationcast.llm.corpus import settle
+from stationcast.operators.joins import salted_join
 from stationcast.operators.tasks import map_groups
 from stationcast.sources.files import release
 
@@ -45,7 +46,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         dealt = links.selectExpr("*", f"pmod(xxhash64(node), {portions}) AS portion")
         stars = settle(map_groups(dealt, ["portion"], _contract, "node long, root long").drop("portion"), links)
         lowest = settle(aggregate(stars, ["node"], {"above": "min(root)", "roots": "count(*)"}))
-        skipped = stars.join(lowest.selectExpr("node AS root", "above"), "root", "left")
+        skipped = salted_join(stars, lowest.selectExpr("node AS root", "above"), ["root"], "left", spread_by="node")
         links = settle(skipped.selectExpr("node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved"), stars)
         is_done = links.where("moved").isEmpty() and lowest.where("roots > 1").isEmpty()
         release(lowest)

@@ -46,8 +46,8 @@ def let(body: str, **values: str) -> str:
 def attach(docs: DataFrame, facts: DataFrame, key: str = ROW, how: str = "left") -> DataFrame:
     """Join settled facts, keyed by their first column, to the documents whose ``key`` (SQL text) equals it.
 
-    The facts grow with the corpus, so they are never broadcast. Both sides are plain scans, which lets adaptive
-    execution split a key that many documents share.
+    The facts grow with the corpus, so they are never broadcast. The key holds the id, so copies of a text spread
+    out; both sides are plain scans, which lets adaptive execution split even a row that is repeated with its id.
     """
     first, *added = facts.columns
     docs, facts = docs.drop(*added).alias("docs"), facts.alias("facts").hint("merge")

@@ -7,11 +7,14 @@ on the nearby lines alone, and a passage is cut the same way wherever it stands.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stationcast.functions.columns import aggregate
 from stationcast.llm.corpus import ROW, SPACE, TEXT, attach, let, settle, with_fields
+from stationcast.operators.joins import salted_join
+from stationcast.sources.files import release
 
 
 @dataclass(frozen=True)
@@ -51,10 +54,12 @@ def later_copies(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) ->
         "struct(row.doc_id IS NULL AS has_no_id, row, pos AS number) AS place",
     )
     # Hashes single out the chunks worth comparing; their bytes then decide.
-    repeated = settle(aggregate(places, ["hash"], {"copies": "count(*)"}).where("copies > 1").select("hash"))
-    suspects = settle(places.join(repeated.hint("merge"), "hash", "semi"), repeated)
+    repeated = settle(places.groupBy("hash").count().where("count > 1"))
+    join = partial(salted_join, spread_by="place", counts=repeated, may_broadcast=False)
+    suspects = settle(join(places, repeated.select("hash"), ["hash"], "semi"))
     originals = settle(aggregate(suspects, ["hash", "content"], {"original": "min(place)"}))
-    compared = suspects.join(originals.hint("merge"), ["hash", "content"])
+    compared = join(suspects, originals, ["hash", "content"])
+    release(repeated)
     return compared.where("place != original").select("place.row", "place.number")
 
 

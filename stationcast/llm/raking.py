@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.functions.columns import aggregate, array_literal, literal, quoted, with_sql
 from stationcast.llm.corpus import settle
+from stationcast.operators.joins import salted_join
 from stationcast.sources.files import release
 
 # The weights of a category that can't reach its goal would otherwise grow without end.
@@ -118,4 +119,5 @@ def calibrate(
     fit = _fit_in_memory if cells.count() <= settings.cells_in_memory else _fit_by_joins
     fitted = fit(cells, _goals(cells, margins, targets, settings), keys, settings)
     release(cells)
-    return placed.join(fitted, keys).selectExpr("row.*", "least(weight, 1D) AS probability")
+    weighted = salted_join(placed, fitted, keys, spread_by="to_json(row)")
+    return weighted.selectExpr("row.*", "least(weight, 1D) AS probability")

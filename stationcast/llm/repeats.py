@@ -26,6 +26,7 @@ from stationcast.functions.columns import aggregate, with_sql
 from stationcast.llm import anchors
 from stationcast.llm.corpus import ROW, TEXT, attach, let, settle, slices
 from stationcast.llm.suffix_array import covered_ranges, maximal_repeats, suffix_array
+from stationcast.operators.joins import salted_join
 
 PLACES = "key long, anchor int, content binary, starts array<long>"
 BUCKETS = """key long, suffixes array<struct<segment: long, offset: int>>,
@@ -55,6 +56,10 @@ class RepeatIndex:
     buckets: DataFrame
     places: DataFrame
 
+    def _at_places(self, facts: DataFrame) -> DataFrame:
+        """Facts about segments, once for each text that holds the segment."""
+        return salted_join(self.places, facts, ["key", "segment"], spread_by="row")
+
     def _members(self) -> DataFrame:
         """The ``row`` and ``start`` of every occurrence of each ``part``, a repeat that is maximal in its bucket."""
         parts = self.buckets.selectExpr("key", "suffixes", "inline(repeats)").selectExpr(
@@ -63,7 +68,7 @@ class RepeatIndex:
             "inline(slice(suffixes, first + 1, last - first + 1))",
         )
         starts = "explode(transform(starts, origin -> origin + offset)) AS start"
-        return parts.join(self.places, ["key", "segment"]).selectExpr("part", "row", starts)
+        return self._at_places(parts).selectExpr("part", "row", starts)
 
     def groups(self) -> DataFrame:
         """Every occurrence of every repeat: ``group_id``, its ``length`` and ``occurrences``, ``doc_id``, ``start``.
@@ -74,21 +79,22 @@ class RepeatIndex:
         """
         members = settle(self._members())
         leads = settle(aggregate(members, ["part"], {"lead": "min(struct(row, start))"}))
+        with_members = partial(salted_join, members, keys=["part"], spread_by="row, start")
         pattern = {"pattern": "sum(cast(xxhash64(row, start - lead.start) AS decimal(20)))"}
-        parts = aggregate(members.join(leads, "part"), ["part", "lead"], pattern)
+        parts = aggregate(with_members(leads), ["part", "lead"], pattern)
         # These windows hold only parts that lead in one text, so its length bounds them.
         along = "PARTITION BY lead.row, pattern ORDER BY lead.start, part"
         reached = f"max(lead.start + part.length) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         parts = with_sql(parts, {"opener": f"if(lead.start <= {reached}, NULL, part)"})
         parts = with_sql(parts, {"opener": f"last(opener, true) OVER ({along})"})
         wholes = aggregate(parts, ["opener"], {"length": "max(lead.start + part.length) - min(lead.start)"})
-        return members.join(settle(wholes.withColumnRenamed("opener", "part"), leads), "part").selectExpr(
+        return with_members(settle(wholes.withColumnRenamed("opener", "part"), leads)).selectExpr(
             "xxhash64(part) AS group_id", "length", "part.occurrences", "row.doc_id", "start"
         )
 
     def spans(self) -> DataFrame:
         """For each ``row`` with repeats, the maximal runs of bytes that they cover, in order and end exclusive."""
-        covered = self.places.join(self.buckets.selectExpr("key", "inline(covered)"), ["key", "segment"])
+        covered = self._at_places(self.buckets.selectExpr("key", "inline(covered)"))
         moved = "transform(starts, origin -> struct(origin + start AS start, origin + end AS end))"
         ranges = covered.selectExpr("row", f"explode({moved}) AS range")
         # With starts and ends sorted separately, a gap opens wherever a start lies beyond the previous end.
@@ -110,13 +116,19 @@ def _count_keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             yield from keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches()
 
 
-def _repeated_keys(texts: DataFrame, window: int) -> DataFrame:
-    """For each text hash, those of its ``keys`` that occur again anywhere."""
-    hashed = texts.selectExpr("xxhash64(text) AS text_hash", "text")
-    keys = settle(hashed.mapInArrow(partial(_count_keys, window=window), "text_hash long, key long, count_all long"))
-    repeated = settle(aggregate(keys, ["key"], {"total": "sum(count_all)"}).where("total > 1").select("key"))
-    shared = aggregate(keys.join(repeated, "key", "semi"), ["text_hash"], {"keys": "collect_set(key)"})
-    return settle(shared, keys, repeated)
+def _with_repeated_keys(texts: DataFrame, window: int) -> DataFrame:
+    """The ``row`` and ``text`` of each document that has ``keys`` which occur again anywhere, with those keys."""
+    hashed, count_keys = with_sql(texts, {"text_hash": "xxhash64(text)"}), partial(_count_keys, window=window)
+    keys = settle(hashed.drop("doc_id").mapInArrow(count_keys, "text_hash long, key long, count_all long"))
+    repeated = settle(aggregate(keys, ["key"], {"count": "sum(count_all)"}).where("count > 1"))
+    # Copies of a text give equal rows here, which only their place on storage tells apart.
+    numbered = keys.select("*", "_metadata.row_index")
+    shared = salted_join(numbered, repeated.select("key"), ["key"], "semi", spread_by="row_index", counts=repeated)
+    # Every copy of a text holds each of its keys, so their mean count is at least the number of copies.
+    totals = {"keys": "collect_set(key)", "count": "sum(count_all) DIV size(collect_set(key))"}
+    shared = settle(aggregate(shared, ["text_hash"], totals), keys, repeated)
+    suspects = salted_join(hashed, shared, ["text_hash"], spread_by="doc_id", counts=shared, may_broadcast=False)
+    return suspects.selectExpr(f"{ROW} AS row", "text", "keys")
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -171,12 +183,14 @@ def _scan(segments: DataFrame, window: int) -> DataFrame:
     return segments.repartition("key").sortWithinPartitions("key").mapInArrow(scan, BUCKETS)
 
 
+def _outside(segments: DataFrame, crowded: DataFrame) -> DataFrame:
+    return salted_join(segments, crowded, ["key"], "anti", spread_by="segment", counts=crowded)
+
+
 def index_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> RepeatIndex:
     """Find all strings of at least ``window`` UTF-8 bytes that start in two or more places of the texts."""
     window = settings.window
-    texts = docs.select("doc_id", "text").where(f"octet_length(text) >= {window}")
-    suspects = attach(texts, _repeated_keys(texts, window), "xxhash64(text)", "inner")
-    suspects = suspects.selectExpr(f"{ROW} AS row", "text", "keys")
+    suspects = _with_repeated_keys(docs.select("doc_id", "text").where(f"octet_length(text) >= {window}"), window)
     schema = StructType([suspects.schema["row"], *StructType.fromDDL(PLACES)])
     places = suspects.mapInArrow(partial(_cut_segments, window=window, layout=to_arrow_schema(schema)), schema)
 
@@ -187,12 +201,12 @@ def index_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
         crowded = settle(segments.groupBy("key").count().where(F.col("count") > settings.bucket_segments))
         # At a width of one the key covers the whole window, so a bucket holds one distinct segment.
         is_last = width == 1 or crowded.isEmpty()
-        buckets = _scan(segments if is_last else segments.join(crowded, "key", "anti"), window)
+        buckets = _scan(segments if is_last else _outside(segments, crowded), window)
         levels.append((settle(buckets, segments), places.select("key", "segment", "row", "starts")))
         if is_last:
             return RepeatIndex(*(reduce(DataFrame.unionByName, tables) for tables in zip(*levels)))
         width = math.ceil(width / FAN_OUT)
-        places = _divide(places.join(crowded, "key", "semi"), window, width)
+        places = _divide(salted_join(places, crowded, ["key"], "semi", spread_by="row"), window, width)
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:

@@ -16,6 +16,7 @@ from stationcast.functions.columns import aggregate
 from stationcast.llm.components import connected_components
 from stationcast.llm.corpus import ROW, Words, owners, per_text, settle
 from stationcast.llm.gray_index import spanning_links
+from stationcast.operators.joins import salted_join
 
 SHINGLES_AT_ONCE = 1 << 18
 
@@ -85,7 +86,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     other. Rows that merely share an id aren't linked by it. No rows give no rows.
     """
     rows, roots, leaders = _grouped(docs, settings)
-    members = rows.join(roots.join(leaders, "root"), "fingerprint")
+    led = salted_join(roots, leaders, ["root"], spread_by="fingerprint")
+    members = salted_join(rows, led, ["fingerprint"], spread_by="row")
     return members.selectExpr("row.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 

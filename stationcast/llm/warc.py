@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from stationcast.functions.columns import aggregate, literal, present, with_sql
 from stationcast.llm.corpus import let, settle
+from stationcast.operators.joins import salted_join
 
 # A blank line ends a record's header, an HTTP header, and the record itself.
 BLANK_LINE = b"\r\n\r\n"
@@ -58,9 +59,10 @@ def page_records(pages: DataFrame, date: str, least_revisit_bytes: int = 0) -> D
     bodies = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS body")
     bodies = with_sql(bodies, {"content": f"struct({base32_sha1('body')} AS digest, xxhash64(body) AS check)"})
     bodies = with_sql(bodies, {"record_id": record_id("page_id", "url", "content")})
-    totals = {"original": "min(struct(page_id IS NULL, page_id, record_id)).record_id", "copies": "count(*)"}
+    totals = {"original": "min(struct(page_id IS NULL, page_id, record_id)).record_id", "count": "count(*)"}
     shared = aggregate(bodies.where(f"octet_length(body) >= {least_revisit_bytes}"), ["content"], totals)
-    marked = bodies.join(settle(shared.where("copies > 1").drop("copies")), "content", "left")
+    shared = settle(shared.where("count > 1"))
+    marked = salted_join(bodies, shared, ["content"], "left", spread_by="page_id, url", counts=shared)
     return with_sql(marked, {"refers_to": "nullif(original, record_id)"}).selectExpr(
         "page_id",
         "if(refers_to IS NULL, 'response', 'revisit') AS record_type",
