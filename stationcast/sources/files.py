@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -14,6 +17,8 @@ from stationcast.session import is_local
 
 # The folder behind each table that ``materialize`` wrote in this run.
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Those tables that the innermost open ``scratch_scope`` is going to free.
+_scoped: ContextVar[set[DataFrame]] = ContextVar("scoped")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -93,6 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _materialized[stored] = path
+    _scoped.get(set()).add(stored)
     return stored
 
 
@@ -104,6 +110,27 @@ def release(*tables: DataFrame) -> None:
             system.delete(resolved, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all tables that this thread materializes within a block when the block ends, even by an error.
+
+    The block gets a function that keeps one of them: it hands the table on to the enclosing scope, if there is one.
+    """
+    enclosing, made = _scoped.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        enclosing.add(table)
+        return table
+
+    token = _scoped.set(made)
+    try:
+        yield keep
+    finally:
+        _scoped.reset(token)
+        release(*made)
+
+
 def constant_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """One or more rows as a table that Spark can read without starting Python workers."""
     declared = StructType.fromDDL(schema)
