@@ -91,7 +91,8 @@ def _fit_by_joins(cells: DataFrame, goals: DataFrame, keys: Sequence[str], setti
             factors = settle(ratios.selectExpr(key, "coalesce(try_divide(goal, drawn), 0D) AS factor"))
             changes = {"weight": f"least(weight * factor, {literal(MAX_WEIGHT)})"}
             changes |= {"before": "least(weight, 1D)"} if key == keys[-1] else {}
-            cells = settle(with_sql(cells.join(factors, key), changes).drop("factor"), cells, factors)
+            scaled = with_sql(salted_join(cells, factors, [key], spread_by=", ".join(keys)), changes)
+            cells = settle(scaled.drop("factor"), cells, factors)
         if cells.where(f"abs(least(weight, 1D) - before) > {literal(settings.tolerance)}").isEmpty():
             break
     return cells
