@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from stationcast.functions.columns import aggregate
 from stationcast.llm.corpus import ROW, SPACE, TEXT, attach, let, settle, with_fields
 from stationcast.operators.joins import salted_join
-from stationcast.sources.files import release
+from stationcast.sources.files import release, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,9 @@ def remove_repeated_chunks(docs: DataFrame, settings: ChunkSettings = ChunkSetti
     all its chunks becomes empty. Rows without an id come last, and rows with one id rank by their text's hash.
     Rows equal in id and text are one document, and are cut alike. No rows give no rows.
     """
-    removed = aggregate(later_copies(docs, settings), ["row"], {"removed_chunks": "sort_array(collect_set(number))"})
+    with scratch_scope() as keep:
+        copies = later_copies(docs, settings)
+        removed = keep(settle(aggregate(copies, ["row"], {"removed_chunks": "sort_array(collect_set(number))"})))
     remains = let(
         r"""struct(if(text IS NULL, NULL, array_join(kept, '\n')) AS text, bigint(size(flatten(parts))) AS n_lines,
                    bigint(size(flatten(parts)) - size(kept)) AS n_removed_lines, gone AS removed_chunks)""",
@@ -78,4 +80,4 @@ def remove_repeated_chunks(docs: DataFrame, settings: ChunkSettings = ChunkSetti
         parts=rf"if(size(gone) = 0, array(split({TEXT}, '\n')), {chunks(settings)})",
         kept="flatten(transform(array_except(sequence(0, size(parts) - 1), gone), number -> parts[number]))",
     )
-    return with_fields(attach(docs, settle(removed)), remains)
+    return with_fields(attach(docs, removed), remains)

@@ -13,6 +13,7 @@ from stationcast.llm.raking import RakingSettings, Targets, calibrate
 from stationcast.llm.tokens import token_count
 from stationcast.llm.topics import fit_topics, word_sketch
 from stationcast.operators.ordering import lot
+from stationcast.sources.files import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -59,4 +60,6 @@ def plan_mixture(docs: DataFrame, settings: MixingSettings = MixingSettings()) -
 
 def mix(docs: DataFrame, settings: MixingSettings = MixingSettings()) -> DataFrame:
     """The whole rows that ``plan_mixture`` keeps."""
-    return attach(docs, settle(_draw(docs, settings).where("kept").select("key")), settings.row_key, "semi")
+    with scratch_scope() as keep:
+        drawn = keep(settle(_draw(docs, settings).where("kept").select("key")))
+    return attach(docs, drawn, settings.row_key, "semi")

@@ -27,6 +27,7 @@ from stationcast.llm import anchors
 from stationcast.llm.corpus import ROW, TEXT, attach, let, settle, slices
 from stationcast.llm.suffix_array import covered_ranges, maximal_repeats, suffix_array
 from stationcast.operators.joins import salted_join
+from stationcast.sources.files import scratch_scope
 
 PLACES = "key long, anchor int, content binary, starts array<long>"
 BUCKETS = """key long, suffixes array<struct<segment: long, offset: int>>,
@@ -216,8 +217,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     inside a character, so ``kept`` is binary. Null and short texts have no spans. Each row is a text of its own
     whatever its id, so a repeated row repeats itself. No rows give no rows.
     """
-    marked = attach(docs, settle(index_repeats(docs, settings).spans()))
-    marked = with_sql(marked, {"spans": "coalesce(spans, array())"})
+    with scratch_scope() as keep:
+        spans = keep(settle(index_repeats(docs, settings).spans()))
+    marked = with_sql(attach(docs, spans), {"spans": "coalesce(spans, array())"})
     gaps = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(octet_length(bytes))),
                        (low, high) -> string(substring(bytes, low + 1, high - low)))"""
     return with_sql(marked, {"kept": let(f"binary(array_join({gaps}, ''))", bytes=f"binary({TEXT})")})

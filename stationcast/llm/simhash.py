@@ -17,6 +17,7 @@ from stationcast.llm.components import connected_components
 from stationcast.llm.corpus import ROW, Words, owners, per_text, settle
 from stationcast.llm.gray_index import spanning_links
 from stationcast.operators.joins import salted_join
+from stationcast.sources.files import scratch_scope
 
 SHINGLES_AT_ONCE = 1 << 18
 
@@ -93,7 +94,9 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Keep exactly one whole row of each group: that with the smallest id, ties going by a hash of the row."""
-    *_, leaders = _grouped(docs, settings)
+    with scratch_scope() as keep:
+        *_, leaders = _grouped(docs, settings)
+        keep(leaders)
     # Copies of a row are reduced before the shuffle. The join reuses that shuffle only if its key needs no cast,
     # which a struct that was read back from storage would.
     keyed = docs.selectExpr(f"string({ROW}) AS key", "struct(*) AS doc", "to_json(struct(* EXCEPT (text))) AS rest")
