@@ -4,16 +4,19 @@ Sorted by Gray rank, neighbouring fingerprints agree in many bits. Each node of
 bits that all fingerprints under it share, as masks of ``ones`` and ``zeros``. Where two nodes' masks conflict, all
 pairs under them differ, so the differences accumulate on the way down and whole groups are pruned at once.
 
-Near fingerprints agree on one of ``distance + 1`` bands of bits. There is a tree per band, with that band rotated
-to the front, and a conflict inside it prunes too. Spark descends the levels above pages of fixed size, and a task
-descends below one pair of pages, so no bucket or cluster has to fit a task.
+Cut into blocks of bits, near fingerprints agree on all but ``distance`` of them (Manku et al., 2007). There is a
+tree for each choice of agreeing blocks, with that band moved to the front, and a conflict inside it prunes too.
+Spark descends the levels above pages of fixed size, and a task descends below one pair of pages, so no bucket or
+cluster has to fit a task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,57 @@ from stationcast.session import task_count
 FAN_OUT = 64
 # The most pairs of nodes that a task compares at a time.
 FRONTIER = 1 << 15
+# Bands are widened until about this many unrelated fingerprints agree on one, but not beyond this many trees.
+CHANCE_MATCHES = 512
+MAX_TREES = 128
+
+
+@dataclass(frozen=True)
+class Bands:
+    """How fingerprints are cut into equal ``blocks``. Any such cut finds the same links; only the work differs."""
+
+    distance: int
+    blocks: int
+
+    @classmethod
+    def suited_to(cls, fingerprints: int, distance: int) -> Bands:
+        """More blocks cost more trees but give wider bands, without which the work would grow quadratically."""
+        affordable = (blocks for blocks in range(distance + 1, 65) if math.comb(blocks, distance) <= MAX_TREES)
+        choices = (cls(distance, blocks) for blocks in affordable)
+        return min(choices, key=lambda bands: max(fingerprints / 2**bands.bits, CHANCE_MATCHES))
+
+    @property
+    def block_bits(self) -> int:
+        return 64 // self.blocks
+
+    @property
+    def bits(self) -> int:
+        """The width of the band that leads in each tree."""
+        return (self.blocks - self.distance) * self.block_bits
+
+    @property
+    def orders(self) -> list[tuple[int, ...]]:
+        """Each tree's order of the blocks. The low bits that are left over belong to no block and stay in place."""
+        every = range(self.blocks)
+        bands = combinations(every, self.blocks - self.distance)
+        return [(*band, *(block for block in every if block not in band)) for band in bands]
+
+    def arrange(self, fingerprints: DataFrame) -> DataFrame:
+        """Each ``fingerprint`` as the ``value`` that it has in each ``tree``."""
+        orders, width = ", ".join(f"array({', '.join(map(str, order))})" for order in self.orders), self.block_bits
+        parts = [f"fingerprint & {2 ** (64 % self.blocks) - 1}L"]
+        for place in range(self.blocks):
+            block = f"shiftrightunsigned(shiftleft(fingerprint, blocks[{place}] * {width}), {64 - width})"
+            parts.append(f"shiftleft({block}, {64 - (place + 1) * width})")
+        trees = fingerprints.selectExpr("fingerprint", f"posexplode(array({orders})) AS (tree, blocks)")
+        return trees.selectExpr("tree", f"{' | '.join(parts)} AS value")
+
+    def restore(self, values: np.ndarray, tree: int) -> np.ndarray:
+        """The fingerprints behind a tree's values."""
+        fingerprints, width = values % 2 ** (64 % self.blocks), self.block_bits
+        for place, block in enumerate(self.orders[tree]):
+            fingerprints |= (values << place * width) >> (64 - width) << (64 - (block + 1) * width)
+        return fingerprints.view(np.int64)
 
 
 def _levels(values: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -40,12 +94,12 @@ def _levels(values: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarra
     return levels
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in two pages of the values that agree in the leading band and differ in at most ``distance`` bits.
+def near_pairs(left: np.ndarray, right: np.ndarray, bands: Bands) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in two pages of the values that agree in the leading band and are within the distance.
 
     If both are the same array, each pair comes once.
     """
-    height, band = (max(len(left), len(right)) - 1).bit_length(), 64 // (distance + 1)
+    height = (max(len(left), len(right)) - 1).bit_length()
     lefts, rights = _levels(left, height), _levels(right, height)
     pending = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
@@ -56,7 +110,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[t
             wanted &= a <= b if level else a < b
         a, b = a[wanted], b[wanted]
         conflicts = ones[a] & other_zeros[b] | zeros[a] & other_ones[b]
-        near = (conflicts >> 64 - band == 0) & (np.bitwise_count(conflicts) <= distance)
+        near = (conflicts >> 64 - bands.bits == 0) & (np.bitwise_count(conflicts) <= bands.distance)
         a, b = a[near], b[near]
         if level == 0:
             yield a, b
@@ -65,60 +119,59 @@ def near_pairs(left: np.ndarray, right: np.ndarray, distance: int) -> Iterator[t
         pending += [(level - 1, a[i : i + FRONTIER], b[i : i + FRONTIER]) for i in range(0, len(a), FRONTIER)]
 
 
-def _link_pages(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+def _link_pages(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     """Pairs are merged as they are found, so a task emits at most one link per fingerprint."""
     for batch in batches:
-        for turn, page, other_page in zip(batch["turn"].to_pylist(), batch["page"], batch["other_page"]):
+        for tree, page, other_page in zip(batch["tree"].to_pylist(), batch["page"], batch["other_page"]):
             left = page.values.to_numpy().view(np.uint64)
             right = other_page.values.to_numpy().view(np.uint64) if other_page.is_valid else left
             values = left if left is right else np.append(left, right)
             roots = np.arange(len(values))
-            for a, b in near_pairs(left, right, distance):
+            for a, b in near_pairs(left, right, bands):
                 merge(roots, a, b + len(values) - len(right))
-            values = (values >> turn | values << (64 - turn) % 64).view(np.int64)
+            values = bands.restore(values, tree)
             linked = values != values[roots]
             yield pa.record_batch({"one": values[linked], "other": values[roots[linked]]})
 
 
-def _pages(fingerprints: DataFrame, distance: int, page_size: int) -> DataFrame:
-    """For each ``turn`` of the bits, the fingerprints in Gray order, cut into numbered pages with their masks."""
-    band = 64 // (distance + 1)
-    turned = fingerprints.selectExpr("fingerprint", f"explode(sequence(0, {band * distance}, {band})) AS turn")
-    turned = turned.selectExpr("turn", "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, -turn) AS value")
-    ranked = turned.selectExpr("*", "value AS gray_rank")
+def _pages(values: DataFrame, page_size: int) -> DataFrame:
+    """Each tree's values in Gray order, cut into numbered pages with their masks."""
+    ranked = values.selectExpr("*", "value AS gray_rank")
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = with_sql(ranked, {"gray_rank": f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"})
-    paged = with_sql(with_positions(ranked, ["turn"], "gray_rank"), {"node": f"position DIV {page_size}"})
+    paged = with_sql(with_positions(ranked, ["tree"], "gray_rank"), {"node": f"position DIV {page_size}"})
     contents = {
         "ones": "bit_and(value)",
         "zeros": "bit_and(~value)",
         "page": "sort_array(collect_list(struct(gray_rank, value))).value",
     }
-    return aggregate(paged, ["turn", "node"], contents)
+    return aggregate(paged, ["tree", "node"], contents)
 
 
-def _near_nodes(nodes: DataFrame, count: int, distance: int) -> DataFrame:
+def _near_nodes(nodes: DataFrame, count: int, bands: Bands) -> DataFrame:
     """The pairs ``a <= b`` among each tree's ``count`` nodes that their masks, and their ancestors', don't rule out."""
     if count <= 1:
-        return nodes.selectExpr("turn", "node AS a", "node AS b")
+        return nodes.selectExpr("tree", "node AS a", "node AS b")
     masks = {"ones": "bit_and(ones)", "zeros": "bit_and(zeros)"}
-    parents = aggregate(with_sql(nodes, {"node": f"node DIV {FAN_OUT}"}), ["turn", "node"], masks)
-    pairs = _near_nodes(parents, math.ceil(count / FAN_OUT), distance)
+    parents = aggregate(with_sql(nodes, {"node": f"node DIV {FAN_OUT}"}), ["tree", "node"], masks)
+    pairs = _near_nodes(parents, math.ceil(count / FAN_OUT), bands)
     for side in "ab":
         children = f"sequence({side} * {FAN_OUT}, least(({side} + 1) * {FAN_OUT}, {count}) - 1)"
-        described = nodes.selectExpr("turn", f"node AS {side}", f"ones AS ones_{side}", f"zeros AS zeros_{side}")
-        pairs = with_sql(pairs, {side: f"explode({children})"}).join(described, ["turn", side])
+        described = nodes.selectExpr("tree", f"node AS {side}", f"ones AS ones_{side}", f"zeros AS zeros_{side}")
+        pairs = with_sql(pairs, {side: f"explode({children})"}).join(described, ["tree", side])
     conflicts = "(ones_a & zeros_b | zeros_a & ones_b)"
-    in_band = f"shiftrightunsigned({conflicts}, {64 - 64 // (distance + 1)})"
-    return pairs.where(f"a <= b AND {in_band} = 0 AND bit_count({conflicts}) <= {distance}").select("turn", "a", "b")
+    near = f"shiftrightunsigned({conflicts}, {64 - bands.bits}) = 0 AND bit_count({conflicts}) <= {bands.distance}"
+    return pairs.where(f"a <= b AND {near}").select("tree", "a", "b")
 
 
 def spanning_links(fingerprints: DataFrame, distance: int, page_size: int) -> DataFrame:
     """Links that connect the values of a settled, distinct ``fingerprint`` column just as all near pairs would."""
-    pages = settle(_pages(fingerprints, distance, page_size))
-    pairs = _near_nodes(pages.drop("page"), math.ceil(fingerprints.count() / page_size), distance)
-    pairs = pairs.join(pages.selectExpr("turn", "node AS a", "page"), ["turn", "a"])
-    pairs = pairs.join(pages.selectExpr("turn", "node AS b", "page AS other_page"), ["turn", "b"])
+    count = fingerprints.count()
+    bands = Bands.suited_to(count, distance)
+    pages = settle(_pages(bands.arrange(fingerprints), page_size))
+    pairs = _near_nodes(pages.drop("page"), math.ceil(count / page_size), bands)
+    pairs = pairs.join(pages.selectExpr("tree", "node AS a", "page"), ["tree", "a"])
+    pairs = pairs.join(pages.selectExpr("tree", "node AS b", "page AS other_page"), ["tree", "b"])
     work = with_sql(pairs, {"other_page": "if(a = b, NULL, other_page)"})
-    work = work.repartition(task_count(fingerprints.sparkSession), "turn", "a", "b")
-    return work.mapInArrow(partial(_link_pages, distance=distance), "one long, other long")
+    work = work.repartition(task_count(fingerprints.sparkSession), "tree", "a", "b")
+    return work.mapInArrow(partial(_link_pages, bands=bands), "one long, other long")

@@ -41,9 +41,23 @@ def test_the_job_equals_a_comparison_of_all_pairs(spark, small_tables, tmp_path)
     assert Counter(map(tuple, jobs.near_duplicates(spark, stored(tmp_path, rows)).collect())) == Counter(expected)
 
 
-@pytest.mark.parametrize("distance, page_size", [(4, 16), (7, 300)])
-def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, page_size):
+def test_bands_widen_as_the_corpus_grows():
+    chosen = [gray_index.Bands.suited_to(count, 4) for count in (0, 10**6, 10**8, 10**10, 10**12)]
+    assert [(len(bands.orders), bands.bits) for bands in chosen] == [(5, 12), (5, 12), (15, 20), (35, 27), (70, 32)]
+
+
+@pytest.mark.parametrize("distance, blocks", [(0, 1), (4, 5), (4, 7), (4, 8), (32, 33)])
+def test_arranging_blocks_only_moves_bits(spark, distance, blocks):
+    bands, signed = gray_index.Bands(distance, blocks), [-(2**63), -0x1234_5678_9ABC_DEF1, -1, 0, 0x7EDC_BA98_7654_3213]
+    trees = bands.arrange(spark.createDataFrame(pa.table({"fingerprint": signed}))).toPandas().groupby("tree").value
+    assert len(trees) == len(bands.orders)
+    assert all(sorted(bands.restore(values.to_numpy().view(np.uint64), tree)) == signed for tree, values in trees)
+
+
+@pytest.mark.parametrize("distance, page_size, chance_matches", [(4, 16, 512), (7, 300, 512), (4, 128, 1e-5)])
+def test_the_index_loses_no_link_between_pages(spark, monkeypatch, distance, page_size, chance_matches):
     monkeypatch.setattr(gray_index, "FAN_OUT", 8)
+    monkeypatch.setattr(gray_index, "CHANCE_MATCHES", chance_matches)
     pick, values = random.Random(distance), {0, 2**64 - 1, 2**63}
     for walk in range(60):
         value = centre = pick.getrandbits(64)
