@@ -10,7 +10,7 @@ from functools import cache
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stationcast.session import is_local
@@ -51,6 +51,27 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(resolved).getLength()
 
 
+def save_with_suffix(spark: SparkSession, writer: DataFrameWriter, folder: str, suffix: str) -> None:
+    """Write a new folder whose parts end in ``suffix``. It is marked complete only once they all have their names."""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder, mode="errorifexists")
+    for name in children(spark, folder):
+        system, written = _resolve(spark, f"{folder}/{name}")
+        _, named = _resolve(spark, f"{folder}/{name.rpartition('.')[0]}{suffix}")
+        if name.startswith("part-") and not system.rename(written, named):
+            raise OSError(f"Could not rename {written} to {named}")
+    system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    system.create(marker).close()
+
+
+def whole_file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that streams each file through a task of its own, for formats that can't be entered in the middle."""
+    # A scan is divided by the settings of the session that made it, so those of the caller's stay as they are.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", 1 << 42)
+    return session.read
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
