@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationcast.functions.columns import aggregate, literal, present, with_sql
 from stationcast.llm.corpus import let, settle
 from stationcast.operators.joins import salted_join
+from stationcast.sources.files import save_with_suffix, whole_file_reader
 
 # A blank line ends a record's header, an HTTP header, and the record itself.
 BLANK_LINE = b"\r\n\r\n"
@@ -79,8 +82,16 @@ def page_records(pages: DataFrame, date: str, least_revisit_bytes: int = 0) -> D
     )
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member, short of a last zero byte, which the writer adds as its row separator."""
+    members = (gzip.compress(record + BLANK_LINE, compresslevel=1, mtime=0) for record in records.to_pylist())
+    # A member ends in the top byte of its length. From 16 MiB that isn't zero, so an empty member follows.
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
 def write_archives(records: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
-    """Write records as gzip-compressed WARC files into a new folder, under the names that Spark gives its parts.
+    """Write ``*.warc.gz`` files into a new folder. Records are compressed singly, so readers can seek to any one.
 
     A record needs ``record_type``, ``record_id``, ``date``, ``http_header`` and ``payload``, and may have the other
     columns of ``read_archives``. Null fields are left out, and line breaks within a field are percent-encoded.
@@ -96,8 +107,9 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 100_
     blocks = with_sql(records, {"block": r"concat_ws('', http_header || '\r\n\r\n', string(payload))"})
     record = rf"concat_ws('\r\n', 'WARC/1.1', {header}, 'Content-Length: ' || octet_length(block), '', block)"
     # The text writer passes bytes through unchanged, and commits each file only once however often its task runs.
-    options = {"maxRecordsPerFile": records_per_file, "zlib.compress.level": "BEST_SPEED"}
-    blocks.selectExpr(record).write.options(**options).text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
+    members = blocks.select(F.arrow_udf(_gzip_members, "binary")(F.expr(f"binary({record})")).cast("string"))
+    writer = members.toDF("member").write.format("text").options(maxRecordsPerFile=records_per_file, lineSep="\0")
+    save_with_suffix(records.sparkSession, writer, folder, ".warc.gz")
 
 
 def _parse_header(header: bytes) -> tuple[dict, str]:
@@ -148,8 +160,8 @@ def parse_records(chunks: Iterator[bytes]) -> Iterator[dict]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ``*.gz`` and ``*.warc`` files at a path, with their ``archive`` and ``position`` in it.
 
-    Compressed files, of one gzip member or many, are streamed; plain ones are read whole. What isn't a sound record
-    is returned with its bytes and a ``damage``, and reading goes on after it.
+    Files are streamed, whether plain or of one gzip member or many. What isn't a sound record is returned with its
+    bytes and a ``damage``, and reading goes on after it.
     """
     layout = to_arrow_schema(StructType.fromDDL(RECORDS))
 
@@ -165,7 +177,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, layout)
 
-    # Spark never splits a gzip file, so one task sees all its stretches in order.
-    streamed = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    whole = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc").select("path", "content")
-    return streamed.selectExpr("_metadata.file_path", "binary(value)").union(whole).mapInArrow(parse, RECORDS)
+    # One task must see all stretches of a file in order. Spark never splits a gzip file, but would a plain one.
+    compressed, plain = (
+        reader.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter=pattern).select("_metadata.file_path", "value")
+        for reader, pattern in [(spark.read, "*.gz"), (whole_file_reader(spark), "*.warc")]
+    )
+    return compressed.union(plain).selectExpr("file_path", "binary(value)").mapInArrow(parse, RECORDS)

@@ -2,10 +2,15 @@ import base64
 import gzip
 import hashlib
 import itertools
+import zlib
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from stationcast.llm import warc
 from stationcast.llm.captures import assemble_captures, resolve_revisits
+from tests.support import configured
 
 DATE = "2024-05-06T07:08:09Z"
 
@@ -33,6 +38,37 @@ def test_any_bytes_round_trip(spark, out_dir):
     assert sorted(map(tuple, found)) == sorted((*row, None) for row in rows)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, out_dir):
+    sizes = [0, 5, 17 << 20, 3000]
+    pages = spark.createDataFrame(enumerate(sizes), "page_id long, size int").coalesce(1)
+    records = warc.page_records(pages.selectExpr("page_id", "'u' AS url", "repeat('x', size) AS html"), DATE)
+    warc.write_archives(records.coalesce(1), out_dir)
+    (archive,) = Path(out_dir).glob("*.warc.gz")
+    assert {path.name for path in Path(out_dir).glob("[!.]*")} == {archive.name, "_SUCCESS"}
+
+    rest, found = archive.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        if content := member.decompress(rest):
+            (parsed,) = warc.parse_records(iter(content.split(warc.BLANK_LINE)))
+            found.append(len(parsed["payload"]))
+        assert member.eof
+        rest = member.unused_data
+    read_back = warc.read_archives(spark, out_dir).selectExpr("octet_length(payload)").collect()
+    assert sorted(found) == sorted(row[0] for row in read_back) == sorted(sizes)
+    with pytest.raises(AnalysisException, match="already exists"):
+        warc.write_archives(records, out_dir)
+
+
+def test_a_plain_archive_is_never_split_between_tasks(spark, tmp_path):
+    blocks = [b"a\r\n\r\nb" * size for size in range(200)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(record("resource", None, block=block) for block in blocks))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = warc.read_archives(spark, str(tmp_path)).select("position", "payload").collect()
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "10000"
+    assert sorted(map(tuple, found)) == list(enumerate(blocks))
+
+
 def test_equal_pages_become_revisits_of_the_smallest_id(spark, out_dir):
     page = "<p>é\r\n\r\n</p>"
     rows = [(5, "http://a/\r\nX: y", page), *[(2, None, page)] * 2, (None, "u", page), (7, "u", None), (8, "u", "")]
