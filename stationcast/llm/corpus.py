@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.columns import quoted
@@ -28,9 +29,14 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a write's shuffle files go as soon as it is complete."""
+    return temporarily(spark, SHUFFLE_CLEANUP, "true")
+
+
 def settle(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     """Write rows to the shared folder, then free the shuffle files and the ``spent`` tables behind them."""
-    with temporarily(rows.sparkSession, SHUFFLE_CLEANUP, "true"):
+    with freeing_shuffles(rows.sparkSession):
         stored = materialize(rows)
     release(*spent)
     return stored
