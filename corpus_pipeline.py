@@ -1,6 +1,6 @@
 """From raw documents to training sequences: filter, de-duplicate, mix and pack.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <new output folder>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output folder>
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
 """
@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted, with_sql
 from stationcast.llm import jobs, line_chunks, mixing, packing, quality_model, simhash
-from stationcast.llm.corpus import SPACE, settle
+from stationcast.llm.corpus import SPACE, freeing_shuffles, settle
 from stationcast.session import start_session
+from stationcast.sources.files import scratch_scope
+from stationcast.sources.provenance import data_version, digest
+from stationcast.sources.store import Table
+from stationcast.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +68,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, each written to the shared folder and read back by the next."""
     docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), docs)
+        with scratch_scope() as keep:
+            docs = keep(settle(stage(spark, docs, sf_dir), docs))
     return docs
 
 
+def store_stages(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, Table]:
+    """Like ``run``, but keep every stage's result under ``out_dir``, and return them by the stages' names.
+
+    Called again after a stop, it goes on after the last complete stage. Changed input files start a new subfolder.
+    """
+    version = digest(*(data_version(read_table(spark, sf_dir, name)) for name in ("documents", "labels")))
+    docs, tables = jobs.read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        table = tables[name] = Table(spark, f"{out_dir}/{version}/{name}")
+        if not table.exists():
+            with scratch_scope():
+                result = stage(spark, docs, sf_dir)
+                with freeing_shuffles(spark):
+                    table.replace(result)
+        docs = table.read()
+    return tables
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the stages' results; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    for name, table in store_stages(start_session("corpus-pipeline"), arguments.tables, arguments.output).items():
+        print(f"{name}: {table.read().count():,} rows in {table.folders()[0]}")
