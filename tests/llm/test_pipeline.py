@@ -2,8 +2,10 @@ import shutil
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from stationcast.sources import files
 from tests.llm.corpora import odd_rows, prose, sample_rows, stored
 
 
@@ -28,7 +30,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_p
     survivors = [sorted(stage & set(range(9100, 9106))) for stage in ids[1:4]]
     assert survivors == [[9100, 9101, 9102, 9103, 9104], [9100, 9102, 9103, 9104], [9100, 9102, 9103]]
     assert tables[2].where("doc_id = 9102").first().n_chars < len(passage)
+
+    scratch = files.materialize(spark.range(1)).inputFiles()[0].rsplit("/", 2)[0]
+    scratch_tables = len(files.children(spark, scratch))
     assert corpus_pipeline.run(spark, folder).exceptAll(tables[-1]).isEmpty()
+    assert len(files.children(spark, scratch)) == scratch_tables + 1
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, small_tables, tmp_path, out_dir, monkeypatch):
+    shutil.copyfile(f"{small_tables}/labels.parquet", tmp_path / "labels.parquet")
+    calls = []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where("raise_error('stopped') IS NULL" if len(calls) == 2 else f"doc_id != {doc_id}")
+
+        return stage
+
+    def kept() -> list[int]:
+        last = corpus_pipeline.store_stages(spark, str(tmp_path), out_dir)["second"]
+        return sorted(row.doc_id for row in last.read().collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(1)), ("second", dropping(2))])
+    stored(tmp_path, [(i, prose(i, 5)) for i in range(4)])
+    with pytest.raises(Exception, match="stopped"):
+        kept()
+    assert kept() == kept() == [0, 3] and calls == [1, 2, 2]
+    stored(tmp_path, [(i, prose(i, 5)) for i in range(5)])
+    assert kept() == [0, 3, 4]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, small_tables, tmp_path):
