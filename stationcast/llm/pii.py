@@ -1,12 +1,13 @@
 """Finding personal data by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, digits, URL schemes and words that announce an identifier. From
-each, a small parser walks out to the item's boundaries and validates it. Parsers only follow runs of one class of
-characters and never backtrack, so the time is linear in the text.
+One Aho-Corasick pass finds the anchors: at-signs, digits, colons, URL schemes and words that go with an identifier
+or an address. From each, a small parser walks out to the item's boundaries and validates it. Parsers only follow
+runs of one class of characters and never backtrack, so the time is linear in the text.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 from collections import defaultdict
@@ -22,6 +23,11 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+NAME_CHARACTERS = frozenset(string.ascii_letters + string.digits + "'-")
+IPV6_CHARACTERS = string.hexdigits + ":"
+IPV6 = re.compile(r"[0-9A-Fa-f:.]*")
+HOUSE_NUMBER = re.compile(r"[0-9]{1,5}[A-Za-z]?")
+STREET_NAME = re.compile(r"[A-Z].*|[0-9]+(st|nd|rd|th)")
 DIGITS = re.compile(r"[0-9]*")
 LETTERS_AND_DIGITS = re.compile(r"[A-Za-z0-9]*")
 LABEL = re.compile(r"[A-Za-z0-9-]*")
@@ -35,6 +41,9 @@ FILLER = re.compile(r"""[ \t:=#."']{0,8}""")
 ACCOUNT_CUES = ("account", "account no", "account number", "acct", "routing number", "ssn", "social security number")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api key", "api_key", "api-key", "apikey", "access_key")
 PERSONAL_PARAMETERS = frozenset({"email", "user", "username", "user_id", "session", "token", "key", "password"})
+# Words that end an English street address, and how many words its name may have.
+STREET_TYPES = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Boulevard", "Blvd", "Lane", "Drive", "Terrace")
+STREET_NAME_WORDS = 3
 
 # A candidate's start and end, and whether it is valid. An invalid one still uses up its characters.
 Candidate = tuple[int, int, bool] | None
@@ -80,6 +89,36 @@ def _ip_address(text: str, dot: int, _: int, floor: int) -> Candidate:
     return start, end, all(int(part.lstrip("0")[:4] or 0) <= 255 for part in text[start:end].split("."))
 
 
+def _ipv6_address(text: str, colon: int, _: int, floor: int) -> Candidate:
+    """Fewer than three groups are far more often code, such as a slice or a scope, than an address."""
+    start, end = _run_start(IPV6_CHARACTERS, text, colon, floor), _run_end(IPV6, text, colon)
+    if text[max(start - 1, 0) : start].isalnum():
+        # The first colon closes a label, as in "source:".
+        start = colon + 1
+    address = text[start:end].rstrip(".")
+    beyond = start + len(address)
+    if text[beyond : beyond + 1].isalnum() or sum(map(bool, address.split(":"))) < 3:
+        return start, end, False
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return start, end, False
+    return start, beyond, True
+
+
+def _street_address(text: str, space: int, after: int, floor: int) -> Candidate:
+    """From the type of street, back over the words of its name to a house number."""
+    end = space
+    for name_words in range(STREET_NAME_WORDS + 1):
+        start = _run_start(NAME_CHARACTERS, text, end, floor)
+        if name_words and HOUSE_NUMBER.fullmatch(text, start, end):
+            return None if text[after : after + 1].isalnum() else (start, after, True)
+        if not (STREET_NAME.fullmatch(text, start, end) and text.endswith(" ", floor, start)):
+            break
+        end = start - 1
+    return None
+
+
 def _grouped_digits(text: str, start: int) -> int:
     """The end of the digits from ``start``, with single spaces or dashes allowed between them."""
     end = _run_end(DIGITS, text, start)
@@ -152,6 +191,8 @@ KINDS: dict[str, tuple[tuple[str, ...], Callable[[str, int, int, int], Candidate
     "iban": (("iban",), _iban),
     "account": (ACCOUNT_CUES, _account),
     "secret": (SECRET_CUES, _secret),
+    "ipv6": ((":",), _ipv6_address),
+    "address": (tuple(f" {word}" for word in STREET_TYPES), _street_address),
 }
 
 

@@ -58,6 +58,10 @@ def test_the_parsers_equal_the_regular_expressions_on_random_strings():
         ("IBAN: GB82 WEST 1234 5698 7654 32 THEN", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("Account number: 12-345678.", [("account", "12-345678")]),
         ('MY_TOKEN = "a1b2c3d4e5"!!', [("secret", "a1b2c3d4e5")]),
+        ("from 2001:db8::7. source:2001:DB8:0:1::", [("ipv6", "2001:db8::7"), ("ipv6", "2001:DB8:0:1::")]),
+        ("at 12b Old Mill Street, or 7 W 5th AVE.", [("address", "12b Old Mill Street"), ("address", "7 W 5th AVE")]),
+        ("a[1::2] Face::add 12:30:45 00:1a:2b:3c:4d:5e 2001:db8::7zip", []),
+        ("3 long Road trips, 12 Big Stones, Mill Lane and 123456 Mill Lane", []),
         ("https://example.org/a?page=2 IBAN GB83 WEST 1234 5698 7654 33", []),
         ("a token of thanks, password: forgotten, on account of 12 and subaccount 12345678", []),
     ],
@@ -67,7 +71,7 @@ def test_cues_and_schemes_add_only_validated_spans(text, expected):
 
 
 def test_long_runs_of_anchors_take_linear_time():
-    for unit in ("9", "a@", "@", "+1", "token=", "iban ", "http://", "999."):
+    for unit in ("9", "a@", "@", "+1", "token=", "iban ", "http://", "999.", "a:", ":", "A St "):
         assert Scanner().spans(unit * 50_000) == []
 
 
