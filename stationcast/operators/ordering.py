@@ -76,8 +76,17 @@ def random_sample(rows: DataFrame, row_key: Sequence[str], size: int, seed: int)
     return rows.where(ticket < ample_share(size, rows.count())).orderBy(ticket, *map(quoted, row_key)).limit(size)
 
 
+def group_sizes(rows: DataFrame, column: str) -> DataFrame:
+    """Each non-null value of a column with its ``row_count``."""
+    return aggregate(rows.where(f"{quoted(column)} IS NOT NULL"), [column], {"row_count": "count(*)"})
+
+
+def largest_group(sizes: DataFrame):
+    """The value with the most rows in a result of ``group_sizes``, ties going to the smallest; None if it is empty."""
+    top = sizes.toDF("value", "row_count").orderBy(F.desc("row_count"), "value").first()
+    return top["value"] if top else None
+
+
 def commonest(rows: DataFrame, column: str):
     """The column's most frequent non-null value, ties going to the smallest; None if it has none."""
-    counts = rows.select(F.col(quoted(column)).alias("value")).dropna().groupBy("value").count()
-    top = counts.orderBy(F.desc("count"), "value").first()
-    return top["value"] if top else None
+    return largest_group(group_sizes(rows, column))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.columns import aggregate, literal, present, quoted, quoted_list, with_sql
 from stationcast.operators.joins import lookup
+from stationcast.operators.ordering import group_sizes
 from stationcast.settings import Panel
 from stationcast.sources.files import materialize, pin
 
@@ -64,16 +65,21 @@ def column_quantiles(
     return {name: [quantile(slot, share) for share in shares] for slot, name in enumerate(columns)}
 
 
-def group_quantiles(rows: DataFrame, panel: Panel, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per non-null key: its ``row_count``, and ``stats``, each column's ``value_count`` and ``quantiles``."""
+def group_quantiles(
+    rows: DataFrame, panel: Panel, columns: Sequence[str], shares: Sequence[float], sizes: DataFrame | None = None
+) -> DataFrame:
+    """Per non-null key: its ``row_count``, and ``stats``, each column's ``value_count`` and ``quantiles``.
+
+    ``sizes``, a stored result of ``group_sizes``, saves counting the rows here.
+    """
     # The row id is read only if a lookup has to spread a hot key.
     key, identity = panel.key, [panel.key, *present(rows, [panel.row_id])]
     named = rows.select(*map(quoted, [*identity, *columns])).where(f"{quoted(key)} IS NOT NULL")
-    large = aggregate(named, [key], {"row_count": "count(*)"}).where(f"row_count > {LIST_ROWS}")
+    sizes = materialize(group_sizes(rows, key)) if sizes is None else sizes
+    large = sizes.where(f"row_count > {LIST_ROWS}")
     if large.isEmpty():
         return _sort_lists(named, key, columns, shares)
 
-    large = materialize(large)
     marked = lookup(named, large, [key])
     crowded = marked.where("row_count IS NOT NULL")
     ranked = _narrow_down(lambda slots: _stacked(crowded, columns, identity, slots), [key], shares)
