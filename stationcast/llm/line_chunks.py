@@ -1,7 +1,10 @@
 """Removing repeated runs of lines by content-defined chunking. No Python runs in tasks.
 
-A rolling hash over the hashes of consecutive lines cuts a text wherever it has a local minimum. Cuts thus depend
-on the nearby lines alone, and a passage is cut the same way wherever it stands. Chunks average three lines.
+A rolling hash over the hashes of consecutive lines cuts a text wherever it is a multiple of three. A cut thus depends
+only on the lines under that hash, and a passage is cut the same way wherever it stands. Chunks average three lines.
+
+Short passages and the edges of long ones fill no chunk. So outside the repeated chunks, every run of ``least_lines``
+lines is compared too, and a repeated passage goes whole wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -14,70 +17,102 @@ from pyspark.sql import DataFrame
 from stationcast.functions.columns import aggregate
 from stationcast.llm.corpus import ROW, SPACE, TEXT, attach, let, settle, with_fields
 from stationcast.operators.joins import salted_join
-from stationcast.sources.files import release, scratch_scope
+from stationcast.sources.files import scratch_scope
+
+MEAN_CHUNK_LINES = 3
+LINES = rf"split({TEXT}, '\n')"
+HAS_WORD = f"RLIKE r'[^{SPACE}]'"
 
 
 @dataclass(frozen=True)
 class ChunkSettings:
     # The number of lines under the rolling hash.
     window: int = 2
-    # A chunk with fewer lines that hold a word is never removed, however often it recurs.
+    # A passage with fewer lines that hold a word is never removed, however often it recurs.
     least_lines: int = 2
 
     def __post_init__(self):
         if not 1 <= self.window <= 64:
             raise ValueError("The rolling hash covers 1 to 64 lines")
+        if self.least_lines < 1:
+            raise ValueError("A passage has at least one line")
+
 
+def spans(settings: ChunkSettings = ChunkSettings()) -> str:
+    """SQL for what is compared of ``text``: its chunks and its runs of ``least_lines`` lines.
 
-def chunks(settings: ChunkSettings = ChunkSettings()) -> str:
-    """SQL for the chunks of ``text``, each an array of lines. Only a text of one line has a chunk of one line."""
+    Each has a ``hash`` and a ``span``: its ``first`` and ``last`` line, whether it ``is_chunk``, and the number of the
+    ``chunk`` that holds it, which is -1 for a run across a cut.
+    """
     lagged = [f"coalesce(get(hashes, i - {lag}), 0L)" for lag in range(1, settings.window)]
     rotated = [f"(shiftleft({h}, {lag}) | shiftrightunsigned({h}, {64 - lag}))" for lag, h in enumerate(lagged, 1)]
-    is_cut = "i = 0 OR i = size(texts) OR i > 1 AND get(rolling, i) < get(rolling, i - 1)"
-    is_cut += " AND get(rolling, i) < get(rolling, i + 1)"
+    is_start = f"i = 0 OR pmod(get(rolling, i), {MEAN_CHUNK_LINES}) = 0"
+    reach = settings.least_lines - 1
+    chunk = "struct(cuts[c] AS first, cuts[c + 1] - 1 AS last, true AS is_chunk, c AS chunk)"
+    run = f"struct(i AS first, i + {reach} AS last, false AS is_chunk, if(i + {reach} < cuts[c + 1], c, -1) AS chunk)"
+    in_chunk = f"concat(array({chunk}), transform(sequence(cuts[c], cuts[c + 1] - 1), i -> {run}))"
+    hashed = "xxhash64(s.is_chunk, transform(sequence(s.first, s.last), i -> hashes[i]))"
     return let(
-        "transform(sequence(1, size(cuts) - 1), c -> transform(sequence(cuts[c - 1], cuts[c] - 1), i -> texts[i]))",
-        texts=rf"split({TEXT}, '\n')",
+        f"transform(eligible, s -> struct({hashed} AS hash, s AS span))",
+        texts=LINES,
         hashes="transform(texts, line -> xxhash64(line))",
         rolling=f"transform(hashes, (own, i) -> {' ^ '.join(['own', *rotated])})",
-        cuts=f"filter(sequence(0, size(texts)), i -> {is_cut})",
+        cuts=f"concat(filter(sequence(0, size(texts)), i -> {is_start}), array(size(texts)))",
+        every=f"flatten(transform(sequence(0, size(cuts) - 2), c -> {in_chunk}))",
+        eligible=f"filter(every, s -> size(filter(sequence(s.first, s.last), i -> get(texts, i) {HAS_WORD})) > {reach})",
     )
 
 
 def later_copies(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """The ``row`` and ``number`` of each chunk that also occurs under a smaller id, or earlier in its text."""
-    numbered = docs.selectExpr(f"{ROW} AS row", "text").selectExpr("row", f"posexplode({chunks(settings)})")
-    eligible = numbered.where(f"size(filter(col, line -> line RLIKE r'[^{SPACE}]')) >= {settings.least_lines}")
-    places = eligible.selectExpr(
-        "xxhash64(col) AS hash",
-        r"array_join(col, '\n') AS content",
-        "struct(row.doc_id IS NULL AS has_no_id, row, pos AS number) AS place",
-    )
-    # Hashes single out the chunks worth comparing; their bytes then decide.
-    repeated = settle(places.groupBy("hash").count().where("count > 1"))
-    join = partial(salted_join, spread_by="place", counts=repeated, may_broadcast=False)
-    suspects = settle(join(places, repeated.select("hash"), ["hash"], "semi"))
-    originals = settle(aggregate(suspects, ["hash", "content"], {"original": "min(place)"}))
-    compared = join(suspects, originals, ["hash", "content"])
-    release(repeated)
-    return compared.where("place != original").select("place.row", "place.number")
+    """The ``row`` and span of each chunk or run that also occurs under a smaller id, or wholly before it in its text.
+
+    Runs within such a chunk are not listed.
+    """
+    docs = docs.select("doc_id", "text")
+    hashed = settle(_per_span(docs, spans(settings)))
+    # Hashes single out the spans worth comparing; only their bytes are fetched, and those then decide.
+    repeated = settle(hashed.groupBy("hash").count().where("count > 1"))
+    join = partial(salted_join, spread_by="row, span", counts=repeated, may_broadcast=False)
+    recurring = join(hashed, repeated.select("hash"), ["hash"], "semi")
+    wanted = settle(aggregate(recurring, ["row"], {"wanted": "collect_set(struct(hash, span))"}), hashed)
+    content = r"array_join(transform(sequence(w.span.first, w.span.last), i -> texts[i]), '\n')"
+    fetched = let(f"transform(wanted, w -> struct(w.hash AS hash, w.span AS span, {content} AS content))", texts=LINES)
+    suspects = settle(_per_span(attach(docs, wanted, how="inner"), fetched), wanted)
+
+    def after_first(rows: DataFrame) -> DataFrame:
+        earliest = {"original": "min(struct(row.doc_id IS NULL AS has_no_id, row, span))"}
+        compared = join(rows, settle(aggregate(rows, ["hash", "content"], earliest)), ["hash", "content"])
+        return compared.where("row != original.row OR span.first > original.span.last").select("row", "span.*")
+
+    chunks = settle(after_first(suspects.where("span.is_chunk")))
+    # A run within a copied chunk goes with it and can't be a first occurrence, so it needs no comparing.
+    runs = suspects.where("NOT span.is_chunk").selectExpr("*", "span.chunk")
+    outside = settle(runs.join(chunks.hint("merge"), ["row", "chunk"], "anti"), suspects)
+    return chunks.unionByName(after_first(outside))
+
+
+def _per_span(docs: DataFrame, records: str) -> DataFrame:
+    return docs.selectExpr("*", f"{ROW} AS row").selectExpr("row", f"inline({records})")
 
 
 def remove_repeated_chunks(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """Cut each repeated chunk from ``text`` but for its first occurrence; add ``n_lines`` and ``n_removed_lines``.
+    """Cut each repeated passage from ``text`` but for its first occurrence; add ``n_lines`` and ``n_removed_lines``.
 
-    Every row is returned, with the numbers of its ``removed_chunks``. A null text stays null and a text that loses
-    all its chunks becomes empty. Rows without an id come last, and rows with one id rank by their text's hash.
+    Every row is returned, with the numbers of its ``removed_chunks``: those that are copies as a whole. Lines cut
+    outside them count in ``n_removed_lines`` only. A null text stays null and a text that loses all its lines becomes
+    empty. Rows without an id come last, and rows with one id rank by their text's hash.
     Rows equal in id and text are one document, and are cut alike. No rows give no rows.
     """
+    numbers = """struct(sort_array(collect_set(if(is_chunk, chunk, NULL))) AS chunks,
+                        flatten(collect_set(sequence(first, last))) AS lines)"""
     with scratch_scope() as keep:
-        copies = later_copies(docs, settings)
-        removed = keep(settle(aggregate(copies, ["row"], {"removed_chunks": "sort_array(collect_set(number))"})))
+        removed = keep(settle(aggregate(later_copies(docs, settings), ["row"], {"removed_chunks": numbers})))
     remains = let(
-        r"""struct(if(text IS NULL, NULL, array_join(kept, '\n')) AS text, bigint(size(flatten(parts))) AS n_lines,
-                   bigint(size(flatten(parts)) - size(kept)) AS n_removed_lines, gone AS removed_chunks)""",
-        gone="coalesce(removed_chunks, array())",
-        parts=rf"if(size(gone) = 0, array(split({TEXT}, '\n')), {chunks(settings)})",
-        kept="flatten(transform(array_except(sequence(0, size(parts) - 1), gone), number -> parts[number]))",
+        r"""struct(if(text IS NULL, NULL, array_join(kept, '\n')) AS text, bigint(size(texts)) AS n_lines,
+                   bigint(size(texts) - size(kept)) AS n_removed_lines,
+                   coalesce(removed_chunks.chunks, array()) AS removed_chunks)""",
+        texts=LINES,
+        gone="coalesce(removed_chunks.lines, array())",
+        kept="transform(array_except(sequence(0, size(texts) - 1), gone), i -> texts[i])",
     )
     return with_fields(attach(docs, removed), remains)

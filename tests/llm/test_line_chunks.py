@@ -1,10 +1,12 @@
+import random
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 import xxhash
 
 from stationcast.llm import jobs
-from stationcast.llm.line_chunks import remove_repeated_chunks
+from stationcast.llm.line_chunks import ChunkSettings, remove_repeated_chunks
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, stored, words_of
 
 
@@ -16,23 +18,28 @@ def chunked_plainly(text: str) -> list[tuple[str, ...]]:
     lines = text.split("\n")
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     rolling = [signed(own ^ (before << 1 | before >> 63)) for before, own in zip([0, *hashes], hashes)]
-    cuts = [i for i in range(2, len(lines) - 1) if rolling[i] < min(rolling[i - 1], rolling[i + 1])]
+    cuts = [i for i in range(1, len(lines)) if rolling[i] % 3 == 0]
     return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
-def cleaned_plainly(rows: list[tuple]) -> Counter:
+def cleaned_plainly(rows: list[tuple], least: int = 2) -> Counter:
+    """Which lines go is decided without any cuts; chunks are only counted."""
+
     def rank(row: tuple) -> tuple:
         return row[0] is None, row[0] or 0, signed(xxhash.xxh64_intdigest((row[1] or "").encode(), 42))
 
-    seen, results = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows}, key=rank):
-        chunks, kept = chunked_plainly(text or ""), []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept.append(chunk)
+    seen, first_places, results = set(), {}, {}
+    for number, (doc_id, text) in enumerate(sorted({row[:2] for row in rows}, key=rank)):
+        lines, gone, copied_chunks = (text or "").split("\n"), set(), 0
+        for i in range(len(lines) - least + 1):
+            run = tuple(lines[i : i + least])
+            if all(map(words_of, run)) and first_places.setdefault(run, (number, i)) <= (number, i - least):
+                gone.update(range(i, i + least))
+        for chunk in chunked_plainly(text or ""):
+            copied_chunks += chunk in seen and sum(bool(words_of(line)) for line in chunk) >= least
             seen.add(chunk)
-        lines, total = [line for chunk in kept for line in chunk], sum(map(len, chunks))
-        results[doc_id, text] = doc_id, text and "\n".join(lines), total, total - len(lines), len(chunks) - len(kept)
+        kept = [line for i, line in enumerate(lines) if i not in gone]
+        results[doc_id, text] = doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept), copied_chunks
     return Counter(results[row[:2]] for row in rows)
 
 
@@ -44,14 +51,35 @@ def test_the_job_equals_a_sequential_pass(spark, sample_tables, tmp_path):
     assert sum(row.n_removed_chunks for row in found) > 50
 
 
-def test_a_shifted_passage_goes_but_for_its_edges_and_single_lines_stay(spark):
+def test_a_shifted_passage_goes_whole_and_single_lines_stay(spark):
     passage = prose(1, 12 * 40)
     rows = [(i, f"Shared header\n{prose(10 + i, 12 * (i + 1))}\n{passage}\n{prose(20 + i, 30)}") for i in range(6)]
     found = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
     assert found[0].text == rows[0][1]
     for (_, text), row in list(zip(rows, found))[1:]:
         gone = set(text.split("\n")) - set(row.text.split("\n"))
-        assert gone <= set(passage.split("\n")) and len(gone) == row.n_removed_lines >= 30
+        assert gone <= set(passage.split("\n")) and len(gone) == row.n_removed_lines == 40
+
+
+def test_short_passages_go_whole_in_any_surroundings(spark):
+    rows, expected = [], []
+    for seed in range(50):
+        passage = prose(seed, 12 * (2 + seed % 5))
+        for copy, (above, below) in enumerate([(2, 2), (0, 3), (3, 0), (1, 1), (4, 5), (0, 0)]):
+            own = prose(1000 + len(rows), 12 * (above + below)).splitlines()
+            rows.append((len(rows), "\n".join([*own[:above], passage, *own[above:]])))
+            expected.append("\n".join(own) if copy else rows[-1][1])
+    found = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+
+
+@pytest.mark.parametrize("least", [1, 3])
+def test_overlapping_repeats_equal_a_sequential_pass(spark, least):
+    pick = random.Random(least)
+    rows = [(i, "\n".join(pick.choices("aaabcde", k=pick.randint(0, 15)))) for i in range(150)]
+    found = remove_repeated_chunks(documents(spark, rows), ChunkSettings(least_lines=least))
+    found = found.selectExpr("doc_id", "text", "n_lines", "n_removed_lines", "size(removed_chunks)").collect()
+    assert Counter(map(tuple, found)) == cleaned_plainly(rows, least)
 
 
 def test_no_rows_give_no_rows(spark):
