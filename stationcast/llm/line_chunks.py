@@ -5,6 +5,9 @@ only on the lines under that hash, and a passage is cut the same way wherever it
 
 Short passages and the edges of long ones fill no chunk. So outside the repeated chunks, every run of ``least_lines``
 lines is compared too, and a repeated passage goes whole wherever the cuts fall.
+
+Only lines that hold a word are hashed, numbered and compared, so the spacing between them doesn't matter. A blank line
+stays or goes with the worded line before it, or at the start of a text with the first one.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from stationcast.sources.files import scratch_scope
 MEAN_CHUNK_LINES = 3
 LINES = rf"split({TEXT}, '\n')"
 HAS_WORD = f"RLIKE r'[^{SPACE}]'"
+WORDED_LINES = f"filter({LINES}, line -> line {HAS_WORD})"
 
 
 @dataclass(frozen=True)
@@ -54,12 +58,12 @@ def spans(settings: ChunkSettings = ChunkSettings()) -> str:
     hashed = "xxhash64(s.is_chunk, transform(sequence(s.first, s.last), i -> hashes[i]))"
     return let(
         f"transform(eligible, s -> struct({hashed} AS hash, s AS span))",
-        texts=LINES,
+        texts=WORDED_LINES,
         hashes="transform(texts, line -> xxhash64(line))",
         rolling=f"transform(hashes, (own, i) -> {' ^ '.join(['own', *rotated])})",
         cuts=f"concat(filter(sequence(0, size(texts)), i -> {is_start}), array(size(texts)))",
         every=f"flatten(transform(sequence(0, size(cuts) - 2), c -> {in_chunk}))",
-        eligible=f"filter(every, s -> size(filter(sequence(s.first, s.last), i -> get(texts, i) {HAS_WORD})) > {reach})",
+        eligible=f"filter(every, s -> s.last - s.first >= {reach} AND s.first >= 0 AND s.last < size(texts))",
     )
 
 
@@ -76,7 +80,9 @@ def later_copies(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) ->
     recurring = join(hashed, repeated.select("hash"), ["hash"], "semi")
     wanted = settle(aggregate(recurring, ["row"], {"wanted": "collect_set(struct(hash, span))"}), hashed)
     content = r"array_join(transform(sequence(w.span.first, w.span.last), i -> texts[i]), '\n')"
-    fetched = let(f"transform(wanted, w -> struct(w.hash AS hash, w.span AS span, {content} AS content))", texts=LINES)
+    fetched = let(
+        f"transform(wanted, w -> struct(w.hash AS hash, w.span AS span, {content} AS content))", texts=WORDED_LINES
+    )
     suspects = settle(_per_span(attach(docs, wanted, how="inner"), fetched), wanted)
 
     def after_first(rows: DataFrame) -> DataFrame:
@@ -107,12 +113,15 @@ def remove_repeated_chunks(docs: DataFrame, settings: ChunkSettings = ChunkSetti
                         flatten(collect_set(sequence(first, last))) AS lines)"""
     with scratch_scope() as keep:
         removed = keep(settle(aggregate(later_copies(docs, settings), ["row"], {"removed_chunks": numbers})))
+    with_blanks = "sequence(if(n = 0, 0, worded[n]), coalesce(get(worded, n + 1), size(texts)) - 1)"
     remains = let(
         r"""struct(if(text IS NULL, NULL, array_join(kept, '\n')) AS text, bigint(size(texts)) AS n_lines,
                    bigint(size(texts) - size(kept)) AS n_removed_lines,
                    coalesce(removed_chunks.chunks, array()) AS removed_chunks)""",
         texts=LINES,
         gone="coalesce(removed_chunks.lines, array())",
-        kept="transform(array_except(sequence(0, size(texts) - 1), gone), i -> texts[i])",
+        worded=f"if(size(gone) = 0, array(0), filter(sequence(0, size(texts) - 1), i -> texts[i] {HAS_WORD}))",
+        places=f"flatten(transform(array_except(sequence(0, size(worded) - 1), gone), n -> {with_blanks}))",
+        kept="transform(places, i -> texts[i])",
     )
     return with_fields(attach(docs, removed), remains)

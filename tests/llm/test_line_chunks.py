@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -15,7 +15,7 @@ def signed(value: int) -> int:
 
 
 def chunked_plainly(text: str) -> list[tuple[str, ...]]:
-    lines = text.split("\n")
+    lines = [line for line in text.split("\n") if words_of(line)]
     hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
     rolling = [signed(own ^ (before << 1 | before >> 63)) for before, own in zip([0, *hashes], hashes)]
     cuts = [i for i in range(1, len(lines)) if rolling[i] % 3 == 0]
@@ -31,14 +31,16 @@ def cleaned_plainly(rows: list[tuple], least: int = 2) -> Counter:
     seen, first_places, results = set(), {}, {}
     for number, (doc_id, text) in enumerate(sorted({row[:2] for row in rows}, key=rank)):
         lines, gone, copied_chunks = (text or "").split("\n"), set(), 0
-        for i in range(len(lines) - least + 1):
-            run = tuple(lines[i : i + least])
-            if all(map(words_of, run)) and first_places.setdefault(run, (number, i)) <= (number, i - least):
+        worded = [line for line in lines if words_of(line)]
+        for i in range(len(worded) - least + 1):
+            run = tuple(worded[i : i + least])
+            if first_places.setdefault(run, (number, i)) <= (number, i - least):
                 gone.update(range(i, i + least))
         for chunk in chunked_plainly(text or ""):
-            copied_chunks += chunk in seen and sum(bool(words_of(line)) for line in chunk) >= least
+            copied_chunks += chunk in seen and len(chunk) >= least
             seen.add(chunk)
-        kept = [line for i, line in enumerate(lines) if i not in gone]
+        worded_so_far = accumulate(bool(words_of(line)) for line in lines)
+        kept = [line for line, count in zip(lines, worded_so_far) if max(count - 1, 0) not in gone]
         results[doc_id, text] = doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept), copied_chunks
     return Counter(results[row[:2]] for row in rows)
 
@@ -73,10 +75,22 @@ def test_short_passages_go_whole_in_any_surroundings(spark):
     assert [row.text for row in found] == expected
 
 
+def test_copies_go_whole_however_their_paragraphs_are_spaced(spark):
+    rows, expected = [], []
+    for seed, (gap, margin) in enumerate([("\n\n", ""), ("\n\n", "\n"), ("\n \t\n\r\n\n", "\n \n")]):
+        passage, own = prose(seed, 12 * 40), prose(10 + seed, 12)
+        text = margin + passage.replace("\n", gap) + margin
+        rows += enumerate([text, text, passage, f"{own}\n\n{text.strip()}\n\n{own}\n"], len(rows))
+        expected += [text, "", "", f"{own}\n\n{own}\n"]
+    found = remove_repeated_chunks(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+    assert all(row.n_removed_lines == row.n_lines for row in found if not row.text)
+
+
 @pytest.mark.parametrize("least", [1, 3])
 def test_overlapping_repeats_equal_a_sequential_pass(spark, least):
     pick = random.Random(least)
-    rows = [(i, "\n".join(pick.choices("aaabcde", k=pick.randint(0, 15)))) for i in range(150)]
+    rows = [(i, "\n".join(pick.choices([*"aaabcde", "", " "], k=pick.randint(0, 15)))) for i in range(150)]
     found = remove_repeated_chunks(documents(spark, rows), ChunkSettings(least_lines=least))
     found = found.selectExpr("doc_id", "text", "n_lines", "n_removed_lines", "size(removed_chunks)").collect()
     assert Counter(map(tuple, found)) == cleaned_plainly(rows, least)
