@@ -2,6 +2,9 @@
 
 Daily features look backwards, with one exception: a driver's first value fills the days before it. A series
 therefore looks the same from every origin that knows the same drivers, and is scored once for all of them.
+
+Every table joined here grows with the input, so all joins are shuffled. Spark would judge the stored tables by their
+compressed size, before their rows are multiplied, and gather them on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -41,25 +44,28 @@ def past_forecasts(rows: DataFrame, models: StoredModels, horizon: int, test_sha
     means = materialize(daily.day_means(rows, panel))
     origins = materialize(_origins(means, panel, test_share))
     hidden = {name: f"if(known[{slot}], {quoted(name)}, NULL)" for slot, name in enumerate(panel.variables)}
-    views = with_sql(daily.fill_days(means, panel).join(origins.select(key, "known").distinct(), panel.key), hidden)
+    states = origins.select(key, "known").distinct()
+    views = with_sql(daily.fill_days(means, panel).join(states.hint("merge"), panel.key), hidden)
 
     def as_series(table: DataFrame, *parts: str) -> DataFrame:
         """Make each combination of location and ``parts`` a series of its own for the forecasting operators."""
         return with_sql(table, {panel.key: f"struct({key}, {', '.join(parts)})"})
 
+    # Spark shuffles anew at every step for a key that holds a double, so the value travels as text, which is exact.
+    origin = ("origin", "string(origin_value) AS origin_value")
     predictions = models.predictions(daily.feature_matrix(daily.by_series(as_series(views, "known"), panel), panel))
     in_order = "sort_array(collect_list(struct(day, pow(actual - predicted, 2) AS square))).square"
     errors = aggregate(predictions, [panel.key, "model"], {"squares": in_order}).select(f"{key}.*", "model", "squares")
     total = "aggregate(slice(squares, int(usable - tested + 1), int(tested)), 0D, (total, square) -> total + square)"
-    scores = with_sql(origins.join(errors, [panel.key, "known"]), {"rmse": f"sqrt({total} / tested)"})
-    weights = scoring.with_weights(as_series(scores, "origin", "origin_value").select(key, "model", "rmse"), panel.key)
+    scores = with_sql(origins.join(errors.hint("merge"), [panel.key, "known"]), {"rmse": f"sqrt({total} / tested)"})
+    weights = scoring.with_weights(as_series(scores, *origin).select(key, "model", "rmse"), panel.key)
 
     recent = with_sql(origins, {"day": f"explode(sequence(date_sub(origin, {panel.lookback - 1}), origin))"})
-    tails = as_series(views.join(recent, [panel.key, "known", "day"]), "origin", "origin_value")
+    tails = as_series(views.join(recent.hint("merge"), [panel.key, "known", "day"]), *origin)
     steps = forecast_steps(models.forecast(daily.by_series(tails, panel), horizon, weights), panel)
     steps = steps.selectExpr(f"{key}.*", "step", "day", f"{quoted(f'forecast_{panel.target}')} AS predicted")
     observed = means.selectExpr(key, "day", f"{quoted(panel.target)} AS actual").where("actual IS NOT NULL")
-    return steps.join(observed, [panel.key, "day"])
+    return with_sql(steps, {"origin_value": "double(origin_value)"}).join(observed.hint("merge"), [panel.key, "day"])
 
 
 def scores_by_step(forecasts: DataFrame, panel: Panel) -> DataFrame:

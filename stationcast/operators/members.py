@@ -86,7 +86,7 @@ class Members:
             }
 
         by_model = aggregate(weights, [panel.key], {"weights": "map_from_entries(collect_list(struct(model, weight)))"})
-        seeds = forecast_seeds(daily, panel, horizon).join(by_model, panel.key)
+        seeds = forecast_seeds(daily, panel, horizon, by_model)
         schema = "model string, weight double, last_day date, forecast array<double>"
         fits = by_series(self.fits.drop("actual", "predicted"), panel)
         return forecast_steps(map_group_pairs(fits, seeds, [panel.key], roll, schema), panel)

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stationcast.functions.columns import aggregate, double_array, present, quoted
+from stationcast.functions.columns import aggregate, double_array, present, quoted, with_sql
 from stationcast.functions.lookback import feature_names
+from stationcast.functions.times import DAILY_CALENDAR, calendar_columns
 from stationcast.models.attribution import shuffle_trials
 from stationcast.models.forest import Forest
 from stationcast.operators.daily import future_features
@@ -31,11 +32,25 @@ def with_feature_array(days: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
-def forecast_seeds(daily: DataFrame, panel: Panel, horizon: int) -> DataFrame:
-    """One row per series with all that its recursion needs: ``last_day``, ``recent`` and ``future`` features."""
-    steps = f"sort_array(collect_list(struct(step, {double_array(feature_names(panel))} AS features)))"
+def forecast_seeds(daily: DataFrame, panel: Panel, horizon: int, blends: DataFrame | None = None) -> DataFrame:
+    """One row per series with all that its recursion needs: ``last_day``, ``recent`` and ``future`` features.
+
+    ``blends`` has further columns, in one row per series. Once the lookback holds nothing but held drivers, only
+    the calendar still changes, so the later steps are added last and pass through no window, sort or join.
+    """
+    names, changing = feature_names(panel), min(horizon, panel.lookback + 1)
+    steps = f"sort_array(collect_list(struct(step, {double_array(names)} AS features)))"
     seed = {"last_day": "date_sub(min(day), 1)", "recent": "min_by(recent, step)", "future": f"{steps}.features"}
-    return aggregate(future_features(daily, panel, horizon), [panel.key], seed)
+    seeds = aggregate(future_features(daily, panel, changing), [panel.key], seed)
+    if blends is not None:
+        seeds = seeds.join(blends.hint("merge"), panel.key)
+    if changing == horizon:
+        return seeds
+    calendar = [f"double({field})" for field in calendar_columns("day", DAILY_CALENDAR).values()]
+    days = f"transform(sequence({changing + 1}, {horizon}), step -> date_add(last_day, step))"
+    settled = f"slice(future[{changing - 1}], 1, {len(names) - len(calendar)})"
+    later = f"transform({days}, day -> concat({settled}, array({', '.join(calendar)})))"
+    return with_sql(seeds, {"future": f"concat(future, {later})"})
 
 
 def forecast_steps(forecasts: DataFrame, panel: Panel) -> DataFrame:

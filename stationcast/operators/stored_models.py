@@ -162,13 +162,11 @@ class StoredModels:
 
         ``weights`` has a ``weight`` for each location and model; without it, models weigh the same.
         """
-        key = self.panel.key
-        seeds = forecast_seeds(daily, self.panel, horizon).where(F.lit(bool(self.names)))
+        key, in_order = self.panel.key, "sort_array(collect_list(struct(model, weight))).weight"
+        blends = None if weights is None else aggregate(weights, [key], {"shares": in_order})
+        seeds = forecast_seeds(daily, self.panel, horizon, blends).where(F.lit(bool(self.names)))
         if weights is None:
             seeds = seeds.withColumn("shares", F.array_repeat(F.lit(1 / max(1, len(self.names))), len(self.names)))
-        else:
-            in_order = "sort_array(collect_list(struct(model, weight))).weight"
-            seeds = seeds.join(aggregate(weights, [key], {"shares": in_order}), key)
         if len(self._parts) == 1:
             seeds = seeds.withColumn("forecast", self._parts[0].rolled(F.col("future"), F.col("shares"), horizon))
         else:
