@@ -7,12 +7,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted, with_sql
+from stationcast.operators.joins import broadcast_if_small
 from stationcast.operators.ordering import first_per_key
 from stationcast.session import task_count
 from stationcast.sources import files
 from stationcast.sources.store import Versions
 
 PARTITION = "partition"
+# An upsert can add a file to each partition that it touches, so files of fewer rows on average are regrouped instead.
+SMALL_FILE_ROWS = 1_000
 
 
 class KeyedTable(Versions):
@@ -57,21 +60,39 @@ class KeyedTable(Versions):
             return
         if not self.exists():
             return self.overwrite(changes, label)
-        changes = files.materialize(changes)
-        stored = self.read(self.partitions_of(changes))
-        if self.lowest:
-            merged = first_per_key(stored.unionByName(changes), self.keys, quoted(self.lowest))
-        else:
-            merged = stored.join(changes, self.keys, "anti").unionByName(changes)
-        self.overwrite(merged.select(*map(quoted, stored.columns)), label)
-        files.release(changes)
+        with files.scratch_scope():
+            changes = files.materialize(changes)
+            touched = self.partitions_of(changes)
+            stored = self.read(touched)
+            if self.lowest:
+                merged = self._grouped(first_per_key(stored.unionByName(changes), self.keys, quoted(self.lowest)))
+            elif stored.count() <= SMALL_FILE_ROWS * len(stored.inputFiles()):
+                merged = self._grouped(stored.join(changes, self.keys, "anti").unionByName(changes))
+            else:
+                # Stored rows lie by partition already, so they are copied without a shuffle.
+                merged = self._placed(self._unchanged(stored, changes)).unionByName(self._grouped(changes))
+            self._write_partitions(merged.select(*map(quoted, stored.columns), PARTITION), label)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the partitions in which they lie."""
         if not self.exists():
             # A partitioned write of no rows would leave no file to tell the columns.
             self._write(rows.limit(0).write.format("parquet"), "whole")
-        # Ranges put a small partition into one file and spread a large one over many tasks.
-        order, placed = [PARTITION, *map(quoted, self.keys)], with_sql(rows, {PARTITION: self.partition})
-        placed = placed.repartitionByRange(task_count(self.spark), *order).sortWithinPartitions(*order)
-        self._write(placed.write.format("parquet").partitionBy(PARTITION), self._change(label))
+        self._write_partitions(self._grouped(rows), label)
+
+    def _unchanged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows that stay. Replaced ones are found from the keys alone, and are usually few."""
+        old, new = (side.select(*map(quoted, self.keys)) for side in (stored, changes))
+        replaced = files.materialize(old.join(broadcast_if_small(new), self.keys, "semi"))
+        return stored.join(broadcast_if_small(replaced), self.keys, "anti")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_sql(rows, {PARTITION: self.partition})
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Ranges put a small partition into one file and spread a large one over many tasks."""
+        return self._placed(rows).repartitionByRange(task_count(self.spark), PARTITION, *map(quoted, self.keys))
+
+    def _write_partitions(self, placed: DataFrame, label: str | None) -> None:
+        ordered = placed.sortWithinPartitions(PARTITION, *map(quoted, self.keys))
+        self._write(ordered.write.format("parquet").partitionBy(PARTITION), self._change(label))
