@@ -134,27 +134,35 @@ def random_splits(x: np.ndarray, rng: np.random.Generator) -> Splitter:
     """
     narrow = x.astype(np.float32)
 
+    def search(rows: np.ndarray, weights: np.ndarray, size: np.ndarray):
+        """For a block of nodes, padded to one size: the feature, the threshold and the gain."""
+        values = gather(narrow, rows, axis=0)
+        low, high = np.minimum.reduce(values), np.maximum.reduce(values)
+        draws = rng.random(low.shape, dtype=np.float32)
+        cuts = low + (high - low) * draws
+        np.copyto(values, (values <= cuts).view(np.uint8))
+        count, total = np.ascontiguousarray((weights @ values.transpose(1, 0, 2)).transpose(1, 0, 2))
+        pairs = count * (size[:, None].astype(np.float32) - count)
+        # In small nodes many features split alike; another feature's draw breaks those ties without bias.
+        others = np.concatenate([draws[:, -1:], draws[:, :-1]], axis=1)
+        gains = (total**2 + 1) / np.maximum(pairs, 1) * (pairs > 0) * (1 + 1e-4 * others)
+        chosen = np.arange(len(size)), gains.argmax(axis=1)
+        return chosen[1], cuts[chosen], gains[chosen]
+
     def split(_: np.ndarray, level: Level):
         rows, target, starts, sizes = level
         centred = (target - (np.add.reduceat(target, starts, dtype=float) / sizes).repeat(sizes)).astype(np.float32)
         feature, threshold, gain = np.empty(len(sizes), int), np.empty(len(sizes)), np.empty(len(sizes))
-        # Nodes of similar size are padded into one (row, node, feature) block, which reduces quickly.
+        # Nodes of similar size are padded into (row, node, feature) blocks, which reduce quickly.
         size_classes = np.ceil(1.5 * np.log2(sizes))
         for size_class in np.unique(size_classes):
             (nodes,) = (size_classes == size_class).nonzero()
             size, offset = sizes[nodes], np.arange(sizes[nodes].max())[:, None]
             places, real = starts[nodes] + np.minimum(offset, size - 1), (offset < size).astype(np.float32)
-            values = gather(narrow, rows[places], axis=0)
-            low, high = values.min(axis=0), values.max(axis=0)
-            draws = rng.random(low.shape, dtype=np.float32)
-            cuts = low + (high - low) * draws
-            goes_left = (values <= cuts).astype(np.float32).transpose(1, 0, 2)
-            count, total = (np.stack([real.T, (real * centred[places]).T], axis=1) @ goes_left).transpose(1, 0, 2)
-            pairs = count * (size[:, None].astype(np.float32) - count)
-            # In small nodes many features split alike; another feature's draw breaks those ties without bias.
-            gains = (total**2 + 1) / np.maximum(pairs, 1) * (pairs > 0) * (1 + 1e-4 * np.roll(draws, 1, axis=1))
-            chosen = np.arange(len(nodes)), gains.argmax(axis=1)
-            feature[nodes], threshold[nodes], gain[nodes] = chosen[1], cuts[chosen], gains[chosen]
+            members, weights = gather(rows, places), np.stack([real.T, (real * gather(centred, places)).T], axis=1)
+            for some in blocks(len(nodes), len(offset) * x.shape[1], 2 * SEARCH_CELLS):
+                block = nodes[some]
+                feature[block], threshold[block], gain[block] = search(members[:, some], weights[some], size[some])
         return feature, threshold, gain
 
     return split
