@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+
 import numpy as np
 
 from stationcast.models.forest import Forest, blocks, gather
 
 LEAVES_AT_ONCE = 64
+PATHS_AT_ONCE = 16 * LEAVES_AT_ONCE
 
 
 def _leaf_conditions(forest: Forest, leaves: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -24,6 +28,29 @@ def _leaf_conditions(forest: Forest, leaves: np.ndarray, width: int) -> tuple[np
     return low, high, share
 
 
+def _leaf_paths(forest: Forest, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of leaves: their outputs, the features on their paths, and those features' ``_leaf_conditions``."""
+    all_leaves = np.flatnonzero(~forest.is_split)
+    for many in blocks(len(all_leaves), 1, PATHS_AT_ONCE):
+        leaves = all_leaves[many]
+        low, high, share = _leaf_conditions(forest, leaves, width)
+        lengths = np.maximum(1, np.count_nonzero(share < 1, axis=1))
+        path = (share >= 1).argsort(axis=1, kind="stable")[:, : lengths.max()]
+        parts = [path, *(np.take_along_axis(part, path, axis=1)[..., None] for part in (low, high, share))]
+        # Paths of like length go together, as a block is padded to its longest.
+        by_length = lengths.argsort(kind="stable")
+        for some in blocks(len(leaves), 1, LEAVES_AT_ONCE):
+            block = by_length[some]
+            yield forest.value[leaves[block], None, None], *(part[block, : lengths[block[-1]]] for part in parts)
+
+
+@cache
+def _quadrature(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many Gauss-Legendre points between 0 and 1, and their weights."""
+    points, weights = np.polynomial.legendre.leggauss(count)
+    return (points + 1) / 2, weights / 2
+
+
 def shapley_contributions(forest: Forest, x: np.ndarray) -> tuple[float, np.ndarray]:
     """The base value, and each row's exact path-dependent Shapley values (Lundberg et al., 2020).
 
@@ -33,18 +60,12 @@ def shapley_contributions(forest: Forest, x: np.ndarray) -> tuple[float, np.ndar
     """
     columns = np.ascontiguousarray(np.nan_to_num(x, nan=np.finfo(float).min).T)
     base, contributions = 0.0, np.zeros(columns.shape)
-    all_leaves = np.flatnonzero(~forest.is_split)
-    for some in blocks(len(all_leaves), 1, LEAVES_AT_ONCE):
-        output = forest.value[all_leaves[some], None, None]
-        low, high, share = _leaf_conditions(forest, all_leaves[some], len(columns))
-        base += output.ravel() @ share.prod(axis=1)
-        longest = max(1, np.count_nonzero(share < 1, axis=1).max())
-        path = share.argsort(axis=1)[:, :longest]
-        low, high, share = (np.take_along_axis(part, path, axis=1)[..., None] for part in (low, high, share))
-        by_feature = ((np.arange(len(columns))[:, None] == path.ravel()) & (share.ravel() < 1)).astype(float)
-
-        points, weights = np.polynomial.legendre.leggauss((longest + 1) // 2)
-        known, weights = (points + 1) / 2, weights / 2
+    for output, path, low, high, share in _leaf_paths(forest, len(columns)):
+        base += output.ravel() @ share.prod(axis=1).ravel()
+        by_feature = np.zeros((len(columns), path.size))
+        by_feature[path.ravel(), np.arange(path.size)] = share.ravel() < 1
+
+        known, weights = _quadrature((path.shape[1] + 1) // 2)
         missed, met = share * (1 - known), share * (1 - known) + known
         if_missed = -output * weights / (1 - known)
         more_if_met = output * weights * (1 - share) / met - if_missed
