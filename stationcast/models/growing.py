@@ -70,7 +70,11 @@ def best_splits(
     ascending = [np.sort(x.T) for x in series]
     ranks = np.hstack([np.array([*map(np.searchsorted, known, x.T)]) for known, x in zip(ascending, series)])
     rank_keys, ascending, lift = ranks.astype(key_type) << bits, np.hstack(ascending), (1 << bits - 1).astype(np.int64)
-    row_keys, keyed_for = np.empty_like(rank_keys), None
+    row_keys, row_targets, keyed_for = np.empty_like(rank_keys), None, None
+    # Every round of boosting starts from whole series, so their order by each feature is kept.
+    narrow, series_rows = np.min_scalar_type(len(first_row)), np.repeat(lengths, lengths)
+    in_order = (ranks + first_row).argsort().astype(narrow)
+    ranks_in_order = np.take_along_axis(ranks, in_order, axis=1).astype(narrow)
     # Both look up a side's row count; a side that is too small spoils the gain.
     counting = np.arange(max(lengths) + 1)
     weight = np.maximum(counting, 1) + ridge
@@ -78,14 +82,23 @@ def best_splits(
     # A node picks its lots by its own sum, so the trees that grow beside it can't affect its ties.
     lots = rng.random((1021, width))
 
-    def search(rows: np.ndarray, sizes: np.ndarray, totals: np.ndarray):
-        """For a block of nodes: the feature, the ranks of the values on both sides of the cut, and the gain."""
-        starts = sizes.cumsum() - sizes
-        target_bits, node_lift = bits[rows[starts]].repeat(sizes), lift[rows[starts]]
-        keys = gather(row_keys, rows, axis=1)
+    def ordered(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        """Per feature, each node's ranks in ascending order, and the lifted targets of those rows."""
+        first, places = first_row[rows[starts]], np.arange(len(rows))
+        if (series_rows[first] == sizes).all() and (rows == places + (first - starts).repeat(sizes)).all():
+            spans = list(map(slice, first, first + sizes))
+            keys, order = (np.hstack([kept[:, span] for span in spans]) for kept in (ranks_in_order, in_order))
+            return keys.astype(key_type), gather(row_targets, order)
+        keys, target_bits = gather(row_keys, rows, axis=1), bits[first].repeat(sizes)
         _sort_nodes(keys, sizes)
         lifted = (keys & (1 << target_bits) - 1).astype(np.uint32, copy=False)
         keys >>= target_bits
+        return keys, lifted
+
+    def search(rows: np.ndarray, sizes: np.ndarray, totals: np.ndarray):
+        """For a block of nodes: the feature, the ranks of the values on both sides of the cut, and the gain."""
+        starts = sizes.cumsum() - sizes
+        (keys, lifted), node_lift = ordered(rows, starts, sizes), lift[rows[starts]]
 
         # A split gains by the square of its contrast: how far its left sum is from an even share.
         left, sums = np.arange(1, len(rows) + 1) - starts.repeat(sizes), totals + node_lift * sizes
@@ -106,10 +119,10 @@ def best_splits(
         return feature, keys[feature, cut], keys[feature, cut + 1], gain
 
     def split(y: np.ndarray, level: Level):
-        nonlocal keyed_for
+        nonlocal row_targets, keyed_for
         if y is not keyed_for:
-            keyed_for = y
-            np.bitwise_or(rank_keys, (y + lift).astype(key_type), out=row_keys)
+            row_targets, keyed_for = (y + lift).astype(np.uint32), y
+            np.bitwise_or(rank_keys, row_targets, out=row_keys)
         totals, first = np.add.reduceat(level.target, level.starts, dtype=np.int64), first_row[level.rows[level.starts]]
         order = np.lexsort((level.sizes, first))
         sizes = level.sizes[order]
