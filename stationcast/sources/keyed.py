@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions.columns import quoted, with_sql
-from stationcast.operators.joins import broadcast_if_small
+from stationcast.operators.joins import broadcast_if_small, fits_broadcast
 from stationcast.operators.ordering import first_per_key
 from stationcast.session import task_count
 from stationcast.sources import files
@@ -69,8 +69,7 @@ class KeyedTable(Versions):
             elif stored.count() <= SMALL_FILE_ROWS * len(stored.inputFiles()):
                 merged = self._grouped(stored.join(changes, self.keys, "anti").unionByName(changes))
             else:
-                # Stored rows lie by partition already, so they are copied without a shuffle.
-                merged = self._placed(self._unchanged(stored, changes)).unionByName(self._grouped(changes))
+                merged = self._with_changes(stored, changes)
             self._write_partitions(merged.select(*map(quoted, stored.columns), PARTITION), label)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
@@ -80,11 +79,16 @@ class KeyedTable(Versions):
             self._write(rows.limit(0).write.format("parquet"), "whole")
         self._write_partitions(self._grouped(rows), label)
 
-    def _unchanged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored rows that stay. Replaced ones are found from the keys alone, and are usually few."""
+    def _with_changes(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The changes and the stored rows that stay, grouped. Replaced rows are found from the keys alone."""
         old, new = (side.select(*map(quoted, self.keys)) for side in (stored, changes))
         replaced = files.materialize(old.join(broadcast_if_small(new), self.keys, "semi"))
-        return stored.join(broadcast_if_small(replaced), self.keys, "anti")
+        if not fits_broadcast(replaced):
+            # A shuffled join scatters every partition over all tasks, each of which would write a file to it.
+            return self._grouped(stored.join(replaced.hint("merge"), self.keys, "anti").unionByName(changes))
+        # Stored rows lie by partition already, so they are copied without a shuffle.
+        unchanged = stored.join(replaced.hint("broadcast"), self.keys, "anti")
+        return self._placed(unchanged).unionByName(self._grouped(changes))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return with_sql(rows, {PARTITION: self.partition})

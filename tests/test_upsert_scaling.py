@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 from stationcast.sources.keyed import KeyedTable
+from tests.support import configured
 
 
 def test_an_upsert_copies_well_filled_partitions_without_regrouping_them(spark, out_dir):
@@ -16,3 +17,15 @@ def test_an_upsert_copies_well_filled_partitions_without_regrouping_them(spark,
     totals = table.read().selectExpr("count(*)", "count(DISTINCT id)", "count_if(value = int(id >= 299990))").first()
     assert totals == (300_010, 300_010, 300_010)
     assert table.read([1]).selectExpr("count(*)", "every(id % 3 = 1)").first() == (100_003, True)
+
+
+def test_replacing_too_many_rows_to_broadcast_does_not_scatter_partitions_over_files(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["id"], "id % 30")
+    table.upsert(spark.range(90_000).selectExpr("id", "0 AS value"))
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = len(table.read().inputFiles())
+    with configured(spark, large):
+        table.upsert(spark.range(80_000, 100_000).selectExpr("id", "1 AS value"))
+    totals = table.read().selectExpr("count(*)", "count(DISTINCT id)", "count_if(value = int(id >= 80000))").first()
+    assert totals == (100_000, 100_000, 100_000)
+    assert len(table.read().inputFiles()) < 2 * before
